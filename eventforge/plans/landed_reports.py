@@ -105,3 +105,9 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
     from eventforge.operators import timelines
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return timelines.purchase_gaps(swords, horses)
+
+
+def player_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from eventforge.operators import segments
+    swords, horses, actions = _tables(spark, folder, "sword_purchases", "horse_purchases", "guild_actions")
+    return segments.segment_players(segments.player_features(swords, horses, actions))

@@ -77,3 +77,10 @@ def reconcile_sent_landed(spark: SparkSession, folder: str) -> DataFrame:
     topic = _topic(spark, folder)
     landed = {t.table: tables.landed(spark, folder, t.table) for t in model.LANDED_TYPES}
     return audits.sent_vs_landed(topic, landed)
+
+
+def custom_event_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages kept by a caller's predicate; here, those that carry a client build."""
+    from eventforge.operators import custom
+    topic = _topic(spark, folder)
+    return custom.filter_raw(topic, custom.sends_client_build).select("partition", "offset", "value", "timestamp")
