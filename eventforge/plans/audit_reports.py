@@ -11,6 +11,37 @@ from eventforge.functions.times import ensure_utc
 from eventforge.operators import audits
 from eventforge.sources import tables
 
+_WS = r"[ \t\n\r\f\v]*"
+_NUM = rf"^{_WS}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))){_WS}$"
+
+
+def _is_num(c: str) -> str:
+    return f"COALESCE(regexp_matches({c}, '{_NUM}'), false)"
+
+
+def _is_neg(c: str) -> str:
+    body = f"lower(regexp_extract({c}, '{_NUM}', 1))"
+    return (f"({_is_num(c)} AND CASE WHEN regexp_matches({body}, '^[+-]?nan$') THEN false "
+            f"WHEN regexp_matches({body}, '^-inf(inity)?$') THEN true "
+            f"WHEN regexp_matches({body}, '^[+]?inf(inity)?$') THEN false "
+            f"ELSE TRY_CAST({body} AS DOUBLE) < 0 END)")
+
+
+LANDED_RULE_VIOLATIONS_SQL = f"""
+SELECT table_name, reason, COUNT(*) AS rows FROM (
+    SELECT 'horse_purchases' AS table_name,
+           CASE WHEN size IS NULL OR size NOT IN ('small', 'medium', 'large') THEN 'bad_size'
+                WHEN NOT {_is_num('speed')} THEN 'speed_not_numeric'
+                WHEN {_is_neg('speed')} THEN 'speed_negative'
+                WHEN NOT {_is_num('quantity')} THEN 'quantity_not_numeric'
+                WHEN {_is_neg('quantity')} THEN 'quantity_negative' END AS reason
+    FROM horse_purchases
+    UNION ALL
+    SELECT 'guild_actions', CASE WHEN action IS NULL OR action NOT IN ('join', 'leave') THEN 'bad_action' END
+    FROM guild_actions)
+WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

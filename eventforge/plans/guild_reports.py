@@ -6,8 +6,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventforge.functions.times import ensure_utc
 from eventforge.operators import guild
+from eventforge.plans.reference_sql import int_of, time_of
 from eventforge.sources import tables
 
+T_ = time_of('"timestamp"')
+USABLE = f"""
+    SELECT Host, action, {T_} AS t FROM guild_actions
+    WHERE Host IS NOT NULL AND action IN ('join', 'leave') AND {T_} IS NOT NULL
+"""
+INTERVALS = f"""
+    WITH o AS (
+        SELECT *, lag(action) OVER (PARTITION BY Host ORDER BY t, action = 'leave') AS prev FROM ({USABLE})),
+    f AS (
+        SELECT *, (action = 'join' AND (prev IS NULL OR prev = 'leave')) AS st,
+                  (action = 'leave' AND prev = 'join') AS en FROM o),
+    r AS (
+        SELECT *, SUM(CASE WHEN st THEN 1 ELSE 0 END) OVER (
+            PARTITION BY Host ORDER BY t, action = 'leave' ROWS UNBOUNDED PRECEDING) AS run FROM f)
+    SELECT Host, MIN(t) FILTER (WHERE st) AS joined_at, MIN(t) FILTER (WHERE en) AS left_at,
+           COUNT(*) FILTER (WHERE action = 'join') AS joins_during
+    FROM r WHERE run >= 1 GROUP BY Host, run
+"""
+LATEST = f"""
+    WITH r AS (SELECT Host, action, {T_} AS t FROM guild_actions WHERE Host IS NOT NULL),
+    ranked AS (
+        SELECT Host, action, t, row_number() OVER (
+            PARTITION BY Host ORDER BY t DESC, action DESC NULLS LAST) AS rn
+        FROM r WHERE t IS NOT NULL),
+    c AS (SELECT Host, COUNT(*) FILTER (WHERE action = 'join') AS joins,
+                 COUNT(*) FILTER (WHERE action = 'leave') AS leaves FROM r GROUP BY Host)
+    SELECT c.Host, l.action AS last_action, l.t AS last_at, c.joins, c.leaves
+    FROM c LEFT JOIN ranked l ON c.Host = l.Host AND l.rn = 1
+"""
+
+GUILD_ACTIONS_BY_TYPE_SQL = "SELECT action, COUNT(*) AS actions FROM guild_actions GROUP BY action"
+
+GUILD_ACTIONS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', {T_}) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE action = 'join') AS joins,
+       COUNT(*) FILTER (WHERE action = 'leave') AS leaves,
+       COUNT(*) FILTER (WHERE action IS NULL OR action NOT IN ('join', 'leave')) AS other_actions,
+       COUNT(DISTINCT Host) AS players
+FROM guild_actions WHERE {T_} IS NOT NULL GROUP BY 1
+"""
+
+GUILD_LATEST_ACTION_SQL = LATEST
+
+GUILD_MEMBERSHIP_HISTORY_SQL = f"""
+SELECT Host, row_number() OVER w AS seq, t AS acted_at, action, lag(action) OVER w AS previous_action,
+       CASE WHEN row_number() OVER w = 1 THEN false
+            ELSE action IS DISTINCT FROM lag(action) OVER w END AS changed
+FROM (SELECT Host, action, {T_} AS t FROM guild_actions WHERE Host IS NOT NULL AND {T_} IS NOT NULL)
+WINDOW w AS (PARTITION BY Host ORDER BY t, action NULLS FIRST)
+"""
+
+GUILD_MEMBERSHIP_INTERVALS_SQL = INTERVALS
+
+GUILD_MEMBERS_DAILY_SQL = f"""
+WITH u AS ({USABLE}), i AS ({INTERVALS}),
+days AS (SELECT CAST(unnest(generate_series(CAST(MIN(t) AS DATE), CAST(MAX(t) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM u),
+m AS (
+    SELECT d.day, COUNT(DISTINCT i.Host) AS members FROM days d JOIN i
+      ON i.joined_at < d.day + INTERVAL 1 DAY AND (i.left_at IS NULL OR i.left_at >= d.day + INTERVAL 1 DAY)
+    GROUP BY d.day),
+a AS (SELECT CAST(t AS DATE) AS day, COUNT(*) FILTER (WHERE action = 'join') AS joins,
+             COUNT(*) FILTER (WHERE action = 'leave') AS leaves FROM u GROUP BY 1)
+SELECT d.day, COALESCE(m.members, 0) AS members, COALESCE(a.joins, 0) AS joins, COALESCE(a.leaves, 0) AS leaves
+FROM days d LEFT JOIN m ON d.day = m.day LEFT JOIN a ON d.day = a.day
+"""
+
+GUILD_STATUS_PURCHASES_SQL = f"""
+WITH buyers AS (
+    SELECT Host, CAST(COALESCE(SUM(CASE WHEN item = 'sword' THEN q END), 0) AS BIGINT) AS swords,
+                 CAST(COALESCE(SUM(CASE WHEN item = 'horse' THEN q END), 0) AS BIGINT) AS horses
+    FROM (SELECT 'sword' AS item, Host, {int_of('quantity')} AS q FROM sword_purchases
+          UNION ALL SELECT 'horse', Host, {int_of('quantity')} FROM horse_purchases)
+    WHERE Host IS NOT NULL GROUP BY Host),
+latest AS ({LATEST})
+SELECT CASE WHEN l.last_action IN ('join', 'leave') THEN l.last_action ELSE 'none' END AS guild_status,
+       COUNT(*) AS players, CAST(SUM(b.swords) AS BIGINT) AS swords, CAST(SUM(b.horses) AS BIGINT) AS horses
+FROM buyers b LEFT JOIN latest l ON b.Host = l.Host GROUP BY 1
+"""
+
 
 def _actions(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)

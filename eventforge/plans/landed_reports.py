@@ -6,8 +6,122 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventforge.functions.times import ensure_utc
 from eventforge.operators import purchases
+from eventforge.plans.reference_sql import finite_of, int_of, time_of
 from eventforge.sources import tables
 
+Q = int_of("quantity")
+T_ = time_of('"timestamp"')
+PURCHASE_ROWS = f"""
+    SELECT 'sword' AS item, "timestamp", Host, User_Agent, quantity, color,
+           CAST(NULL AS VARCHAR) AS speed, CAST(NULL AS VARCHAR) AS size FROM sword_purchases
+    UNION ALL
+    SELECT 'horse', "timestamp", Host, User_Agent, quantity, NULL, speed, size FROM horse_purchases
+"""
+
+HORSES_BY_SIZE_SQL = f"""
+SELECT size AS horse_size, CAST(SUM({Q}) AS BIGINT) AS num_horses
+FROM horse_purchases GROUP BY size
+"""
+
+SWORDS_BY_YEAR_SQL = f"""
+SELECT CAST(year({T_}) AS INTEGER) AS year, CAST(SUM({Q}) AS BIGINT) AS num_swords_purchased
+FROM sword_purchases GROUP BY 1
+"""
+
+SWORDS_BY_COLOR_SQL = f"""
+SELECT color, COUNT(*) AS purchases, CAST(COALESCE(SUM({Q}), 0) AS BIGINT) AS num_swords
+FROM sword_purchases GROUP BY color
+"""
+
+SWORDS_BY_PLAYER_SQL = f"""
+SELECT Host, COUNT(*) AS purchases, CAST(COALESCE(SUM({Q}), 0) AS BIGINT) AS num_swords
+FROM sword_purchases WHERE Host IS NOT NULL GROUP BY Host
+"""
+
+HORSES_BY_PLAYER_SQL = f"""
+SELECT Host, COUNT(*) AS purchases, CAST(COALESCE(SUM({Q}), 0) AS BIGINT) AS num_horses
+FROM horse_purchases WHERE Host IS NOT NULL GROUP BY Host
+"""
+
+SWORD_QUANTITY_QUALITY_SQL = f"""
+SELECT COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE quantity IS NULL) AS null_quantity,
+       COUNT(*) FILTER (WHERE quantity IS NOT NULL AND {Q} IS NULL) AS non_integer_quantity,
+       COUNT(*) FILTER (WHERE {Q} < 0) AS negative_quantity
+FROM sword_purchases
+"""
+
+TOP_SWORD_BUYERS_SQL = f"""
+WITH per AS (
+    SELECT Host, CAST(COALESCE(SUM({Q}), 0) AS BIGINT) AS num_swords
+    FROM sword_purchases WHERE Host IS NOT NULL GROUP BY Host)
+SELECT CAST(row_number() OVER (ORDER BY num_swords DESC, Host) AS INTEGER) AS rank, Host, num_swords
+FROM per ORDER BY num_swords DESC, Host LIMIT 10
+"""
+
+ALL_PURCHASES_SQL = f"""
+SELECT item, {T_} AS purchased_at, Host, User_Agent, quantity AS quantity_text, {Q} AS units,
+       color, speed, size
+FROM ({PURCHASE_ROWS})
+"""
+
+DAILY_PURCHASE_UNITS_SQL = f"""
+SELECT CAST({T_} AS DATE) AS day, item, COUNT(*) AS purchases, CAST(COALESCE(SUM({Q}), 0) AS BIGINT) AS units
+FROM ({PURCHASE_ROWS}) WHERE {T_} IS NOT NULL GROUP BY 1, 2
+"""
+
+PLAYER_INVENTORY_SQL = f"""
+SELECT Host,
+       CAST(COALESCE(SUM(CASE WHEN item = 'sword' THEN {Q} END), 0) AS BIGINT) AS swords,
+       CAST(COALESCE(SUM(CASE WHEN item = 'horse' THEN {Q} END), 0) AS BIGINT) AS horses
+FROM ({PURCHASE_ROWS}) WHERE Host IS NOT NULL GROUP BY Host
+"""
+
+HORSE_SIZE_PIVOT_SQL = f"""
+SELECT Host,
+       CAST(COALESCE(SUM(CASE WHEN size = 'small' THEN {Q} END), 0) AS BIGINT) AS small,
+       CAST(COALESCE(SUM(CASE WHEN size = 'medium' THEN {Q} END), 0) AS BIGINT) AS medium,
+       CAST(COALESCE(SUM(CASE WHEN size = 'large' THEN {Q} END), 0) AS BIGINT) AS large,
+       COUNT(*) FILTER (WHERE size IS NULL OR size NOT IN ('small', 'medium', 'large')) AS other_rows
+FROM horse_purchases WHERE Host IS NOT NULL GROUP BY Host
+"""
+
+PLAYERS_BUYING_BOTH_SQL = """
+SELECT Host, COUNT(*) FILTER (WHERE item = 'sword') AS sword_rows,
+       COUNT(*) FILTER (WHERE item = 'horse') AS horse_rows
+FROM (SELECT 'sword' AS item, Host FROM sword_purchases
+      UNION ALL SELECT 'horse', Host FROM horse_purchases)
+WHERE Host IS NOT NULL GROUP BY Host
+HAVING COUNT(*) FILTER (WHERE item = 'sword') > 0 AND COUNT(*) FILTER (WHERE item = 'horse') > 0
+"""
+
+HORSE_SPEED_BY_SIZE_SQL = f"""
+SELECT size AS horse_size, COUNT(*) AS rows, COUNT({finite_of('speed')}) AS finite_speeds,
+       AVG({finite_of('speed')}) AS avg_speed, MIN({finite_of('speed')}) AS min_speed,
+       MAX({finite_of('speed')}) AS max_speed
+FROM horse_purchases GROUP BY size
+"""
+
+SWORD_RUNNING_TOTALS_SQL = f"""
+SELECT Host, "timestamp", quantity,
+       CASE WHEN {T_} IS NOT NULL THEN CAST(SUM(COALESCE({Q}, 0)) OVER (
+           PARTITION BY Host, ({T_} IS NULL) ORDER BY {T_}
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS running_swords
+FROM sword_purchases WHERE Host IS NOT NULL
+"""
+
+PURCHASE_GAPS_SQL = f"""
+WITH p AS (
+    SELECT Host, item, {T_} AS purchased_at FROM ({PURCHASE_ROWS})
+    WHERE Host IS NOT NULL AND {T_} IS NOT NULL),
+moments AS (
+    SELECT Host, purchased_at, lag(purchased_at) OVER (PARTITION BY Host ORDER BY purchased_at) AS prev
+    FROM (SELECT DISTINCT Host, purchased_at FROM p))
+SELECT p.Host, p.item, p.purchased_at,
+       (epoch_us(p.purchased_at) - epoch_us(m.prev)) / 1000000.0 AS gap_seconds
+FROM p JOIN moments m ON p.Host = m.Host AND p.purchased_at = m.purchased_at
+"""
+
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     ensure_utc(spark)

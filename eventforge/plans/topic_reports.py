@@ -9,6 +9,25 @@ from eventforge.functions.times import ensure_utc
 from eventforge.operators import audits, messages, players
 from eventforge.sources import tables
 
+PARTITION_OFFSET_RANGES_SQL = """
+SELECT "partition", MIN("offset") AS first_offset, MAX("offset") AS last_offset, COUNT(*) AS messages,
+       MAX("offset") - MIN("offset") + 1 - COUNT(*) AS missing,
+       COUNT(*) FILTER (WHERE nxt > "offset" + 1) AS gaps
+FROM (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt
+      FROM topic_messages)
+GROUP BY "partition"
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp",
+       (epoch_us(max_earlier) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
+FROM (SELECT "partition", "offset", "timestamp",
+             MAX("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier
+      FROM topic_messages)
+WHERE "timestamp" < max_earlier
+"""
+
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
