@@ -39,8 +39,8 @@ def declare_table(spark: SparkSession, database: str, table: str, location: str)
     et = model.by_table(table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(table, database):
-        existing = [(c.name, c.dataType) for c in spark.catalog.listColumns(table, database)]
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        existing = [(c.name, c.dataType) for c in spark.catalog.listColumns(f"{database}.{table}")]
         wanted = [(c, "string") for c in et.columns]
         if existing != wanted:
             raise SchemaMismatch(f"{database}.{table} has columns {existing}, expected {wanted}")
@@ -56,7 +56,7 @@ def declare_event_tables(spark: SparkSession, database: str, locations: dict[str
         declare_table(spark, database, t.table, locations[t.table])
     rows = []
     for t in model.LANDED_TYPES:
-        for i, c in enumerate(spark.catalog.listColumns(t.table, database), start=1):
+        for i, c in enumerate(spark.catalog.listColumns(f"{database}.{t.table}"), start=1):
             rows.append((t.table, i, c.name, c.dataType))
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
