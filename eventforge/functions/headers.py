@@ -14,12 +14,13 @@ def _strip(c: Column) -> Column:
 
 def canonical_name(name: Column) -> Column:
     """``host`` -> ``Host``, ``x-client-build`` -> ``X-Client-Build``: each
-    hyphen-separated word gets an upper-case first letter, the rest lower case."""
-    words = F.split(_strip(name), "-", -1)
-    titled = F.transform(
-        words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
-    )
-    return F.array_join(titled, "-")
+    hyphen-separated word gets an upper-case first letter, the rest lower case.
+
+    ``initcap`` capitalizes space-separated words, so spaces are parked on a
+    control character while hyphens stand in as spaces.
+    """
+    parked = F.translate(F.translate(_strip(name), " ", "\u0001"), "-", " ")
+    return F.translate(F.translate(F.initcap(parked), " ", "-"), "\u0001", " ")
 
 
 def header_pairs(lines: Column) -> Column:
@@ -37,19 +38,32 @@ def header_pairs(lines: Column) -> Column:
 def header_map(lines: Column) -> Column:
     """Header lines to a map; a repeated name joins its values with ', ' in order.
 
-    NULL header lists give an empty map.
+    NULL header lists give an empty map.  On a DataFrame, prefer adding
+    ``header_pairs`` as a column and calling ``pairs_map`` on it, so the lines
+    are parsed once per row rather than once per distinct name.
+    """
+    return pairs_map(header_pairs(lines))
+
+
+def pairs_map(pairs: Column) -> Column:
+    """(name, value) pairs to a map, joining the values of a repeated name with ', '.
+
+    Most requests repeat no header, and take the direct path; only rows with
+    a repeated name group their values.
     """
-    pairs = header_pairs(lines)
-    names = F.array_distinct(F.transform(pairs, lambda p: p.getField("name")))
-    values = F.transform(
+    all_names = F.transform(pairs, lambda p: p.getField("name"))
+    names = F.array_distinct(all_names)
+    grouped = F.transform(
         names,
         lambda n: F.array_join(
             F.transform(F.filter(pairs, lambda p: p.getField("name") == n), lambda p: p.getField("value")),
             ", ",
         ),
     )
+    direct = F.map_from_arrays(all_names, F.transform(pairs, lambda p: p.getField("value")))
+    grouped_map = F.map_from_arrays(names, grouped)
     empty = F.create_map().cast("map<string,string>")
-    return F.coalesce(F.map_from_arrays(names, values), empty)
+    return F.coalesce(F.when(F.size(names) == F.size(all_names), direct).otherwise(grouped_map), empty)
 
 
 def merge_headers(event: Column, headers: Column) -> Column:

@@ -24,12 +24,36 @@ def dedup(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
+SEGMENTS = 3  # most parameters any route has
+
+
+def _seg(i: int) -> Column:
+    return F.col(f"_seg{i}")
+
+
 def _param(et: model.EventType, name: str) -> Column:
-    return routing.parameter(et, name, F.col("path"))
+    """Decoded parameter ``name`` of route ``et`` (valid on rows of that route)."""
+    return _seg(et.segments.index("{" + name + "}"))
+
+
+def _with_segments(log: DataFrame) -> DataFrame:
+    """Add the route and the decoded path segments, computed once per row.
+
+    Keeping them as columns lets Catalyst evaluate each regular expression
+    and decode once, and keeps the per-row code small enough for
+    whole-stage code generation.
+    """
+    segs = routing.segments(F.col("path"))
+    out = log.withColumn("route", routing.route(F.col("path")))
+    return out.select("*", *[routing.decode_segment(F.get(segs, i + 1)).alias(f"_seg{i}")
+                             for i in range(1, SEGMENTS + 1)])
 
 
 def rejection(route: Column, method: Column) -> Column:
-    """The first rule a request fails, or NULL when it is accepted."""
+    """The first rule a request fails, or NULL when it is accepted.
+
+    Needs the columns added by ``_with_segments``.
+    """
     H, G = model.HORSE, model.GUILD
     size, speed, qty = _param(H, "size"), _param(H, "speed"), _param(H, "quantity")
     action = _param(G, "action")
@@ -78,19 +102,30 @@ def outcome(route: Column, reason: Column) -> Column:
     return expr
 
 
-def classify(log: DataFrame) -> DataFrame:
-    """Add route, reason (NULL when accepted), accepted and outcome."""
-    route = routing.route(F.col("path"))
-    out = log.withColumn("route", route)
+def classify_lines(log: DataFrame) -> DataFrame:
+    """Add route, the decoded segments, reason (NULL when accepted), accepted
+    and outcome to every log line."""
+    out = _with_segments(log)
     out = out.withColumn("reason", rejection(F.col("route"), F.col("method")))
     return (out.withColumn("accepted", F.col("reason").isNull())
             .withColumn("outcome", outcome(F.col("route"), F.col("reason"))))
 
 
+def classify(log: DataFrame) -> DataFrame:
+    """One classified row per distinct request_id.
+
+    Lines are classified before the repeated ones are dropped.  Filters on the
+    outcome then stay above the deduplicating aggregate, so the routing and
+    validation expressions run once per line inside generated code instead of
+    being copied into every pushed-down filter.
+    """
+    return dedup(classify_lines(log))
+
+
 def events(log: DataFrame) -> DataFrame:
     """Accepted requests as events: (request_id, timestamp, event_type, event)."""
-    c = classify(log).where(F.col("accepted"))
-    event = hdr.merge_headers(event_map(F.col("route")), hdr.header_map(F.col("headers")))
+    c = classify(log).where(F.col("accepted")).withColumn("_hdr", hdr.header_pairs(F.col("headers")))
+    event = hdr.merge_headers(event_map(F.col("route")), hdr.pairs_map(F.col("_hdr")))
     return c.select("request_id", F.col("ts").alias("timestamp"),
                     F.col("route").alias("event_type"), event.alias("event"))
 
@@ -115,8 +150,9 @@ def by_route(log: DataFrame) -> DataFrame:
 
 
 def hourly_rate(log: DataFrame, hot_host: str = model.LOAD_TEST_HOST) -> DataFrame:
-    c = classify(log)
-    host = F.element_at(hdr.header_map(F.col("headers")), F.lit("Host"))
+    c = classify(log).withColumn("_hdr", hdr.header_pairs(F.col("headers")))
+    hosts = F.filter(F.col("_hdr"), lambda p: p.getField("name") == F.lit("Host"))
+    host = F.when(F.size(hosts) > 0, F.array_join(F.transform(hosts, lambda p: p.getField("value")), ", "))
     return c.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "route").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.coalesce(host == F.lit(hot_host), F.lit(False))).alias("hot_player_requests"))

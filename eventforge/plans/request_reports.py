@@ -10,12 +10,13 @@ from eventforge.sources import tables
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log; every operator drops the repeated lines itself."""
     ensure_utc(spark)
-    return requests.dedup(tables.request_log(spark, folder))
+    return tables.request_log(spark, folder)
 
 
 def request_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return _log(spark, folder)
+    return requests.dedup(_log(spark, folder))
 
 
 def reject_invalid_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,7 @@ def start_publish(log: DataFrame, envelope_path: str, rejected_path: str, events
     key; needs the Kafka connector), else to a Parquet envelope log of
     (value, timestamp).
     """
-    unique = requests.dedup(log)
-    evts = requests.events(unique)
+    evts = requests.events(log)
     env = requests.envelopes(evts)
     if kafka_servers:
         w = (env.selectExpr("value").writeStream.format("kafka")
@@ -41,7 +40,7 @@ def start_publish(log: DataFrame, envelope_path: str, rejected_path: str, events
         w = env.writeStream.format("parquet").option("path", envelope_path)
     out = [trigger.apply(w.option("checkpointLocation", f"{checkpoint_root}/envelopes")
                          .queryName("publish_envelopes")).start()]
-    rej = (requests.rejected(unique).writeStream.format("parquet")
+    rej = (requests.rejected(log).writeStream.format("parquet")
            .option("checkpointLocation", f"{checkpoint_root}/rejected").queryName("publish_rejected"))
     out.append(trigger.apply(rej).start(rejected_path))
     ev = (evts.writeStream.format("parquet")
