@@ -122,3 +122,23 @@ def sent_vs_landed(messages: DataFrame, landed: dict[str, DataFrame]) -> DataFra
     out = counts.join(sent, "table_name", "left")
     return out.select("table_name", F.coalesce("sent", F.lit(0)).cast("bigint").alias("sent"),
                       "landed", (F.col("landed") - F.coalesce("sent", F.lit(0))).cast("bigint").alias("difference"))
+
+
+def repeated_rows(table: DataFrame, table_name: str) -> DataFrame:
+    """Rows that have an identical copy in the same table.
+
+    A landing job restarted without its checkpoint lands some messages twice,
+    and load tests send identical purchases; nothing tells the two apart, so
+    this sizes the problem and removes nothing.  Grouping on every column is
+    combined inside each task first, so a burst of identical rows costs one
+    partial row per task.
+    """
+    groups = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_rows"),
+        F.count_if(F.col("n") > 1).alias("repeated_groups"),
+    ).select(F.lit(table_name).alias("table_name"),
+             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+             F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
+             F.col("repeated_groups").cast("bigint"))

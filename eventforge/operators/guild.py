@@ -103,7 +103,10 @@ def membership_intervals(actions: DataFrame, width_micros: int = seq.HOUR_MICROS
             .withColumn("_end", (F.col("action") == "leave") & F.coalesce(F.col("_prev") == "join", F.lit(False)))
             .drop("_last"))
     starts = F.col("_start").cast("long")
-    run_w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Identical actions tie on (time, kind); the first scan's row number keeps
+    # this scan in the same order, so each join stays in the run it opened or continued.
+    run_w = (seq.local_window(["Host"], [*order, F.col("_n")])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_local_runs", F.sum(starts).over(run_w))
     rows = seq.with_prior(rows, ["Host"], {"_prior_runs": ("sum", F.sum(starts))})
     rows = rows.withColumn("_run", F.col("_local_runs") + F.coalesce(F.col("_prior_runs"), F.lit(0)))

@@ -63,3 +63,21 @@ def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return _union([audits.undeclared_keys(tables.landed(spark, folder, t.table), t.table)
                    for t in model.LANDED_TYPES])
+
+
+def _repeated_sql(table: str, columns: tuple[str, ...]) -> str:
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return f"""
+    SELECT '{table}' AS table_name, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS rows,
+           CAST(COALESCE(SUM(CASE WHEN n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS repeated_rows,
+           COUNT(*) FILTER (WHERE n > 1) AS repeated_groups
+    FROM (SELECT COUNT(*) AS n FROM {table} GROUP BY {cols})"""
+
+
+REPEATED_LANDED_ROWS_SQL = " UNION ALL ".join(_repeated_sql(t.table, t.columns) for t in model.LANDED_TYPES)
+
+
+def repeated_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return _union([audits.repeated_rows(tables.landed(spark, folder, t.table), t.table)
+                   for t in model.LANDED_TYPES])

@@ -15,14 +15,16 @@ USABLE = f"""
     WHERE Host IS NOT NULL AND action IN ('join', 'leave') AND {T_} IS NOT NULL
 """
 INTERVALS = f"""
-    WITH o AS (
-        SELECT *, lag(action) OVER (PARTITION BY Host ORDER BY t, action = 'leave') AS prev FROM ({USABLE})),
+    WITH n AS (
+        SELECT *, row_number() OVER (PARTITION BY Host ORDER BY t, action = 'leave') AS k FROM ({USABLE})),
+    o AS (
+        SELECT *, lag(action) OVER (PARTITION BY Host ORDER BY k) AS prev FROM n),
     f AS (
         SELECT *, (action = 'join' AND (prev IS NULL OR prev = 'leave')) AS st,
                   (action = 'leave' AND prev = 'join') AS en FROM o),
     r AS (
         SELECT *, SUM(CASE WHEN st THEN 1 ELSE 0 END) OVER (
-            PARTITION BY Host ORDER BY t, action = 'leave' ROWS UNBOUNDED PRECEDING) AS run FROM f)
+            PARTITION BY Host ORDER BY k ROWS UNBOUNDED PRECEDING) AS run FROM f)
     SELECT Host, MIN(t) FILTER (WHERE st) AS joined_at, MIN(t) FILTER (WHERE en) AS left_at,
            COUNT(*) FILTER (WHERE action = 'join') AS joins_during
     FROM r WHERE run >= 1 GROUP BY Host, run
