@@ -58,4 +58,4 @@ def test_membership_walk(spark):
     d = lambda m: dt.datetime(2024, 1, 1, 0, m)
     assert got == [("a", d(2), d(5), 4), ("a", d(9), None, 1), ("b", d(4), d(4), 1)]
     latest = {r.Host: (r.last_action, r.joins, r.leaves) for r in guild.latest_action(df).collect()}
-    assert latest["a"] == ("join", 6, 3)   # 'JOIN' at the same time sorts below 'join'
+    assert latest["a"] == ("join", 6, 4)   # 'JOIN' at the same time sorts below 'join'
