@@ -23,7 +23,7 @@ def field_mismatch(table: DataFrame, table_name: str) -> DataFrame:
     stored = [c for c in et.columns if c not in ("raw_event", "timestamp")]
     keys = [("User-Agent" if c == "User_Agent" else c) for c in stored]
     parsed = payload.parse(F.col("raw_event"), keys)
-    rows = table.select(*stored, parsed.alias("j"))
+    rows = msg.parse_once(table.select(*stored, "raw_event"), parsed, "j")
     ok = payload.is_object(F.col("j"))
     flags = [F.when(ok, ~F.col(c).eqNullSafe(F.col("j").getField(k))).otherwise(F.lit(False)).alias(c)
              for c, k in zip(stored, keys)]

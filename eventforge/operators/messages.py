@@ -20,10 +20,22 @@ from eventforge.model import EventType
 UNROUTED = "unrouted"
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    Catalyst pushes a filter below the projection that computes its input,
+    copying the expression into the filter; a filter on a parsed field would
+    parse every value once more per condition.  A one-element ``explode`` is a
+    Generate node, which filters on its output cannot pass, so the JSON is
+    parsed once however many conditions and fields use it.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def with_payload(messages: DataFrame, keys: Iterable[str] = model.payload_keys(),
                  name: str = "payload") -> DataFrame:
     """Add the parsed value as struct column ``name``."""
-    return messages.withColumn(name, payload.parse(payload.value_text(F.col("value")), keys))
+    return parse_once(messages, payload.parse(payload.value_text(F.col("value")), keys), name)
 
 
 def parsed_field(key: str, name: str = "payload") -> Column:

@@ -64,25 +64,31 @@ def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch ``folder`` for Parquet files of table ``name`` as a stream.
+    """Table ``name`` of ``folder`` as a stream of its Parquet files.
 
-    Files are taken oldest first, so a new query starts from the earliest data.
+    A table stored as a folder of files is watched as that folder, so new
+    files are picked up as they arrive; a table stored as a single file is
+    read from its parent folder with a file-name filter.  Files are taken
+    oldest first, so a new query starts from the earliest data.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("latestFirst", "false"))
+    from eventforge.sources import storage
+
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if storage.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def stream_topic(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic dump read as a stream, from the earliest message."""
-    return stream_files(spark, folder, TOPIC, TOPIC_SCHEMA)
+    return stream_files(spark, folder, TOPIC, TOPIC_SCHEMA, max_files_per_trigger)
 
 
-def stream_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_files(spark, folder, REQUEST_LOG, REQUEST_LOG_SCHEMA)
+def stream_request_log(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_files(spark, folder, REQUEST_LOG, REQUEST_LOG_SCHEMA, max_files_per_trigger)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic_name: str = "events",
