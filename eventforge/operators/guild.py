@@ -121,31 +121,40 @@ def members_daily(actions: DataFrame, width_micros: int = seq.HOUR_MICROS) -> Da
     """Players in the guild at the end of each day, with the day's joins and leaves.
 
     Each interval adds one member from the day it starts up to the day before
-    it ends.  The additions and removals are summed per day and accumulated
-    over the calendar, which has one row per day, so the global running sum
-    stays small whatever the number of players or intervals.
+    it ends: +1 on the day of joined_at, -1 on the day of left_at.  Those
+    deltas and the day's action counts are aggregated per day, days without
+    actions are filled in between, and members is the running sum over the
+    calendar.  The per-day table has one row per day, so the ordered windows
+    over it stay small whatever the number of players or intervals.
     """
     usable = _usable(actions)
-    intervals = membership_intervals(actions, width_micros)
-    plus = intervals.select(F.to_date("joined_at").alias("day"), F.lit(1).alias("delta"))
-    minus = (intervals.where(F.col("left_at").isNotNull())
-             .select(F.to_date("left_at").alias("day"), F.lit(-1).alias("delta")))
-    deltas = plus.unionByName(minus).groupBy("day").agg(F.sum("delta").alias("delta"))
     counts = (usable.groupBy(F.to_date("t").alias("day"))
               .agg(F.count_if(F.col("action") == "join").alias("joins"),
                    F.count_if(F.col("action") == "leave").alias("leaves")))
-    span = usable.agg(F.min(F.to_date("t")).alias("lo"), F.max(F.to_date("t")).alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("day"))
-    daily = (calendar.join(deltas, "day", "left").join(counts, "day", "left")
-             .select("day", F.coalesce("delta", F.lit(0)).alias("delta"),
-                     F.coalesce("joins", F.lit(0)).alias("joins"),
-                     F.coalesce("leaves", F.lit(0)).alias("leaves")))
-    # One row per calendar day, so a single ordered window is small.
-    running = F.sum("delta").over(
-        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.select("day", running.cast("bigint").alias("members"),
-                        F.col("joins").cast("bigint"), F.col("leaves").cast("bigint"))
+    intervals = membership_intervals(actions, width_micros)
+    changes = F.array(
+        F.struct(F.to_date("joined_at").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.to_date("left_at").alias("day"), F.when(F.col("left_at").isNotNull(), F.lit(-1))
+                 .alias("delta")))
+    deltas = (intervals.select(F.inline(changes)).where(F.col("delta").isNotNull())
+              .groupBy("day").agg(F.sum("delta").alias("delta")))
+    # Interval ends are usable actions, so every delta falls on a day with counts.
+    daily = counts.join(deltas, "day", "left")
+    by_day = Window.orderBy("day")
+    daily = daily.withColumn("_next", F.lead("day").over(by_day))
+    filled = daily.select(
+        F.explode(F.sequence("day", F.coalesce(F.date_sub(F.col("_next"), 1), F.col("day"))))
+        .alias("day"), "day", "joins", "leaves", "delta")
+    # The day each filled row came from keeps its own counts; gap days get 0.
+    cal = filled.toDF("calendar_day", "action_day", "joins", "leaves", "delta")
+    own = F.col("calendar_day") == F.col("action_day")
+    cal = cal.select(
+        F.col("calendar_day").alias("day"),
+        F.when(own, F.col("joins")).otherwise(0).cast("bigint").alias("joins"),
+        F.when(own, F.col("leaves")).otherwise(0).cast("bigint").alias("leaves"),
+        F.when(own, F.coalesce(F.col("delta"), F.lit(0))).otherwise(0).alias("delta"))
+    running = F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return cal.select("day", running.cast("bigint").alias("members"), "joins", "leaves")
 
 
 def status_purchases(actions: DataFrame, swords: DataFrame, horses: DataFrame) -> DataFrame:

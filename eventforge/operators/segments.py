@@ -9,6 +9,7 @@ the per-player rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -47,6 +48,12 @@ def segment_players(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment"),
     ])
-    model = pipeline.fit(logged)
+    # k-means passes over the features many times; keep them (memory, then
+    # disk) rather than recomputing the aggregation on every pass.
+    logged = logged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(logged)
+    finally:
+        logged.unpersist()
     out = model.transform(logged)
     return out.select("Host", F.col("segment").cast("int").alias("segment"), *FEATURES)

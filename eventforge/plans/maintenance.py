@@ -42,17 +42,24 @@ def _point_table_at(spark: SparkSession, database: str, table: str, location: st
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
-def _rebalanced(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_FILE_BYTES))
-    return df.hint("rebalance")
-
-
 def compact_table(spark: SparkSession, database: str, table: str, target: str) -> DataFrame:
-    """Rewrite ``table`` into few large files at ``target`` and switch the table to it."""
+    """Rewrite ``table`` into few large files at ``target`` and switch the table to it.
+
+    A rebalance lets adaptive execution cut the rows into partitions of about
+    ``TARGET_FILE_BYTES``, one file each, splitting skewed ones.
+    """
     spark.catalog.refreshTable(f"{database}.{table}")
     rows = spark.table(_full(database, table))
-    _rebalanced(rows).write.mode("errorifexists").parquet(target)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(TARGET_FILE_BYTES))
+    try:
+        rows.hint("rebalance").write.mode("errorifexists").parquet(target)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     _point_table_at(spark, database, table, target)
     return spark.table(_full(database, table))
 
