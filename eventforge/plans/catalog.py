@@ -83,12 +83,21 @@ def list_event_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, database: str) -> DataFrame:
     """Rows per event table read by name, after refreshing each table's file listing."""
+    return table_counts_of(spark, database, [t.table for t in model.LANDED_TYPES])
+
+
+def table_counts_of(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """Rows of each named table, read through the catalog after a refresh.
+
+    A table over a streaming sink folder is read through the sink's commit
+    log, so files the writer never committed are not counted.
+    """
     frames = []
-    for t in model.LANDED_TYPES:
-        name = f"{_quote(database)}.{_quote(t.table)}"
-        spark.catalog.refreshTable(f"{database}.{t.table}")
+    for table in names:
+        name = f"{_quote(database)}.{_quote(table)}"
+        spark.catalog.refreshTable(f"{database}.{table}")
         frames.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(t.table).alias("table_name"), "row_count"))
+                      .select(F.lit(table).alias("table_name"), "row_count"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -21,12 +21,16 @@ from eventforge.streaming import landing
 
 
 def land_once(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Land one table, with bad messages set aside by the quarantine query beside it."""
     ensure_utc(spark)
     layout = landing.Layout(storage.run_folder(spark, f"land_{table}"))
     source = tables.stream_topic(spark, folder)
+    once = landing.Trigger(run_once=True)
     q = landing.start_landing(spark, source, table, layout.table(table), layout.checkpoint(table),
-                              landing.Trigger(run_once=True), database=catalog.database_for(layout.base))
-    landing.await_all(spark, [q])
+                              once, database=catalog.database_for(layout.base))
+    bad = landing.start_quarantine(source, layout.table(layout.quarantine_table),
+                                   layout.checkpoint(layout.quarantine_table), once)
+    landing.await_all(spark, [q, bad])
     return spark.read.parquet(layout.table(table))
 
 
