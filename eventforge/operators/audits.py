@@ -70,27 +70,33 @@ def undeclared_keys(table: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "json_key", "rows"))
 
 
-def offset_ranges(messages: DataFrame) -> DataFrame:
+def offset_ranges(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Per partition: offset range, messages, missing offsets and gaps.
 
-    A gap is a maximal run of absent offsets; it starts right after a present
-    offset ``o`` (below the last) whose successor ``o + 1`` is absent.  That
-    test is an anti-join on (partition, offset), which spreads evenly over
-    tasks however few partitions the topic has.
+    A gap is a maximal run of absent offsets.  Offsets are cut into blocks of
+    ``block``; gaps inside a block are found by comparing each offset with the
+    one before it in the block, and gaps between blocks by comparing each
+    block's first offset with the previous block's last.  Only the offsets are
+    shuffled, once, and a partition holding much of the topic still spreads
+    over many tasks; the per-block summary has one row per block.
     """
-    present = messages.select("partition", "offset")
-    succ = present.select("partition", (F.col("offset") - 1).alias("offset"))
-    no_successor = present.join(succ, ["partition", "offset"], "left_anti")
-    stats = present.groupBy("partition").agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("messages"))
-    ends = no_successor.groupBy("partition").agg(F.count(F.lit(1)).alias("_ends"))
-    out = stats.join(ends, "partition", "left")
+    rows = (messages.select("partition", "offset")
+            .withColumn(BUCKET, seq.number_bucket(F.col("offset"), block)))
+    w = seq.local_window(["partition"], [F.col("offset")])
+    inside = rows.withColumn("_gap", (F.col("offset") - F.lag("offset").over(w)) > 1)
+    blocks = inside.groupBy("partition", BUCKET).agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_gap")).alias("inner_gaps"))
+    prev_hi = F.lag("hi").over(Window.partitionBy("partition").orderBy(BUCKET))
+    blocks = blocks.withColumn("_edge_gap", F.coalesce((F.col("lo") - prev_hi) > 1, F.lit(False)))
+    out = blocks.groupBy("partition").agg(
+        F.min("lo").alias("first_offset"), F.max("hi").alias("last_offset"),
+        F.sum("n").alias("messages"),
+        (F.sum("inner_gaps") + F.count_if(F.col("_edge_gap"))).alias("gaps"))
     return out.select(
-        "partition", "first_offset", "last_offset", "messages",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
-        (F.coalesce(F.col("_ends"), F.lit(0)) - 1).cast("bigint").alias("gaps"),
-    )
+        "partition", "first_offset", "last_offset", F.col("messages").cast("bigint"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).cast("bigint").alias("missing"),
+        F.col("gaps").cast("bigint"))
 
 
 def late_messages(messages: DataFrame, block: int = 1 << 16) -> DataFrame:

@@ -32,8 +32,13 @@ def daily_active_players(messages: DataFrame) -> DataFrame:
         F.countDistinct("Host").alias("players"), F.count(F.lit(1)).alias("events"))
 
 
-def approx_daily_active_players(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct players per day from a HyperLogLog++ sketch of fixed size per day."""
+def approx_daily_active_players(messages: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Distinct players per day from a HyperLogLog++ sketch of fixed size per day.
+
+    At a relative standard deviation of 2% a sketch is about 3 KB, so a day's
+    final merge costs 3 KB per task that saw the day; 95% of days fall within
+    2.5 standard deviations (5%).
+    """
     p = msg.player_messages(messages)
     return p.groupBy(times.utc_day(F.col("timestamp")).alias("day")).agg(
         F.approx_count_distinct("Host", rsd).alias("players_estimate"),

@@ -162,25 +162,28 @@ def horse_speed_by_size(horses: DataFrame) -> DataFrame:
     )
 
 
-def approx_quantity_quantiles(swords: DataFrame, horses: DataFrame,
-                              accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of integer quantities per item.
-
-    ``percentile_approx`` keeps a bounded sketch per group and returns actual
-    input values; its rank error is at most n / accuracy.
+def approx_quantity_quantiles(swords: DataFrame, horses: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of integer quantities per item.
+
+    Quantities are integers with few distinct values, so the values are first
+    counted per (item, value) -- a combinable aggregate, one partial row per
+    value and task -- and the percentiles are read off the cumulative counts
+    of that histogram.  The answer is exact (rank ceil(p * n)), and no task
+    ever merges one sketch per input split, which a sketch aggregate over only
+    two groups would do.  The histogram holds one row per distinct value.
     """
     p = purchase_rows(swords, horses)
     units = numbers.integer_quantity(F.col("quantity"))
-    qs = F.percentile_approx(units, list(QUANTILES), accuracy)
-    agg = (p.where(units.isNotNull()).groupBy("item")
-           .agg(qs.alias("qs"), F.count(F.lit(1)).alias("values")))
-    return agg.select(
-        "item",
-        F.get(F.col("qs"), 0).cast("int").alias("q50"),
-        F.get(F.col("qs"), 1).cast("int").alias("q90"),
-        F.get(F.col("qs"), 2).cast("int").alias("q99"),
-        "values",
-    )
+    hist = (p.select("item", units.alias("v")).where(F.col("v").isNotNull())
+            .groupBy("item", "v").agg(F.count(F.lit(1)).alias("c")))
+    by_value = Window.partitionBy("item").orderBy("v")
+    hist = hist.select(
+        "item", "v",
+        F.sum("c").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("c").over(Window.partitionBy("item")).alias("n"))
+    aggs = [F.min(F.when(F.col("cum") >= F.ceil(F.lit(q) * F.col("n")), F.col("v"))).cast("int").alias(name)
+            for q, name in zip(QUANTILES, ("q50", "q90", "q99"))]
+    return hist.groupBy("item").agg(*aggs, F.max("n").cast("bigint").alias("values"))
 
 
 def sample_purchases(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

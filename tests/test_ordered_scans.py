@@ -59,3 +59,9 @@ def test_membership_walk(spark):
     assert got == [("a", d(2), d(5), 4), ("a", d(9), None, 1), ("b", d(4), d(4), 1)]
     latest = {r.Host: (r.last_action, r.joins, r.leaves) for r in guild.latest_action(df).collect()}
     assert latest["a"] == ("join", 6, 4)   # 'JOIN' at the same time sorts below 'join'
+
+
+def test_offset_ranges_block_size(spark, odd):
+    a = spark_bag(audits.offset_ranges(odd["topic"], block=5))
+    b = spark_bag(audits.offset_ranges(odd["topic"], block=1 << 40))
+    assert a == b

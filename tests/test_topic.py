@@ -192,3 +192,22 @@ def test_reconcile_requests_messages(spark, data_dir, msgs, f):
     sent = Counter(o.get("event_type") for _, _, o in msgs[f] if o is not None)
     want = [(et, req[et], sent[et], sent[et] - req[et]) for et in ("default", "purchase_sword", "purchase_horse", "guild")]
     assert spark_bag(R.reconcile_requests_messages(spark, folder)) == bag(want)
+
+
+def test_quantiles_ranks(spark, data_dir):
+    import math
+    from eventforge.plans import landed_reports as L
+    folder = str(data_dir / "odd")
+    values = {"sword": [], "horse": []}
+    for item, t in (("sword", "sword_purchases"), ("horse", "horse_purchases")):
+        for r in tables.landed(spark, folder, t).select("quantity").collect():
+            v = ref.integer(r.quantity)
+            if v is not None:
+                values[item].append(v)
+    for r in L.approx_quantity_quantiles(spark, folder).collect():
+        vs = sorted(values[r.item])
+        n = len(vs)
+        assert r["values"] == n
+        for p, got in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            ranks = [i + 1 for i, v in enumerate(vs) if v == got]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n
