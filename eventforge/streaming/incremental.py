@@ -96,10 +96,14 @@ def start_hourly_event_counts(spark: SparkSession, messages: DataFrame, root: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         if counts.already_applied(batch_id):
             return
-        hosts.upsert(batch, batch_id)
-        touched = batch.select("window_start", "event_type").distinct()
-        fresh = hourly_from_hosts(hosts.read().join(touched, ["window_start", "event_type"], "left_semi"))
-        counts.upsert(fresh, batch_id)
+        batch = batch.persist()
+        try:
+            hosts.upsert(batch, batch_id, cache=False)
+            touched = batch.select("window_start", "event_type").distinct()
+            fresh = hourly_from_hosts(hosts.read().join(touched, ["window_start", "event_type"], "left_semi"))
+            counts.upsert(fresh, batch_id)
+        finally:
+            batch.unpersist()
 
     q = _start(hourly_host_counts(messages), "hourly_event_counts", checkpoint, trigger, sink)
     return q, hosts, counts

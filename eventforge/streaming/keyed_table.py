@@ -62,20 +62,30 @@ class KeyedTable:
         latest = self.latest()
         return latest is not None and latest >= batch_id
 
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows whose keys occur in ``updates`` (null-safe) and add new ones."""
+    def upsert(self, updates: DataFrame, batch_id: int, cache: bool = True) -> None:
+        """Replace the rows whose keys occur in ``updates`` (null-safe) and add new ones.
+
+        ``updates`` is read twice (its keys and its rows), so it is cached
+        unless the caller has done so (``cache=False``).
+        """
         if self.already_applied(batch_id):
             return
-        updates = updates.persist()
+        if cache:
+            updates = updates.persist()
         try:
             current = self.read()
-            keys = updates.select(*self.keys).distinct()
-            cond = reduce(lambda a, b: a & b,
-                          [current[k].eqNullSafe(keys[k]) for k in self.keys])
-            kept = current.join(keys, cond, "left_anti")
-            self.write_version(batch_id, kept.unionByName(updates.select(*kept.columns)))
+            if self.latest() is None:
+                merged = updates.select(*[f.name for f in self.schema.fields])
+            else:
+                keys = updates.select(*self.keys).distinct()
+                cond = reduce(lambda a, b: a & b,
+                              [current[k].eqNullSafe(keys[k]) for k in self.keys])
+                kept = current.join(keys, cond, "left_anti")
+                merged = kept.unionByName(updates.select(*kept.columns))
+            self.write_version(batch_id, merged)
         finally:
-            updates.unpersist()
+            if cache:
+                updates.unpersist()
 
     def rewrite(self, batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write ``change(current table)`` as the version of ``batch_id``."""
