@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import diff, duck, duck_bag, spark_bag
 
-MODULES = ["landed_reports", "guild_reports", "audit_reports", "topic_reports", "request_reports"]
+MODULES = ["landed_reports", "guild_reports", "audit_reports", "topic_reports", "request_reports", "steps"]
 
 
 def _cases():
