@@ -211,3 +211,26 @@ def test_quantiles_ranks(spark, data_dir):
         for p, got in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("f", FOLDERS)
+def test_client_builds_and_user_agents(spark, data_dir, msgs, f):
+    folder = str(data_dir / f)
+    builds, build_hosts = Counter(), defaultdict(set)
+    agents, agent_hosts = Counter(), defaultdict(set)
+    for r, _, o in msgs[f]:
+        if o is None:
+            continue
+        if o.get("X-Client-Build") is not None and o.get("Host") is not None:
+            k = (r.timestamp.date(), o["X-Client-Build"])
+            builds[k] += 1
+            build_hosts[k].add(o["Host"])
+        if o.get("event_type") in ("purchase_sword", "purchase_horse", "guild"):
+            k = (o.get("User-Agent"), o["event_type"])
+            agents[k] += 1
+            if o.get("Host") is not None:
+                agent_hosts[k].add(o["Host"])
+    want_b = [(*k, len(build_hosts[k]), n) for k, n in builds.items()]
+    want_a = [(*k, n, len(agent_hosts[k])) for k, n in agents.items()]
+    assert spark_bag(T.client_build_adoption(spark, folder)) == bag(want_b)
+    assert spark_bag(T.user_agent_breakdown(spark, folder)) == bag(want_a)
