@@ -24,9 +24,9 @@ def _prep(spark: SparkSession, job: str) -> str:
 
 def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = _prep(spark, "hourly_event_counts")
-    q, _hosts, counts = incremental.start_hourly_event_counts(
+    qs, counts = incremental.start_hourly_event_counts(
         spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
-    landing.await_all(spark, [q])
+    landing.await_all(spark, qs)
     return counts.read()
 
 

@@ -1,17 +1,19 @@
-"""Reports kept up to date from the topic stream in keyed tables.
+"""Reports kept up to date from the topic stream.
 
 Counting queries use Spark's streaming aggregation: its state store holds
 the running aggregate per key, checkpointed with the query, and the update
 output mode hands each micro-batch only the keys whose values changed, with
-their new totals.  Writing those rows into a keyed table replaces the rows of
-the same keys, so replaying a micro-batch writes the same values again.  No
-watermark is set: a message days late still counts in its own window.  The
-state per key is one small aggregate (a window, or a player), so it grows
-with the number of windows or players, not with the number of messages.
-
-Sessions cannot be expressed as such an aggregate, because a late message can
-merge two stored sessions; each micro-batch therefore merges its events into
-the stored sessions of the players it touches.
+their new totals.  No watermark is set: a message days late still counts in
+its own window.  What a micro-batch writes is proportional to what it
+changed:
+
+* per-window tables (one row per window and type, bounded by the calendar)
+  are upserted as a whole;
+* the per-player inventory is an append-only change log read as the latest
+  row per player;
+* distinct players per window are the first sightings of (window, type,
+  player), kept once by a streaming de-duplication and appended through the
+  exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -24,23 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eventforge import model
 from eventforge.operators import messages as msg
 from eventforge.operators import players
-from eventforge.streaming.keyed_table import KeyedTable
+from eventforge.streaming.keyed_table import ChangeLog, KeyedTable
 from eventforge.streaming.landing import Trigger
 
 COUNTED_EVENTS = tuple(et.name for et in model.EVENT_TYPES)
 
-HOURLY_HOSTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("Host", T.StringType()),
-    T.StructField("events", T.LongType()),
-])
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("players", T.LongType()),
-])
 SLIDING_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("event_type", T.StringType()),
@@ -70,10 +60,15 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, sink) ->
 
 # --- hourly event counts -------------------------------------------------
 
-def hourly_host_counts(messages: DataFrame) -> DataFrame:
-    """Messages of the four event types per (hour, event_type, Host)."""
+def hourly_messages(messages: DataFrame) -> DataFrame:
+    """Messages of the four event types with their hour and player."""
     objs = msg.objects_with(messages, ["event_type", "Host"]).where(F.col("event_type").isin(*COUNTED_EVENTS))
-    return objs.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("window_start"), "event_type", "Host") \
+    return objs.select(F.date_trunc("hour", F.col("timestamp")).alias("window_start"), "event_type", "Host")
+
+
+def hourly_host_counts(messages: DataFrame) -> DataFrame:
+    """Messages per (hour, event_type, Host)."""
+    return hourly_messages(messages).groupBy("window_start", "event_type", "Host") \
         .agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -82,31 +77,52 @@ def hourly_from_hosts(per_host: DataFrame) -> DataFrame:
         F.sum("events").cast("bigint").alias("events"), F.count("Host").alias("players"))
 
 
-def start_hourly_event_counts(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                              trigger: Trigger = Trigger()) -> tuple[StreamingQuery, KeyedTable, KeyedTable]:
-    """Keep (window_start, event_type, events, players) up to date in a keyed table.
+HOURLY_EVENTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("events", T.LongType()),
+])
 
-    Distinct players are counted exactly from a per-(hour, type, player)
-    table, which the stream upserts first; the window counts of the hours a
-    micro-batch touched are then recomputed from it and upserted.
-    """
-    hosts = KeyedTable(spark, f"{root}/hourly_hosts", ["window_start", "event_type", "Host"], HOURLY_HOSTS_SCHEMA)
-    counts = KeyedTable(spark, f"{root}/hourly_counts", ["window_start", "event_type"], HOURLY_SCHEMA)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if counts.already_applied(batch_id):
-            return
-        batch = batch.persist()
-        try:
-            hosts.upsert(batch, batch_id, cache=False)
-            touched = batch.select("window_start", "event_type").distinct()
-            fresh = hourly_from_hosts(hosts.read().join(touched, ["window_start", "event_type"], "left_semi"))
-            counts.upsert(fresh, batch_id)
-        finally:
-            batch.unpersist()
+class HourlyCounts:
+    """Where the hourly event counts live, and how to read them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.players_path = f"{root}/hourly_players"
+        self.events = KeyedTable(spark, f"{root}/hourly_events", ["window_start", "event_type"],
+                                 HOURLY_EVENTS_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """(window_start, event_type, events, players) for every window with messages."""
+        players = (self.spark.read.parquet(self.players_path).where(F.col("Host").isNotNull())
+                   .groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("players")))
+        out = self.events.read().join(players, ["window_start", "event_type"], "left")
+        return out.select("window_start", "event_type", "events",
+                          F.coalesce("players", F.lit(0)).cast("bigint").alias("players"))
 
-    q = _start(hourly_host_counts(messages), "hourly_event_counts", checkpoint, trigger, sink)
-    return q, hosts, counts
+
+def start_hourly_event_counts(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
+                              trigger: Trigger = Trigger()) -> tuple[list[StreamingQuery], HourlyCounts]:
+    """Keep hourly event counts and distinct players up to date, exactly.
+
+    Two queries share the source.  One counts messages per (hour, type) in
+    the state store and upserts the changed windows into a small keyed
+    table (one row per hour and type).  The other keeps each (hour, type,
+    player) once with a streaming de-duplication and appends the first
+    sightings through the exactly-once file sink; distinct players per
+    window are counted from that log when read.  Each micro-batch costs as
+    much as its own messages, never a rewrite of per-player data.
+    """
+    out = HourlyCounts(spark, root)
+    rows = hourly_messages(messages)
+    counts = rows.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    q_events = _start(counts, "hourly_event_counts", f"{checkpoint}/events", trigger, out.events.upsert)
+    firsts = rows.dropDuplicates(["window_start", "event_type", "Host"])
+    w = (firsts.writeStream.format("parquet").outputMode("append").queryName("hourly_players")
+         .option("checkpointLocation", f"{checkpoint}/players"))
+    q_players = trigger.apply(w).start(out.players_path)
+    return [q_events, q_players], out
 
 
 # --- purchases in sliding hours ------------------------------------------
@@ -141,9 +157,11 @@ def inventory(messages: DataFrame) -> DataFrame:
 
 
 def start_player_inventory(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                           trigger: Trigger = Trigger()) -> tuple[StreamingQuery, KeyedTable]:
-    table = KeyedTable(spark, f"{root}/player_inventory", ["Host"], INVENTORY_SCHEMA)
-    q = _start(inventory(messages), "player_inventory", checkpoint, trigger, table.upsert)
+                           trigger: Trigger = Trigger()) -> tuple[StreamingQuery, ChangeLog]:
+    """Keep per-player totals in the state store; log each batch's changed
+    players, so a micro-batch writes only the players it touched."""
+    table = ChangeLog(spark, f"{root}/player_inventory", ["Host"], INVENTORY_SCHEMA)
+    q = _start(inventory(messages), "player_inventory", checkpoint, trigger, table.append)
     return q, table
 
 

@@ -92,3 +92,44 @@ class KeyedTable:
         if self.already_applied(batch_id):
             return
         self.write_version(batch_id, change(self.read()))
+
+
+BATCH_COLUMN = "batch_id"
+
+
+class ChangeLog:
+    """A keyed table kept as an append-only log of changed rows.
+
+    Each micro-batch writes the new values of the keys it changed to
+    ``<root>/batch_id=<id>``, so a batch costs as much as its own changes,
+    however large the table.  Writing a batch's folder again after a replay
+    replaces it with the same rows.  A read keeps, per key, the row of the
+    latest batch; the log is partitioned by batch, so readers can also take
+    only the batches after a point.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        (changes.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+         .parquet(f"{self.root}/{BATCH_COLUMN}={batch_id}"))
+
+    def log(self) -> DataFrame:
+        """Every logged change with its batch id."""
+        full = T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        if not any(n.startswith(f"{BATCH_COLUMN}=") for n in storage.list_names(self.spark, self.root)):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+
+    def read(self) -> DataFrame:
+        """The current table: per key, the values of its latest change."""
+        from pyspark.sql import functions as F
+
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = self.log().groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -53,8 +53,8 @@ def test_landing_and_inventory_survive_restart(spark, tmp_path, data_dir, staged
         qs = landing.start_fan_out(spark, src, layout, ONCE)
         q_inv, inv = incremental.start_player_inventory(spark, src, str(out / "keyed"), str(out / "ck_inv"), ONCE)
         q_ses, ses = incremental.start_player_sessions(spark, src, str(out / "keyed"), str(out / "ck_ses"), ONCE)
-        q_hr, _h, hourly = incremental.start_hourly_event_counts(spark, src, str(out / "keyed"), str(out / "ck_hr"), ONCE)
-        _run([*qs, q_inv, q_ses, q_hr], spark)
+        q_hr, hourly = incremental.start_hourly_event_counts(spark, src, str(out / "keyed"), str(out / "ck_hr"), ONCE)
+        _run([*qs, q_inv, q_ses, *q_hr], spark)
         return inv, ses, hourly
 
     shutil.copy(files[0], topic_dir / files[0].name)
