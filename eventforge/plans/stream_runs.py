@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventforge.functions.times import ensure_utc
 from eventforge.sources import storage, tables
-from eventforge.streaming import incremental, landing
+from eventforge.streaming import incremental, landing, sessions
 from eventforge.streaming import requests as req_stream
 
 ONCE = landing.Trigger(run_once=True)
@@ -48,7 +48,7 @@ def stream_player_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
     work = _prep(spark, "player_sessions")
-    q, table = incremental.start_player_sessions(
+    q, table = sessions.start_player_sessions(
         spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
     landing.await_all(spark, [q])
     return table.read()

@@ -44,12 +44,6 @@ INVENTORY_SCHEMA = T.StructType([
     T.StructField("purchases", T.LongType()),
     T.StructField("last_purchase_at", T.TimestampType()),
 ])
-SESSION_SCHEMA = T.StructType([
-    T.StructField("Host", T.StringType()),
-    T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()),
-    T.StructField("events", T.LongType()),
-])
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, sink) -> StreamingQuery:
@@ -163,40 +157,3 @@ def start_player_inventory(spark: SparkSession, messages: DataFrame, root: str,
     table = ChangeLog(spark, f"{root}/player_inventory", ["Host"], INVENTORY_SCHEMA)
     q = _start(inventory(messages), "player_inventory", checkpoint, trigger, table.append)
     return q, table
-
-
-# --- sessions ------------------------------------------------------------
-
-def merge_sessions(stored: DataFrame, events: DataFrame, gap_micros: int = players.SESSION_GAP_MICROS) -> DataFrame:
-    """Stored sessions with a batch of (Host, t) events merged in.
-
-    Only the players present in the batch are re-sessionized; everyone
-    else's sessions are carried over unchanged.
-    """
-    touched = events.select("Host").distinct()
-    keep = stored.join(touched, "Host", "left_anti")
-    redo = stored.join(touched, "Host", "left_semi").select(
-        "Host", F.col("session_start").alias("start"), F.col("session_end").alias("end"), "events")
-    fresh = events.select("Host", F.col("t").alias("start"), F.col("t").alias("end"),
-                          F.lit(1).cast("long").alias("events"))
-    merged = players.sessionize(redo.unionByName(fresh), gap_micros)
-    return keep.unionByName(merged.select(*keep.columns))
-
-
-def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                          trigger: Trigger = Trigger()) -> tuple[StreamingQuery, KeyedTable]:
-    table = KeyedTable(spark, f"{root}/player_sessions", ["Host", "session_start"], SESSION_SCHEMA)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.already_applied(batch_id):
-            return
-        events = batch.persist()
-        try:
-            table.rewrite(batch_id, lambda stored: merge_sessions(stored, events))
-        finally:
-            events.unpersist()
-
-    evts = players.player_events(messages)
-    writer = (evts.writeStream.outputMode("append").queryName("player_sessions")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    return trigger.apply(writer).start(), table

@@ -10,7 +10,7 @@ from eventforge import model
 from eventforge.operators import messages as msg
 from eventforge.operators import players
 from eventforge.sources import tables
-from eventforge.streaming import incremental, landing
+from eventforge.streaming import incremental, landing, sessions
 from tests.compare import diff, spark_bag
 
 ONCE = landing.Trigger(run_once=True)
@@ -52,7 +52,7 @@ def test_landing_and_inventory_survive_restart(spark, tmp_path, data_dir, staged
         src = tables.stream_topic(spark, str(folder), max_files_per_trigger=1)
         qs = landing.start_fan_out(spark, src, layout, ONCE)
         q_inv, inv = incremental.start_player_inventory(spark, src, str(out / "keyed"), str(out / "ck_inv"), ONCE)
-        q_ses, ses = incremental.start_player_sessions(spark, src, str(out / "keyed"), str(out / "ck_ses"), ONCE)
+        q_ses, ses = sessions.start_player_sessions(spark, src, str(out / "keyed"), str(out / "ck_ses"), ONCE)
         q_hr, hourly = incremental.start_hourly_event_counts(spark, src, str(out / "keyed"), str(out / "ck_hr"), ONCE)
         _run([*qs, q_inv, q_ses, *q_hr], spark)
         return inv, ses, hourly
@@ -83,3 +83,29 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     t.upsert(spark.createDataFrame([("a", 99)], schema), 1)        # replay of batch 1: ignored
     t.upsert(spark.createDataFrame([(None, 7)], schema), 2)         # NULL keys match NULL keys
     assert sorted(t.read().collect(), key=repr) == sorted([("a", 5), ("b", 3), (None, 7)], key=repr)
+
+
+def test_sessions_with_lateness_bound_close_and_match(spark, tmp_path, data_dir):
+    """Time-ordered input in three files; with a lateness bound longer than any
+    delay in it, final and open sessions together equal the batch result."""
+    src_file = data_dir / "odd" / "topic_messages.parquet"
+    t = pq.read_table(src_file).sort_by([("timestamp", "ascending")])
+    topic_dir = tmp_path / "staging" / "topic_messages.parquet"
+    topic_dir.mkdir(parents=True)
+    n = t.num_rows
+    for i in range(3):
+        lo, hi = n * i // 3, n * (i + 1) // 3
+        pq.write_table(t.slice(lo, hi - lo), topic_dir / f"part-{i}.parquet")
+    src = tables.stream_topic(spark, str(tmp_path / "staging"), max_files_per_trigger=1)
+    q, out = sessions.start_player_sessions(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), ONCE,
+                                            lateness="30 days")
+    _run([q], spark)
+    whole = tables.topic(spark, str(data_dir / "odd"))
+    assert spark_bag(out.read()) == spark_bag(players.sessions(whole))
+    assert spark.read.parquet(out.final_path).count() > 0
+
+
+def test_merge_items():
+    gap = 30
+    assert sessions.merge_items([(0, 0, 1), (30, 30, 1), (61, 61, 1), (200, 300, 5), (250, 250, 1)], gap) == [
+        (0, 30, 2), (61, 61, 1), (200, 300, 6)]
