@@ -122,17 +122,26 @@ def classify(log: DataFrame) -> DataFrame:
     return dedup(classify_lines(log))
 
 
-def events(log: DataFrame) -> DataFrame:
-    """Accepted requests as events: (request_id, timestamp, event_type, event)."""
-    c = classify(log).where(F.col("accepted")).withColumn("_hdr", hdr.header_pairs(F.col("headers")))
+def events_of(classified: DataFrame) -> DataFrame:
+    """Events of classified requests: (request_id, timestamp, event_type, event)."""
+    c = classified.where(F.col("accepted")).withColumn("_hdr", hdr.header_pairs(F.col("headers")))
     event = hdr.merge_headers(event_map(F.col("route")), hdr.pairs_map(F.col("_hdr")))
     return c.select("request_id", F.col("ts").alias("timestamp"),
                     F.col("route").alias("event_type"), event.alias("event"))
 
 
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """Rejections of classified requests: (request_id, ts, method, path, reason)."""
+    return classified.where(~F.col("accepted")).select("request_id", "ts", "method", "path", "reason")
+
+
+def events(log: DataFrame) -> DataFrame:
+    """Accepted requests as events: (request_id, timestamp, event_type, event)."""
+    return events_of(classify(log))
+
+
 def rejected(log: DataFrame) -> DataFrame:
-    c = classify(log).where(~F.col("accepted"))
-    return c.select("request_id", "ts", "method", "path", "reason")
+    return rejected_of(classify(log))
 
 
 def acknowledgements(log: DataFrame) -> DataFrame:

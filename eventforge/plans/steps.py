@@ -216,9 +216,9 @@ def sink_event_topic(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     work = storage.run_folder(spark, "sink_event_topic")
     qs = req_stream.start_publish(tables.stream_request_log(spark, folder), f"{work}/envelopes",
-                                  f"{work}/rejected", f"{work}/events", f"{work}/checkpoints", ONCE)
+                                  f"{work}/rejected", f"{work}/events", f"{work}/checkpoint", ONCE)
     landing.await_all(spark, qs)
-    return spark.read.parquet(f"{work}/envelopes")
+    return req_stream.read_batches(spark, f"{work}/envelopes")
 
 
 def sink_parquet_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,6 @@ def publish_request_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the log's accepted requests to an envelope log; return the events."""
     work = _prep(spark, "publish_request_events")
     qs = req_stream.start_publish(tables.stream_request_log(spark, folder), f"{work}/envelopes",
-                                  f"{work}/rejected", f"{work}/events", f"{work}/checkpoints", ONCE)
+                                  f"{work}/rejected", f"{work}/events", f"{work}/checkpoint", ONCE)
     landing.await_all(spark, qs)
-    return spark.read.parquet(f"{work}/events")
+    return req_stream.read_batches(spark, f"{work}/events")
