@@ -14,4 +14,16 @@ Layout:
   streaming/  long-running landing and incremental jobs with checkpoints
 """
 
-__all__ = ["model"]
+__all__ = ["model", "ship_to_workers"]
+
+
+def ship_to_workers(*modules) -> None:
+    """Send this package's functions (and those of ``modules``) to Python
+    workers by value, so pandas UDFs and stateful functions run where the
+    package is not installed, such as on executors of a shared cluster."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for m in (sys.modules[__name__], *modules):
+        cloudpickle.register_pickle_by_value(m)

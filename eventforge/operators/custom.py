@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +23,13 @@ def filter_raw(messages: DataFrame, predicate: Callable[[str | None], bool]) ->
     The predicate is shipped to the workers by value, so it may live in a
     module that only the driver can import.
     """
-    module = __import__(predicate.__module__.split(".")[0]) if predicate.__module__ != "__main__" else None
-    if module is not None and module.__name__ not in ("builtins",):
-        cloudpickle.register_pickle_by_value(module)
+    import sys
+
+    import eventforge
+
+    top = predicate.__module__.split(".")[0]
+    extra = [sys.modules[top]] if top not in ("__main__", "builtins", "eventforge") and top in sys.modules else []
+    eventforge.ship_to_workers(*extra)
 
     @F.pandas_udf("boolean")
     def keep(values: pd.Series) -> pd.Series:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventforge import model
 from eventforge.operators import messages as msg
 from eventforge.plans import catalog
+from eventforge.sources import storage
 
 TRIGGER_INTERVAL = "10 seconds"
 
@@ -41,6 +42,7 @@ def start_landing(spark: SparkSession, messages: DataFrame, table: str, path: st
                   trigger: Trigger = Trigger(), database: str | None = None) -> StreamingQuery:
     """Start the landing query of ``table`` (declaring the table first when a database is given)."""
     if database:
+        storage.mkdirs(spark, path)
         catalog.declare_table(spark, database, table, path)
     et = model.by_table(table)
     rows = msg.land_rows(messages, et)

@@ -143,6 +143,9 @@ def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, c
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    import eventforge
+
+    eventforge.ship_to_workers()
     out = SessionTables(spark, root)
     events = players.player_events(messages)
     timeout = GroupStateTimeout.NoTimeout
