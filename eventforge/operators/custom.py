@@ -8,12 +8,14 @@ than one row at a time, and it works on batch and streaming inputs alike.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import eventforge
 from eventforge.functions import payload
 
 
@@ -23,10 +25,6 @@ def filter_raw(messages: DataFrame, predicate: Callable[[str | None], bool]) ->
     The predicate is shipped to the workers by value, so it may live in a
     module that only the driver can import.
     """
-    import sys
-
-    import eventforge
-
     top = predicate.__module__.split(".")[0]
     extra = [sys.modules[top]] if top not in ("__main__", "builtins", "eventforge") and top in sys.modules else []
     eventforge.ship_to_workers(*extra)

@@ -123,7 +123,7 @@ def sql(spark: SparkSession, text: str, database: str | None = None, views: bool
 
 # A typical analyst question, written against the views: swords bought per
 # year, through a derived table, as the original report asked it.
-SWORDS_PER_YEAR_SQL = """
+SWORDS_PER_YEAR_QUERY = """
 SELECT year, SUM(quantity) AS num_swords_purchased
 FROM (
     SELECT year(try_cast(timestamp AS timestamp)) AS year,
@@ -136,4 +136,4 @@ GROUP BY year
 
 def ad_hoc_sql_on_event_tables(spark: SparkSession, folder: str) -> DataFrame:
     register_event_tables(spark, folder)
-    return sql(spark, SWORDS_PER_YEAR_SQL, database_for(folder))
+    return sql(spark, SWORDS_PER_YEAR_QUERY, database_for(folder))

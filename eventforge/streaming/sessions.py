@@ -25,6 +25,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+
+import eventforge
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -143,8 +145,6 @@ def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, c
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    import eventforge
-
     eventforge.ship_to_workers()
     out = SessionTables(spark, root)
     events = players.player_events(messages)
