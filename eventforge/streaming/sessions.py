@@ -74,7 +74,7 @@ def _step(gap_us: int, closes: bool):
             starts, ends, counts = state.get
             items = list(zip(starts, ends, counts))
         for pdf in batches:
-            us = (pd.to_datetime(pdf["t"]).astype("int64") // 1000).tolist()
+            us = pdf["t"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
             items.extend((u, u, 1) for u in us)
         sessions = merge_items(items, gap_us)
         watermark_us = state.getCurrentWatermarkMs() * 1000 if closes else None
@@ -86,17 +86,16 @@ def _step(gap_us: int, closes: bool):
                 state.setTimeoutTimestamp(min(s[1] for s in still_open) // 1000 + gap_us // 1000 + 1)
         else:
             state.remove()
-        rows = [(host, s[0], s[1], s[2], False) for s in final]
-        rows += [(host, s[0], s[1], s[2], True) for s in still_open]
+        rows = [(s[0], s[1], s[2], False) for s in final] + [(s[0], s[1], s[2], True) for s in still_open]
         if not still_open:
-            rows.append((host, None, None, 0, True))   # marks "no open sessions left"
-        out = pd.DataFrame(rows, columns=["Host", "start_us", "end_us", "events", "is_open"])
+            rows.append((None, None, 0, True))   # marks "no open sessions left"
+        starts, ends, counts, flags = zip(*rows)
         yield pd.DataFrame({
-            "Host": out["Host"],
-            "session_start": pd.to_datetime(out["start_us"], unit="us"),
-            "session_end": pd.to_datetime(out["end_us"], unit="us"),
-            "events": out["events"].astype("int64"),
-            "is_open": out["is_open"].astype(bool),
+            "Host": [host] * len(rows),
+            "session_start": pd.to_datetime(pd.Series(starts, dtype="float64"), unit="us"),
+            "session_end": pd.to_datetime(pd.Series(ends, dtype="float64"), unit="us"),
+            "events": pd.Series(counts, dtype="int64"),
+            "is_open": pd.Series(flags, dtype="bool"),
         })
     return step
 
