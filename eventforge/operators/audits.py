@@ -70,7 +70,7 @@ def undeclared_keys(table: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "json_key", "rows"))
 
 
-def offset_ranges(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
+def offset_ranges(messages: DataFrame, block: int | None = None) -> DataFrame:
     """Per partition: offset range, messages, missing offsets and gaps.
 
     A gap is a maximal run of absent offsets.  Offsets are cut into blocks of
@@ -80,8 +80,8 @@ def offset_ranges(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
     shuffled, once, and a partition holding much of the topic still spreads
     over many tasks; the per-block summary has one row per block.
     """
-    rows = (messages.select("partition", "offset")
-            .withColumn(BUCKET, seq.number_bucket(F.col("offset"), block)))
+    fixed = None if block is None else seq.number_bucket(F.col("offset"), block)
+    rows = seq.bucketed(messages.select("partition", "offset"), ["partition"], [F.col("offset")], fixed)
     w = seq.local_window(["partition"], [F.col("offset")])
     inside = rows.withColumn("_gap", (F.col("offset") - F.lag("offset").over(w)) > 1)
     blocks = inside.groupBy("partition", BUCKET).agg(
@@ -99,15 +99,15 @@ def offset_ranges(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
         F.col("gaps").cast("bigint"))
 
 
-def late_messages(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
+def late_messages(messages: DataFrame, block: int | None = None) -> DataFrame:
     """Messages older than some message at a lower offset of the same partition.
 
     The running maximum is taken inside blocks of ``block`` offsets and carried
     across blocks from a per-block summary, so a partition holding much of the
     topic is still spread over many tasks.
     """
-    rows = (messages.select("partition", "offset", "timestamp")
-            .withColumn(BUCKET, seq.number_bucket(F.col("offset"), block)))
+    fixed = None if block is None else seq.number_bucket(F.col("offset"), block)
+    rows = seq.bucketed(messages.select("partition", "offset", "timestamp"), ["partition"], [F.col("offset")], fixed)
     w = seq.local_window(["partition"], [F.col("offset")]).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_local", F.max("timestamp").over(w))
     rows = seq.with_prior(rows, ["partition"], {"_prior": ("max", F.max("timestamp"))})

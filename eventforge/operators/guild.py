@@ -62,10 +62,14 @@ def actions_by_month(actions: DataFrame) -> DataFrame:
     )
 
 
-def membership_history(actions: DataFrame, width_micros: int = seq.HOUR_MICROS) -> DataFrame:
+def _fixed(width_micros: int | None):
+    return None if width_micros is None else seq.time_bucket(F.col("t"), width_micros)
+
+
+def membership_history(actions: DataFrame, width_micros: int | None = None) -> DataFrame:
     """Each player's actions in order with their position and the action before."""
-    rows = _timed(actions).withColumn(BUCKET, seq.time_bucket(F.col("t"), width_micros))
     order = [F.unix_micros("t"), F.col("action").asc_nulls_first()]
+    rows = seq.bucketed(_timed(actions), ["Host"], order, _fixed(width_micros))
     w = seq.local_window(["Host"], order)
     rows = rows.withColumn("_n", F.row_number().over(w)).withColumn("_prev", F.lag("action").over(w))
     rows = seq.with_prior(rows, ["Host"], {
@@ -87,12 +91,11 @@ def _usable(actions: DataFrame) -> DataFrame:
     return _timed(actions).where(F.col("action").isin("join", "leave"))
 
 
-def membership_intervals(actions: DataFrame, width_micros: int = seq.HOUR_MICROS) -> DataFrame:
+def membership_intervals(actions: DataFrame, width_micros: int | None = None) -> DataFrame:
     """Periods in the guild: (Host, joined_at, left_at, joins_during)."""
     is_leave = (F.col("action") == "leave")
-    rows = (_usable(actions).withColumn("_leave", is_leave)
-            .withColumn(BUCKET, seq.time_bucket(F.col("t"), width_micros)))
     order = [F.unix_micros("t"), F.col("_leave")]
+    rows = seq.bucketed(_usable(actions).withColumn("_leave", is_leave), ["Host"], order, _fixed(width_micros))
     w = seq.local_window(["Host"], order)
     rows = rows.withColumn("_prev_local", F.lag("action").over(w)).withColumn("_n", F.row_number().over(w))
     last_key = F.struct(F.unix_micros("t").alias("us"), F.col("_leave").alias("l"), F.col("action").alias("a"))
@@ -117,7 +120,7 @@ def membership_intervals(actions: DataFrame, width_micros: int = seq.HOUR_MICROS
     ).drop("_run"))
 
 
-def members_daily(actions: DataFrame, width_micros: int = seq.HOUR_MICROS) -> DataFrame:
+def members_daily(actions: DataFrame, width_micros: int | None = None) -> DataFrame:
     """Players in the guild at the end of each day, with the day's joins and leaves.
 
     Each interval adds one member from the day it starts up to the day before

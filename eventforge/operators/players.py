@@ -118,7 +118,7 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def sessionize(items: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
-               width_micros: int = seq.HOUR_MICROS) -> DataFrame:
+               width_micros: int | None = None) -> DataFrame:
     """Merge (Host, start, end, events) items into sessions.
 
     Items are ordered by start; an item opens a new session when it starts
@@ -127,8 +127,9 @@ def sessionize(items: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     start = end.  Stored sessions are items too, so a batch of new events,
     late ones included, merges into earlier sessions by the same rule.
     """
-    base = (items.groupBy("Host", "start", "end").agg(F.sum("events").alias("events"))
-            .withColumn(BUCKET, seq.time_bucket(F.col("start"), width_micros)))
+    base = items.groupBy("Host", "start", "end").agg(F.sum("events").alias("events"))
+    fixed = None if width_micros is None else seq.time_bucket(F.col("start"), width_micros)
+    base = seq.bucketed(base, ["Host"], [F.unix_micros("start"), F.unix_micros("end")], fixed)
     w = seq.local_window(["Host"], [F.unix_micros("start"), F.unix_micros("end")])
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     base = base.withColumn("_local_end", F.max("end").over(before))

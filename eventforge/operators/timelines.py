@@ -16,7 +16,7 @@ from eventforge.operators.purchases import purchase_rows
 from eventforge.operators.sequences import BUCKET
 
 
-def running_swords(swords: DataFrame, width_micros: int = seq.HOUR_MICROS) -> DataFrame:
+def running_swords(swords: DataFrame, width_micros: int | None = None) -> DataFrame:
     """For each sword row with a Host, the player's swords bought up to and
     including that moment (rows at the same moment share a total); NULL when
     the time is unreadable."""
@@ -24,7 +24,8 @@ def running_swords(swords: DataFrame, width_micros: int = seq.HOUR_MICROS) -> Da
             .select("Host", "timestamp", "quantity",
                     times.read_time(F.col("timestamp")).alias("t"),
                     numbers.units(F.col("quantity")).cast("long").alias("u")))
-    timed = rows.where(F.col("t").isNotNull()).withColumn(BUCKET, seq.time_bucket(F.col("t"), width_micros))
+    fixed = None if width_micros is None else seq.time_bucket(F.col("t"), width_micros)
+    timed = seq.bucketed(rows.where(F.col("t").isNotNull()), ["Host"], [F.unix_micros("t")], fixed)
     w = (Window.partitionBy("Host", BUCKET).orderBy(F.unix_micros("t"))
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     timed = timed.withColumn("_local", F.sum("u").over(w))
@@ -36,13 +37,14 @@ def running_swords(swords: DataFrame, width_micros: int = seq.HOUR_MICROS) -> Da
     return out.unionByName(untimed)
 
 
-def purchase_gaps(swords: DataFrame, horses: DataFrame, width_micros: int = seq.HOUR_MICROS) -> DataFrame:
+def purchase_gaps(swords: DataFrame, horses: DataFrame, width_micros: int | None = None) -> DataFrame:
     """For each purchase, seconds since the player's latest strictly earlier
     purchase of either kind (NULL at the player's first moment)."""
     rows = (purchase_rows(swords, horses).where(F.col("Host").isNotNull())
             .select("Host", "item", times.read_time(F.col("timestamp")).alias("purchased_at"))
-            .where(F.col("purchased_at").isNotNull())
-            .withColumn(BUCKET, seq.time_bucket(F.col("purchased_at"), width_micros)))
+            .where(F.col("purchased_at").isNotNull()))
+    fixed = None if width_micros is None else seq.time_bucket(F.col("purchased_at"), width_micros)
+    rows = seq.bucketed(rows, ["Host"], [F.unix_micros("purchased_at")], fixed)
     us = F.unix_micros("purchased_at")
     w = Window.partitionBy("Host", BUCKET).orderBy(us).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_local", F.max("purchased_at").over(w))

@@ -87,6 +87,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
         root = tempfile.mkdtemp(prefix="eventforge-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

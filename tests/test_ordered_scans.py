@@ -9,7 +9,7 @@ from eventforge.operators import audits, guild, players, timelines
 from eventforge.sources import tables
 from tests.compare import diff, spark_bag
 
-WIDTHS = [1_000_000, 60_000_000, 10**15]  # a second, a minute, one bucket for everything
+WIDTHS = [None, 1_000_000, 60_000_000, 10**15]  # balanced ranges, a second, a minute, one bucket for everything
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,11 @@ def odd(spark, data_dir):
 ], ids=["history", "intervals", "members_daily", "running_swords", "purchase_gaps", "sessions"])
 def test_bucket_width_does_not_matter(spark, odd, make):
     results = [spark_bag(make(odd, w)) for w in WIDTHS]
+    spark.conf.set("spark.sql.shuffle.partitions", "61")   # many narrow ranges: hot players span several
+    try:
+        results.append(spark_bag(make(odd, None)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     for r in results[1:]:
         assert r == results[0], diff(r, results[0])
 
@@ -37,7 +42,8 @@ def test_bucket_width_does_not_matter(spark, odd, make):
 def test_late_messages_block_size(spark, odd):
     a = spark_bag(audits.late_messages(odd["topic"], block=7))
     b = spark_bag(audits.late_messages(odd["topic"], block=1 << 40))
-    assert a == b
+    c = spark_bag(audits.late_messages(odd["topic"]))
+    assert a == b == c
 
 
 def test_membership_walk(spark):
@@ -64,4 +70,5 @@ def test_membership_walk(spark):
 def test_offset_ranges_block_size(spark, odd):
     a = spark_bag(audits.offset_ranges(odd["topic"], block=5))
     b = spark_bag(audits.offset_ranges(odd["topic"], block=1 << 40))
-    assert a == b
+    c = spark_bag(audits.offset_ranges(odd["topic"]))
+    assert a == b == c
