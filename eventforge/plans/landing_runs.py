@@ -31,7 +31,7 @@ def land_once(spark: SparkSession, folder: str, table: str) -> DataFrame:
     bad = landing.start_quarantine(source, layout.table(layout.quarantine_table),
                                    layout.checkpoint(layout.quarantine_table), once)
     landing.await_all(spark, [q, bad])
-    return spark.read.parquet(layout.table(table))
+    return tables.read_output(spark, layout.table(table), tables.table_schema(table))
 
 
 def land_sword_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def fan_out_event_tables(spark: SparkSession, folder: str) -> DataFrame:
     queries = landing.start_fan_out(spark, source, layout, landing.Trigger(run_once=True),
                                     database=catalog.database_for(layout.base))
     landing.await_all(spark, queries)
-    frames = [spark.read.parquet(layout.table(t.table))
+    frames = [tables.read_output(spark, layout.table(t.table), tables.table_schema(t.table))
               .select(F.lit(t.table).alias("table_name"), "raw_event", "timestamp")
               for t in model.LANDED_TYPES]
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -68,4 +68,4 @@ def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = landing.start_quarantine(source, layout.table("quarantine"), layout.checkpoint("quarantine"),
                                  landing.Trigger(run_once=True))
     landing.await_all(spark, [q])
-    return spark.read.parquet(layout.table("quarantine"))
+    return tables.read_output(spark, layout.table("quarantine"), tables.QUARANTINE_SCHEMA)

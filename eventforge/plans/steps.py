@@ -207,7 +207,7 @@ def source_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = ONCE.apply(src.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")) \
         .start(f"{work}/envelopes")
     landing.await_all(spark, [q])
-    return spark.read.parquet(f"{work}/envelopes")
+    return tables.read_output(spark, f"{work}/envelopes", tables.ENVELOPE_SCHEMA)
 
 
 def sink_event_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,4 +275,4 @@ def stream_checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
         q = landing.start_landing(spark, tables.stream_topic(spark, folder), "guild_actions",
                                   layout.table("guild_actions"), layout.checkpoint("guild_actions"), ONCE)
         landing.await_all(spark, [q])
-    return spark.read.parquet(layout.table("guild_actions"))
+    return tables.read_output(spark, layout.table("guild_actions"), tables.table_schema("guild_actions"))

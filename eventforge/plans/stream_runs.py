@@ -59,7 +59,7 @@ def request_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = req_stream.start_dedup(tables.stream_request_log(spark, folder), f"{work}/requests",
                                f"{work}/checkpoint", ONCE)
     landing.await_all(spark, [q])
-    return spark.read.parquet(f"{work}/requests")
+    return tables.read_output(spark, f"{work}/requests", tables.REQUEST_LOG_SCHEMA)
 
 
 def publish_request_events(spark: SparkSession, folder: str) -> DataFrame:

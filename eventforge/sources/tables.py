@@ -41,6 +41,26 @@ def table_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in et.columns])
 
 
+ENVELOPE_SCHEMA = T.StructType([
+    T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a folder a job wrote, with its known schema, so a job that
+    wrote no rows reads as an empty table rather than failing to infer one."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

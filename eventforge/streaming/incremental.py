@@ -89,7 +89,10 @@ class HourlyCounts:
 
     def read(self) -> DataFrame:
         """(window_start, event_type, events, players) for every window with messages."""
-        players = (self.spark.read.parquet(self.players_path).where(F.col("Host").isNotNull())
+        sightings = T.StructType([T.StructField("window_start", T.TimestampType()),
+                                  T.StructField("event_type", T.StringType()),
+                                  T.StructField("Host", T.StringType())])
+        players = (self.spark.read.schema(sightings).parquet(self.players_path).where(F.col("Host").isNotNull())
                    .groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("players")))
         out = self.events.read().join(players, ["window_start", "event_type"], "left")
         return out.select("window_start", "event_type", "events",
