@@ -154,9 +154,18 @@ def inventory(messages: DataFrame) -> DataFrame:
 
 
 def start_player_inventory(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                           trigger: Trigger = Trigger()) -> tuple[StreamingQuery, ChangeLog]:
+                           trigger: Trigger = Trigger(),
+                           snapshot_every: int = 360) -> tuple[StreamingQuery, ChangeLog]:
     """Keep per-player totals in the state store; log each batch's changed
-    players, so a micro-batch writes only the players it touched."""
+    players, so a micro-batch writes only the players it touched.  Every
+    ``snapshot_every`` batches (an hour at 10-second triggers) the log is
+    folded into a snapshot, which bounds what a read scans."""
     table = ChangeLog(spark, f"{root}/player_inventory", ["Host"], INVENTORY_SCHEMA)
-    q = _start(inventory(messages), "player_inventory", checkpoint, trigger, table.append)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            table.snapshot()
+
+    q = _start(inventory(messages), "player_inventory", checkpoint, trigger, sink)
     return q, table

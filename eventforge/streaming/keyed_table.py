@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventforge.sources import storage
@@ -98,32 +99,66 @@ class ChangeLog:
     ``<root>/batch_id=<id>``, so a batch costs as much as its own changes,
     however large the table.  Writing a batch's folder again after a replay
     replaces it with the same rows.  A read keeps, per key, the row of the
-    latest batch; the log is partitioned by batch, so readers can also take
-    only the batches after a point.
+    latest batch.  ``snapshot()`` folds the log into ``<root>/_snapshots/upto=<id>``;
+    later reads start from the newest snapshot and scan only the batches after
+    it (the log is partitioned by batch, so the rest is pruned).
     """
 
+    SNAPSHOTS = "_snapshots"
+
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         (changes.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
          .parquet(f"{self.root}/{BATCH_COLUMN}={batch_id}"))
 
-    def log(self) -> DataFrame:
-        """Every logged change with its batch id."""
-        full = T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-        if not any(n.startswith(f"{BATCH_COLUMN}=") for n in storage.list_names(self.spark, self.root)):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-
-    def read(self) -> DataFrame:
-        """The current table: per key, the values of its latest change."""
-        from pyspark.sql import functions as F
-
+    def _batches(self) -> list[int]:
+        prefix = f"{BATCH_COLUMN}="
+        return sorted(int(n[len(prefix):]) for n in storage.list_names(self.spark, self.root)
+                      if n.startswith(prefix))
+
+    def _snapshot_upto(self) -> int | None:
+        path = f"{self.root}/{self.SNAPSHOTS}"
+        done = [int(n[len("upto="):]) for n in storage.list_names(self.spark, path)
+                if n.startswith("upto=") and storage.exists(self.spark, f"{path}/{n}/_SUCCESS")]
+        return max(done) if done else None
+
+    def log(self, after: int | None = None) -> DataFrame:
+        """Logged changes with their batch id, only those after batch ``after`` if given."""
+        if not self._batches():
+            return self.spark.createDataFrame([], self.full)
+        out = self.spark.read.schema(self.full).option("basePath", self.root).parquet(self.root)
+        return out if after is None else out.where(F.col(BATCH_COLUMN) > after)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table: per key, the values of its latest change (up to batch
+        ``through`` when given)."""
+        upto = self._snapshot_upto()
+        rows = self.log(after=upto)
+        if through is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= through)
+        if upto is not None:
+            snap = self.spark.read.schema(self.schema).parquet(f"{self.root}/{self.SNAPSHOTS}/upto={upto}")
+            rows = snap.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")).unionByName(rows)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = self.log().groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    def snapshot(self) -> int | None:
+        """Fold the logged batches into a snapshot; returns the last batch it covers.
+
+        Safe while the stream keeps appending: only batches present when it
+        starts are folded in, and later reads take newer batches from the log.
+        """
+        batches = self._batches()
+        done = self._snapshot_upto()
+        if not batches or batches[-1] == done:
+            return done
+        upto = batches[-1]
+        self.read(through=upto).write.mode("overwrite").parquet(f"{self.root}/{self.SNAPSHOTS}/upto={upto}")
+        return upto

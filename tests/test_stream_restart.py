@@ -109,3 +109,20 @@ def test_merge_items():
     gap = 30
     assert sessions.merge_items([(0, 0, 1), (30, 30, 1), (61, 61, 1), (200, 300, 5), (250, 250, 1)], gap) == [
         (0, 30, 2), (61, 61, 1), (200, 300, 6)]
+
+
+def test_change_log_snapshot(spark, tmp_path):
+    from pyspark.sql import types as Ty
+    from eventforge.streaming.keyed_table import ChangeLog
+    schema = Ty.StructType([Ty.StructField("k", Ty.StringType()), Ty.StructField("v", Ty.LongType())])
+    log = ChangeLog(spark, str(tmp_path / "log"), ["k"], schema)
+    assert log.read().count() == 0
+    log.append(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    log.append(spark.createDataFrame([("a", 2)], schema), 1)
+    assert log.snapshot() == 1
+    log.append(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    log.append(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)    # a replayed batch
+    want = sorted([("a", 2), ("b", 3), ("c", 3), (None, 1)], key=repr)
+    assert sorted(map(tuple, log.read().collect()), key=repr) == want
+    assert log.snapshot() == 2
+    assert sorted(map(tuple, log.read().collect()), key=repr) == want
