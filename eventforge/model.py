@@ -80,13 +80,6 @@ def by_table(table: str) -> EventType:
     raise KeyError(table)
 
 
-def by_name(name: str) -> EventType:
-    for et in EVENT_TYPES:
-        if et.name == name:
-            return et
-    raise KeyError(name)
-
-
 def payload_keys() -> tuple[str, ...]:
     """Every top-level key any landed type reads from a payload, once."""
     keys: list[str] = ["event_type", *HEADER_KEYS]
