@@ -53,6 +53,7 @@ def rule_violation(table_name: str):
 
 
 def rule_violations(table: DataFrame, table_name: str) -> DataFrame:
+    """Failing rows of one landed table per first failing rule."""
     reason = rule_violation(table_name)
     return (table.select(reason.alias("reason")).where(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -47,10 +47,12 @@ def latest_action(actions: DataFrame) -> DataFrame:
 
 
 def actions_by_type(actions: DataFrame) -> DataFrame:
+    """Rows per action value, NULL included."""
     return actions.groupBy("action").agg(F.count(F.lit(1)).alias("actions"))
 
 
 def actions_by_month(actions: DataFrame) -> DataFrame:
+    """Joins, leaves, other actions and distinct players per month of readable time."""
     t = times.read_time(F.col("timestamp"))
     a = F.col("action")
     rows = actions.where(t.isNotNull()).select(F.trunc(F.to_date(t), "month").alias("month"), "Host", "action")

@@ -22,11 +22,13 @@ PURCHASE_EVENTS = tuple(t.name for t in model.PURCHASE_TYPES)
 
 
 def events_by_type(messages: DataFrame) -> DataFrame:
+    """JSON-object messages per top-level event_type."""
     objs = msg.objects_with(messages, ["event_type"])
     return objs.groupBy("event_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def daily_active_players(messages: DataFrame) -> DataFrame:
+    """Distinct Hosts and their messages per UTC day."""
     p = msg.player_messages(messages)
     return p.groupBy(times.utc_day(F.col("timestamp")).alias("day")).agg(
         F.countDistinct("Host").alias("players"), F.count(F.lit(1)).alias("events"))
@@ -46,12 +48,14 @@ def approx_daily_active_players(messages: DataFrame, rsd: float = 0.02) -> DataF
 
 
 def new_players_per_day(messages: DataFrame) -> DataFrame:
+    """Hosts per UTC day of their earliest message."""
     first = msg.player_messages(messages).groupBy("Host").agg(F.min("timestamp").alias("first"))
     return first.groupBy(times.utc_day(F.col("first")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_players"))
 
 
 def activity_summary(messages: DataFrame) -> DataFrame:
+    """Per Host: first and last message time and messages per event type."""
     p = msg.player_messages(messages)
     et = F.col("event_type")
     return p.groupBy("Host").agg(
@@ -66,6 +70,7 @@ def activity_summary(messages: DataFrame) -> DataFrame:
 
 
 def time_to_first_purchase(messages: DataFrame) -> DataFrame:
+    """Per Host: first message, first purchase and the seconds between."""
     p = msg.player_messages(messages)
     purchase_ts = F.when(F.col("event_type").isin(*PURCHASE_EVENTS), F.col("timestamp"))
     agg = p.groupBy("Host").agg(F.min("timestamp").alias("first_seen"),
@@ -88,6 +93,7 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def client_build_adoption(messages: DataFrame) -> DataFrame:
+    """Distinct Hosts and messages per UTC day and X-Client-Build value."""
     p = msg.player_messages(messages, ["X-Client-Build"]).where(F.col("X_Client_Build").isNotNull())
     return p.groupBy(times.utc_day(F.col("timestamp")).alias("day"),
                      F.col("X_Client_Build").alias("client_build")).agg(
@@ -95,6 +101,7 @@ def client_build_adoption(messages: DataFrame) -> DataFrame:
 
 
 def user_agent_breakdown(messages: DataFrame) -> DataFrame:
+    """Events and distinct Hosts per User-Agent and landed event type."""
     landed = [t.name for t in model.LANDED_TYPES]
     objs = msg.objects_with(messages, ["event_type", "Host", "User-Agent"])
     objs = objs.where(F.col("event_type").isin(*landed))
@@ -147,6 +154,7 @@ def sessionize(items: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
 
 
 def sessions(messages: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Sessions of every player over all messages (batch form of the stream)."""
     ev = player_events(messages)
     items = ev.select("Host", F.col("t").alias("start"), F.col("t").alias("end"), F.lit(1).alias("events"))
     return sessionize(items, gap_micros)

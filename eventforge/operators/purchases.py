@@ -65,14 +65,17 @@ def _count_and_units(df: DataFrame, key, units_name: str) -> DataFrame:
 
 
 def swords_by_color(swords: DataFrame) -> DataFrame:
+    """Rows and integer units per color value."""
     return _count_and_units(swords, F.col("color"), "num_swords")
 
 
 def swords_by_player(swords: DataFrame) -> DataFrame:
+    """Rows and integer units per non-NULL Host."""
     return _count_and_units(swords.where(F.col("Host").isNotNull()), F.col("Host"), "num_swords")
 
 
 def horses_by_player(horses: DataFrame) -> DataFrame:
+    """Rows and integer units per non-NULL Host."""
     return _count_and_units(horses.where(F.col("Host").isNotNull()), F.col("Host"), "num_horses")
 
 
@@ -110,6 +113,7 @@ def color_quantity_preview(swords: DataFrame, n: int = 5, ordered: bool = False)
 
 
 def daily_purchase_units(swords: DataFrame, horses: DataFrame) -> DataFrame:
+    """Rows and integer units per UTC day of readable time and item."""
     p = purchase_rows(swords, horses)
     day = F.to_date(times.read_time(F.col("timestamp")))
     return (p.where(day.isNotNull())

@@ -141,24 +141,29 @@ def events(log: DataFrame) -> DataFrame:
 
 
 def rejected(log: DataFrame) -> DataFrame:
+    """Requests that yield no event, with their first failing rule."""
     return rejected_of(classify(log))
 
 
 def acknowledgements(log: DataFrame) -> DataFrame:
+    """Each request's reply and whether it was accepted."""
     return classify(log).select("request_id", "outcome", "accepted")
 
 
 def reason_counts(log: DataFrame) -> DataFrame:
+    """Rejected requests per reason."""
     return rejected(log).groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def by_route(log: DataFrame) -> DataFrame:
+    """Requests and accepted ones per route and upper-cased method."""
     c = classify(log)
     return c.groupBy("route", F.upper("method").alias("method")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("accepted")).alias("accepted"))
 
 
 def hourly_rate(log: DataFrame, hot_host: str = model.LOAD_TEST_HOST) -> DataFrame:
+    """Requests per hour and route, and those of the load-test player."""
     c = classify(log).withColumn("_hdr", hdr.header_pairs(F.col("headers")))
     hosts = F.filter(F.col("_hdr"), lambda p: p.getField("name") == F.lit("Host"))
     host = F.when(F.size(hosts) > 0, F.array_join(F.transform(hosts, lambda p: p.getField("value")), ", "))

@@ -22,6 +22,7 @@ FEATURES = ("sword_rows", "swords", "horse_rows", "horses", "guild_joins", "guil
 
 
 def player_features(swords: DataFrame, horses: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per player: purchase rows and units per kind, and guild joins and leaves."""
     null = F.lit(None).cast("string")
     rows = (swords.select("Host", F.lit("sword").alias("kind"), "quantity", null.alias("action"))
             .unionByName(horses.select("Host", F.lit("horse").alias("kind"), "quantity", null.alias("action")))

@@ -48,18 +48,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def landed_field_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table and column whose stored value disagrees with the raw event."""
     ensure_utc(spark)
     return _union([audits.field_mismatch(tables.landed(spark, folder, t.table), t.table)
                    for t in model.LANDED_TYPES])
 
 
 def landed_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed horse and guild rows that break the API's rules, by first failing rule."""
     ensure_utc(spark)
     return _union([audits.rule_violations(tables.landed(spark, folder, t), t)
                    for t in ("horse_purchases", "guild_actions")])
 
 
 def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-event keys the tables do not declare, with how many rows carry each."""
     ensure_utc(spark)
     return _union([audits.undeclared_keys(tables.landed(spark, folder, t.table), t.table)
                    for t in model.LANDED_TYPES])
@@ -78,6 +81,7 @@ REPEATED_LANDED_ROWS_SQL = " UNION ALL ".join(_repeated_sql(t.table, t.columns)
 
 
 def repeated_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per landed table that have an identical copy: sizes restart duplicates."""
     ensure_utc(spark)
     return _union([audits.repeated_rows(tables.landed(spark, folder, t.table), t.table)
                    for t in model.LANDED_TYPES])

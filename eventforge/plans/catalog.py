@@ -62,10 +62,12 @@ def declare_event_tables(spark: SparkSession, database: str, locations: dict[str
 
 
 def folder_locations(folder: str) -> dict[str, str]:
+    """Where each landed table of ``folder`` is stored."""
     return {t.table: tables.table_path(folder, t.table) for t in model.LANDED_TYPES}
 
 
 def register_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the landed tables of ``folder`` in the catalog and report their columns."""
     ensure_utc(spark)
     return declare_event_tables(spark, database_for(folder), folder_locations(folder))
 
@@ -77,6 +79,7 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
 
 
 def list_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The persistent event tables analysts can query by name."""
     register_event_tables(spark, folder)
     return list_tables(spark, database_for(folder))
 
@@ -105,6 +108,7 @@ def table_counts_of(spark: SparkSession, database: str, names: list[str]) -> Dat
 
 
 def catalog_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each event table read by name after a refresh."""
     register_event_tables(spark, folder)
     return table_counts(spark, database_for(folder))
 
@@ -135,5 +139,6 @@ GROUP BY year
 
 
 def ad_hoc_sql_on_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """An analyst's SQL over the event tables by name and through session views."""
     register_event_tables(spark, folder)
     return sql(spark, SWORDS_PER_YEAR_QUERY, database_for(folder))

@@ -97,30 +97,37 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def guild_actions_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Guild actions counted per action value, every repeat counting."""
     return guild.actions_by_type(_actions(spark, folder))
 
 
 def guild_actions_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Joins, leaves, other actions and active players per calendar month: guild churn."""
     return guild.actions_by_month(_actions(spark, folder))
 
 
 def guild_latest_action(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's most recent guild action, when it happened, and their join and leave counts."""
     return guild.latest_action(_actions(spark, folder))
 
 
 def guild_membership_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's guild actions in order with the action before each, to study changes of state."""
     return guild.membership_history(_actions(spark, folder))
 
 
 def guild_membership_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in the guild, from a join while out to the next leave."""
     return guild.membership_intervals(_actions(spark, folder))
 
 
 def guild_members_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Players in the guild at the end of every day, with the day's joins and leaves."""
     return guild.members_daily(_actions(spark, folder))
 
 
 def guild_status_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Sword and horse buying of players grouped by their latest guild action."""
     actions = _actions(spark, folder)
     swords = tables.landed(spark, folder, "sword_purchases")
     horses = tables.landed(spark, folder, "horse_purchases")

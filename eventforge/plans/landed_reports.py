@@ -135,93 +135,111 @@ def horses_by_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def swords_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Swords bought per calendar year of the purchase time; unreadable times form a NULL year."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.swords_by_year(swords)
 
 
 def swords_by_color(spark: SparkSession, folder: str) -> DataFrame:
+    """Sword purchases and units per color exactly as typed ('Red', 'red' and ' red' differ)."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.swords_by_color(swords)
 
 
 def swords_by_player(spark: SparkSession, folder: str) -> DataFrame:
+    """Sword purchases and units per player (Host), to see who buys."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.swords_by_player(swords)
 
 
 def horses_by_player(spark: SparkSession, folder: str) -> DataFrame:
+    """Horse purchases and units per player (Host)."""
     (horses,) = _tables(spark, folder, "horse_purchases")
     return purchases.horses_by_player(horses)
 
 
 def sword_quantity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes the unchecked sword input: rows, NULL, non-integer and negative quantities."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.sword_quantity_quality(swords)
 
 
 def top_sword_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten players with the most swords, ranked."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.top_sword_buyers(swords)
 
 
 def sword_color_quantity_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any five sword purchases' color and quantity, as a quick look at the table."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.color_quantity_preview(swords)
 
 
 def all_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One purchase fact table over swords and horses with parsed time and integer units."""
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return purchases.all_purchases(swords, horses)
 
 
 def daily_purchase_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and units per UTC day and item kind."""
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return purchases.daily_purchase_units(swords, horses)
 
 
 def player_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Swords and horses bought per player: the inventory the purchase tables imply."""
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return purchases.player_inventory(swords, horses)
 
 
 def horse_size_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Horses per player and size as columns, plus rows of any other size."""
     (horses,) = _tables(spark, folder, "horse_purchases")
     return purchases.horse_size_pivot(horses)
 
 
 def players_buying_both(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who bought both swords and horses, with their row counts."""
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return purchases.players_buying_both(swords, horses)
 
 
 def horse_speed_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and range of finite horse speeds per size value."""
     (horses,) = _tables(spark, folder, "horse_purchases")
     return purchases.horse_speed_by_size(horses)
 
 
 def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of integer quantities per item."""
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return purchases.approx_quantity_quantiles(swords, horses)
 
 
 def sample_sword_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """A 1% Bernoulli sample of sword purchases for quick exploration."""
     (swords,) = _tables(spark, folder, "sword_purchases")
     return purchases.sample_purchases(swords)
 
 
 def sword_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sword purchase with the player's running total of swords up to that moment."""
     from eventforge.operators import timelines
     (swords,) = _tables(spark, folder, "sword_purchases")
     return timelines.running_swords(swords)
 
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase with the seconds since the player's previous purchase of either kind."""
     from eventforge.operators import timelines
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
     return timelines.purchase_gaps(swords, horses)
 
 
 def player_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour segments of players (k-means over purchase and guild activity)."""
     from eventforge.operators import segments
     swords, horses, actions = _tables(spark, folder, "sword_purchases", "horse_purchases", "guild_actions")
     return segments.segment_players(segments.player_features(swords, horses, actions))

@@ -35,14 +35,17 @@ def land_once(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def land_sword_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic's sword purchases into their table (run once) and read them back."""
     return land_once(spark, folder, "sword_purchases")
 
 
 def land_horse_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic's horse purchases into their table (run once) and read them back."""
     return land_once(spark, folder, "horse_purchases")
 
 
 def land_guild_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic's guild actions into their table (run once) and read them back."""
     return land_once(spark, folder, "guild_actions")
 
 

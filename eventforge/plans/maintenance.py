@@ -111,22 +111,26 @@ def _fresh_database(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def compact_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact sword_purchases of ``folder`` into few large files and read the table back."""
     db, work = _fresh_database(spark, folder)
     return compact_table(spark, db, "sword_purchases", f"{work}/sword_purchases")
 
 
 def repair_user_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair lost User_Agent values of sword_purchases from the raw events."""
     db, work = _fresh_database(spark, folder)
     return repair_user_agent_table(spark, db, "sword_purchases", f"{work}/sword_purchases")
 
 
 def partition_event_table_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy sword_purchases into a table partitioned by event date."""
     db, work = _fresh_database(spark, folder)
     return partition_by_date(spark, db, "sword_purchases", "sword_purchases_by_date",
                              f"{work}/sword_purchases_by_date")
 
 
 def backfill_client_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the client build header of every landed row into a new table."""
     db, work = _fresh_database(spark, folder)
     return backfill_field(spark, db, "X-Client-Build", "client_build", "client_builds",
                           f"{work}/client_builds")

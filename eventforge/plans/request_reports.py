@@ -98,10 +98,12 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request once: the log shipper's repeated lines removed."""
     return requests.dedup(_log(spark, folder))
 
 
 def reject_invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that yield no event, each with the first rule it fails."""
     return requests.rejected(_log(spark, folder))
 
 
@@ -111,21 +113,26 @@ def request_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_acknowledgements(spark: SparkSession, folder: str) -> DataFrame:
+    """The reply the API gives each request: an acknowledgement or the rejection reason."""
     return requests.acknowledgements(_log(spark, folder))
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected requests per reason, to watch client errors and abuse."""
     return requests.reason_counts(_log(spark, folder))
 
 
 def requests_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and accepted events per route and method."""
     return requests.by_route(_log(spark, folder))
 
 
 def hourly_request_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per hour and route, with the load-test player's share."""
     return requests.hourly_rate(_log(spark, folder))
 
 
 def reconcile_requests_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted requests against topic messages per event type, with the difference."""
     evts = requests.events(_log(spark, folder))
     return requests.requests_vs_messages(evts, tables.topic(spark, folder))

@@ -65,18 +65,22 @@ def _events_of(spark: SparkSession, folder: str, et: model.EventType) -> DataFra
 
 
 def event_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Default events (GET or HEAD on '/')."""
     return _events_of(spark, folder, model.DEFAULT)
 
 
 def event_sword(spark: SparkSession, folder: str) -> DataFrame:
+    """Sword purchase events, fields as sent."""
     return _events_of(spark, folder, model.SWORD)
 
 
 def event_horse(spark: SparkSession, folder: str) -> DataFrame:
+    """Horse purchase events, size lower-cased, numbers as sent."""
     return _events_of(spark, folder, model.HORSE)
 
 
 def event_guild(spark: SparkSession, folder: str) -> DataFrame:
+    """Guild events, action lower-cased."""
     return _events_of(spark, folder, model.GUILD)
 
 
@@ -93,6 +97,7 @@ def _rule(spark: SparkSession, folder: str, et: model.EventType, param: str, res
 
 
 def validate_horse_size(spark: SparkSession, folder: str) -> DataFrame:
+    """The size rule alone on each horse request: ok or bad_size."""
     ok = lambda v: F.when(F.coalesce(F.lower(v).isin(*model.HORSE_SIZES), F.lit(False)), "ok").otherwise("bad_size")
     return _rule(spark, folder, model.HORSE, "size", ok)
 
@@ -103,14 +108,17 @@ def _number_rule(name: str):
 
 
 def validate_horse_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """The speed rule alone on each horse request."""
     return _rule(spark, folder, model.HORSE, "speed", _number_rule("speed"))
 
 
 def validate_horse_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """The quantity rule alone on each horse request."""
     return _rule(spark, folder, model.HORSE, "quantity", _number_rule("quantity"))
 
 
 def validate_guild_action(spark: SparkSession, folder: str) -> DataFrame:
+    """The action rule alone on each guild request."""
     ok = lambda v: F.when(F.coalesce(F.lower(v).isin(*model.GUILD_ACTIONS), F.lit(False)), "ok").otherwise("bad_action")
     return _rule(spark, folder, model.GUILD, "action", ok)
 
@@ -136,6 +144,7 @@ def cast_string_int(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year of each sword purchase time."""
     ensure_utc(spark)
     s = tables.landed(spark, folder, "sword_purchases")
     return s.select("timestamp", F.year(times.read_time(F.col("timestamp"))).alias("year"))
@@ -144,11 +153,13 @@ def date_year(spark: SparkSession, folder: str) -> DataFrame:
 # --- messages ------------------------------------------------------------
 
 def cast_binary_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message body as UTF-8 text."""
     t = _topic(spark, folder)
     return t.select("partition", "offset", payload.value_text(F.col("value")).alias("raw_event"))
 
 
 def cast_timestamp_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message time as the text landed tables store."""
     t = _topic(spark, folder)
     return t.select("partition", "offset", times.message_time_text(F.col("timestamp")).alias("timestamp"))
 
@@ -160,6 +171,7 @@ def json_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's top-level event_type (NULL for bad messages)."""
     return msg.dispositions(_topic(spark, folder)).select("partition", "offset", "event_type")
 
 
@@ -173,14 +185,17 @@ def _filtered(spark: SparkSession, folder: str, et: model.EventType) -> DataFram
 
 
 def filter_sword_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose event_type is exactly purchase_sword."""
     return _filtered(spark, folder, model.SWORD)
 
 
 def filter_horse_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose event_type is exactly purchase_horse."""
     return _filtered(spark, folder, model.HORSE)
 
 
 def filter_guild_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose event_type is exactly guild."""
     return _filtered(spark, folder, model.GUILD)
 
 
@@ -228,6 +243,7 @@ def sink_parquet_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """A landed table read from its folder."""
     return tables.landed(spark, folder, "sword_purchases")
 
 
@@ -247,6 +263,7 @@ def sql_temp_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_alias(spark: SparkSession, folder: str) -> DataFrame:
+    """Sword color and quantity under other names."""
     s = tables.landed(spark, folder, "sword_purchases")
     return s.select(F.col("color").alias("sword_color"), F.col("quantity").alias("sword_quantity"))
 
@@ -262,6 +279,7 @@ GROUP BY year
 
 
 def derived_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Swords per year through a derived table in FROM, as analysts write it."""
     ensure_utc(spark)
     tables.landed(spark, folder, "sword_purchases").createOrReplaceTempView("sword_purchases")
     return spark.sql(DERIVED_TABLE_QUERY)

@@ -23,6 +23,7 @@ def _prep(spark: SparkSession, job: str) -> str:
 
 
 def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly events and distinct players per event type, kept from the topic stream."""
     work = _prep(spark, "hourly_event_counts")
     qs, counts = incremental.start_hourly_event_counts(
         spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
@@ -31,6 +32,7 @@ def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchases_sliding_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and units in one-hour windows sliding every 15 minutes, from the stream."""
     work = _prep(spark, "purchases_sliding_hour")
     q, table = incremental.start_purchases_sliding_hour(
         spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
@@ -39,6 +41,7 @@ def purchases_sliding_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_player_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-player inventory kept up to date from the stream."""
     work = _prep(spark, "stream_player_inventory")
     q, table = incremental.start_player_inventory(
         spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
@@ -47,6 +50,7 @@ def stream_player_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Player sessions (30-minute inactivity cut) kept from the stream."""
     work = _prep(spark, "player_sessions")
     q, table = sessions.start_player_sessions(
         spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
@@ -55,6 +59,7 @@ def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log de-duplicated as a stream, each request written once."""
     work = _prep(spark, "request_log_dedup")
     q = req_stream.start_dedup(tables.stream_request_log(spark, folder), f"{work}/requests",
                                f"{work}/checkpoint", ONCE)

@@ -35,10 +35,12 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages per event type as written, including types that land nowhere."""
     return players.events_by_type(_topic(spark, folder))
 
 
 def message_dispositions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every message went: a table, unrouted, or quarantined with a reason."""
     return messages.dispositions(_topic(spark, folder))
 
 
@@ -48,42 +50,52 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct players and their messages per UTC day."""
     return players.daily_active_players(_topic(spark, folder))
 
 
 def approx_daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct players per UTC day from a fixed-size sketch per day."""
     return players.approx_daily_active_players(_topic(spark, folder))
 
 
 def new_players_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Players seen for the first time on each UTC day."""
     return players.new_players_per_day(_topic(spark, folder))
 
 
 def player_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player: first and last seen, and messages of each event type."""
     return players.activity_summary(_topic(spark, folder))
 
 
 def time_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player: how long after first appearing they first bought a sword or horse."""
     return players.time_to_first_purchase(_topic(spark, folder))
 
 
 def heavy_hitter_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Players sending at least 1% of all player messages, such as load testers and bots."""
     return players.heavy_hitters(_topic(spark, folder))
 
 
 def client_build_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct players per UTC day and client build."""
     return players.client_build_adoption(_topic(spark, folder))
 
 
 def user_agent_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and players per User-Agent and event type, over events that land."""
     return players.user_agent_breakdown(_topic(spark, folder))
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offset range, messages, missing offsets and gaps."""
     return audits.offset_ranges(_topic(spark, folder))
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages older than a message written before them in the same partition."""
     return audits.late_messages(_topic(spark, folder))
 
 
@@ -93,6 +105,7 @@ def player_sessions_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_sent_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages routed to each table against the rows the table holds."""
     topic = _topic(spark, folder)
     landed = {t.table: tables.landed(spark, folder, t.table) for t in model.LANDED_TYPES}
     return audits.sent_vs_landed(topic, landed)
