@@ -1,6 +1,7 @@
 """Player sessions kept from the topic stream in Spark's state store.
 
-Each player's sessions live in the state store (RocksDB), keyed by player
+Each player's sessions live in the state store (RocksDB with the session
+builder's settings), keyed by player
 and checkpointed with the query, so a restart resumes them.  Every
 micro-batch merges the player's new events into them, late ones included: a
 message placed between two sessions may join them.  A micro-batch costs as
@@ -49,7 +50,6 @@ STATE = T.StructType([
     T.StructField("ends", T.ArrayType(T.LongType())),
     T.StructField("counts", T.ArrayType(T.LongType())),
 ])
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def merge_items(items: list[tuple[int, int, int]], gap_us: int) -> list[tuple[int, int, int]]:
@@ -142,8 +142,6 @@ def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, c
     (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``): a batch hands each
     player's new events to one task.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     eventforge.ship_to_workers()
     out = SessionTables(spark, root)
     events = players.player_events(messages)
