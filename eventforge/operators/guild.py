@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eventforge.functions import times
 from eventforge.operators import sequences as seq
-from eventforge.operators.sequences import BUCKET
 
 
 def _timed(actions: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from eventforge import model
 from eventforge.functions import numbers, times
 from eventforge.operators import messages as msg
 from eventforge.operators import sequences as seq
-from eventforge.operators.sequences import BUCKET
 
 PURCHASE_EVENTS = tuple(t.name for t in model.PURCHASE_TYPES)
 

@@ -1,7 +1,6 @@
 """Physical plans: ingest does not shuffle, fixed rules stay in the JVM, and
 scans read only the columns and rows a report needs."""
 
-import pytest
 
 from eventforge import model
 from eventforge.operators import messages, requests

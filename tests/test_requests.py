@@ -1,7 +1,5 @@
 """The request pipeline against a plain-Python reading of the API rules."""
 
-from collections import Counter
-
 import pytest
 
 from eventforge.plans import request_reports as R
