@@ -68,21 +68,34 @@ def _fixed(width_micros: int | None):
 
 
 def membership_history(actions: DataFrame, width_micros: int | None = None) -> DataFrame:
-    """Each player's actions in order with their position and the action before."""
+    """Each player's actions in order with their position and the action before.
+
+    Identical rows (same player, time and action) are interchangeable, so
+    the scan runs over distinct actions with their number of copies -- the
+    copies are combined inside each task first -- and each copy's row is
+    generated afterwards: copy ``i`` follows copy ``i - 1`` of the same action.
+    """
+    timed = _timed(actions)
+    keys = timed.groupBy("Host", "t", "action").agg(F.count(F.lit(1)).alias("_copies"))
     order = [F.unix_micros("t"), F.col("action").asc_nulls_first()]
-    rows = seq.bucketed(_timed(actions), ["Host"], order, _fixed(width_micros))
+    keys = seq.bucketed(keys, ["Host"], order, _fixed(width_micros))
     w = seq.local_window(["Host"], order)
-    rows = rows.withColumn("_n", F.row_number().over(w)).withColumn("_prev", F.lag("action").over(w))
-    rows = seq.with_prior(rows, ["Host"], {
-        "_before": ("sum", F.count(F.lit(1))),
+    keys = (keys.withColumn("_n", F.row_number().over(w))
+            .withColumn("_prev", F.lag("action").over(w))
+            .withColumn("_before_local", F.coalesce(
+                F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    keys = seq.with_prior(keys, ["Host"], {
+        "_before": ("sum", F.sum("_copies")),
         "_last": ("last", F.max(_last_key())),
     })
-    position = F.col("_n") + F.coalesce(F.col("_before"), F.lit(0))
-    previous = F.when(F.col("_n") == 1, F.col("_last.a")).otherwise(F.col("_prev"))
-    out = rows.select(
-        "Host", position.cast("bigint").alias("seq"), F.col("t").alias("acted_at"), "action",
-        previous.alias("previous_action"),
-    )
+    first = F.col("_before_local") + F.coalesce(F.col("_before"), F.lit(0)) + 1
+    previous_key = F.when(F.col("_n") == 1, F.col("_last.a")).otherwise(F.col("_prev"))
+    keys = keys.select("Host", "t", "action", "_copies", first.alias("_first"), previous_key.alias("_pk"))
+    copies = keys.select("*", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_i"))
+    position = (F.col("_first") + F.col("_i")).cast("bigint")
+    previous = F.when(F.col("_i") == 0, F.col("_pk")).otherwise(F.col("action"))
+    out = copies.select("Host", position.alias("seq"), F.col("t").alias("acted_at"), "action",
+                        previous.alias("previous_action"))
     changed = F.when(F.col("seq") == 1, F.lit(False)).otherwise(
         ~F.col("action").eqNullSafe(F.col("previous_action")))
     return out.withColumn("changed", changed)
