@@ -106,10 +106,17 @@ def _usable(actions: DataFrame) -> DataFrame:
 
 
 def membership_intervals(actions: DataFrame, width_micros: int | None = None) -> DataFrame:
-    """Periods in the guild: (Host, joined_at, left_at, joins_during)."""
+    """Periods in the guild: (Host, joined_at, left_at, joins_during).
+
+    The walk runs over distinct (player, time, action) with their number of
+    copies, combined inside each task first: a copy of a join only adds to
+    the joins of its interval, and a copy of a leave changes nothing.
+    """
     is_leave = (F.col("action") == "leave")
     order = [F.unix_micros("t"), F.col("_leave")]
-    rows = seq.bucketed(_usable(actions).withColumn("_leave", is_leave), ["Host"], order, _fixed(width_micros))
+    distinct = (_usable(actions).groupBy("Host", "t", "action").agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_leave", is_leave))
+    rows = seq.bucketed(distinct, ["Host"], order, _fixed(width_micros))
     w = seq.local_window(["Host"], order)
     rows = rows.withColumn("_prev_local", F.lag("action").over(w)).withColumn("_n", F.row_number().over(w))
     last_key = F.struct(F.unix_micros("t").alias("us"), F.col("_leave").alias("l"), F.col("action").alias("a"))
@@ -120,17 +127,14 @@ def membership_intervals(actions: DataFrame, width_micros: int | None = None) ->
             .withColumn("_end", (F.col("action") == "leave") & F.coalesce(F.col("_prev") == "join", F.lit(False)))
             .drop("_last"))
     starts = F.col("_start").cast("long")
-    # Identical actions tie on (time, kind); the first scan's row number keeps
-    # this scan in the same order, so each join stays in the run it opened or continued.
-    run_w = (seq.local_window(["Host"], [*order, F.col("_n")])
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    run_w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_local_runs", F.sum(starts).over(run_w))
     rows = seq.with_prior(rows, ["Host"], {"_prior_runs": ("sum", F.sum(starts))})
     rows = rows.withColumn("_run", F.col("_local_runs") + F.coalesce(F.col("_prior_runs"), F.lit(0)))
     return (rows.where(F.col("_run") >= 1).groupBy("Host", "_run").agg(
         F.min(F.when(F.col("_start"), F.col("t"))).alias("joined_at"),
         F.min(F.when(F.col("_end"), F.col("t"))).alias("left_at"),
-        F.count_if(F.col("action") == "join").alias("joins_during"),
+        F.sum(F.when(F.col("action") == "join", F.col("_copies")).otherwise(0)).cast("bigint").alias("joins_during"),
     ).drop("_run"))
 
 
