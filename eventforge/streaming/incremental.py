@@ -7,10 +7,9 @@ their new totals.  No watermark is set: a message days late still counts in
 its own window.  What a micro-batch writes is proportional to what it
 changed:
 
-* per-window tables (one row per window and type, bounded by the calendar)
-  are upserted as a whole;
-* the per-player inventory is an append-only change log read as the latest
-  row per player;
+* per-window tables and the per-player inventory are append-only change
+  logs (one folder per batch with the keys it changed), read as the latest
+  row per key;
 * distinct players per window are the first sightings of (window, type,
   player), kept once by a streaming de-duplication and appended through the
   exactly-once file sink.
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventforge import model
 from eventforge.operators import messages as msg
 from eventforge.operators import players
-from eventforge.streaming.keyed_table import ChangeLog, KeyedTable
+from eventforge.streaming.keyed_table import ChangeLog
 from eventforge.streaming.landing import Trigger
 
 COUNTED_EVENTS = tuple(et.name for et in model.EVENT_TYPES)
@@ -84,8 +83,8 @@ class HourlyCounts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.players_path = f"{root}/hourly_players"
-        self.events = KeyedTable(spark, f"{root}/hourly_events", ["window_start", "event_type"],
-                                 HOURLY_EVENTS_SCHEMA)
+        self.events = ChangeLog(spark, f"{root}/hourly_events", ["window_start", "event_type"],
+                                HOURLY_EVENTS_SCHEMA)
 
     def read(self) -> DataFrame:
         """(window_start, event_type, events, players) for every window with messages."""
@@ -104,17 +103,16 @@ def start_hourly_event_counts(spark: SparkSession, messages: DataFrame, root: st
     """Keep hourly event counts and distinct players up to date, exactly.
 
     Two queries share the source.  One counts messages per (hour, type) in
-    the state store and upserts the changed windows into a small keyed
-    table (one row per hour and type).  The other keeps each (hour, type,
-    player) once with a streaming de-duplication and appends the first
-    sightings through the exactly-once file sink; distinct players per
-    window are counted from that log when read.  Each micro-batch costs as
-    much as its own messages, never a rewrite of per-player data.
+    the state store and logs the new totals of the windows a batch changed.
+    The other keeps each (hour, type, player) once with a streaming
+    de-duplication and appends the first sightings through the exactly-once
+    file sink; distinct players per window are counted from that log when
+    read.  Each micro-batch costs as much as its own messages.
     """
     out = HourlyCounts(spark, root)
     rows = hourly_messages(messages)
     counts = rows.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    q_events = _start(counts, "hourly_event_counts", f"{checkpoint}/events", trigger, out.events.upsert)
+    q_events = _start(counts, "hourly_event_counts", f"{checkpoint}/events", trigger, out.events.append)
     firsts = rows.dropDuplicates(["window_start", "event_type", "Host"])
     w = (firsts.writeStream.format("parquet").outputMode("append").queryName("hourly_players")
          .option("checkpointLocation", f"{checkpoint}/players"))
@@ -134,9 +132,10 @@ def sliding_purchases(messages: DataFrame, length: str = "1 hour", slide: str =
 
 
 def start_purchases_sliding_hour(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                                 trigger: Trigger = Trigger()) -> tuple[StreamingQuery, KeyedTable]:
-    table = KeyedTable(spark, f"{root}/purchases_sliding_hour", ["window_start", "event_type"], SLIDING_SCHEMA)
-    q = _start(sliding_purchases(messages), "purchases_sliding_hour", checkpoint, trigger, table.upsert)
+                                 trigger: Trigger = Trigger()) -> tuple[StreamingQuery, ChangeLog]:
+    """Keep purchases and units per sliding hour; each batch logs the windows it changed."""
+    table = ChangeLog(spark, f"{root}/purchases_sliding_hour", ["window_start", "event_type"], SLIDING_SCHEMA)
+    q = _start(sliding_purchases(messages), "purchases_sliding_hour", checkpoint, trigger, table.append)
     return q, table
 
 
