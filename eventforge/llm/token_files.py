@@ -36,7 +36,8 @@ from eventforge.sources import storage
 
 NO_ID = -(1 << 63)
 MANIFEST = "shard int, docs long, tokens long, width int, path string"
-CACHED_WORDS = 400_000
+#: Distinct pieces that a worker process keeps, about 200 bytes each.
+CACHED_WORDS = 1_000_000
 OUT_ROWS = 20_000
 
 
