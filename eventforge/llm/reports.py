@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventforge.llm import mixing, token_files
+from eventforge.llm import language_model, licenses, mixing, passages, token_files
+from eventforge.llm import languages as lang
 from eventforge.llm import near_duplicates as near
 
 END_OF_DOCUMENT = 2
@@ -43,3 +44,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.first("id").alias("doc_id"), F.first("size").alias("size"), F.first("source_size").alias("source_size"),
         F.first("target").alias("target"), F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken")
     ).drop("row")
+
+
+def fold(n: int) -> Column:
+    """One of ``n`` parts of the documents, by the CRC-32 of the id's text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(n))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learned from three of four parts of the documents."""
+    docs = documents(spark, folder)
+    guessed = lang.with_language(docs.select("doc_id", "text"), lang.train(docs.where(fold(4) != 2)))
+    return guessed.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                          F.col("language.score").alias("score"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document, learned from four of five parts of the documents."""
+    return language_model.score(documents(spark, folder), fold(5) != 1)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages that an earlier document
+    has too, and a digest of the words it keeps."""
+    return passages.without_repeats(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or carries the notice of."""
+    return licenses.find_licenses(documents(spark, folder))

@@ -14,6 +14,7 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
+SPACE = (32, *range(9, 14))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,12 +31,12 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.full(n, BASE, np.uint64), dtype=np.uint64)
 
 
-def _byte_values(lower: bool) -> np.ndarray:
-    """A random value for each byte, 0 for white space."""
+def _byte_values(lower: bool, between: tuple[int, ...]) -> np.ndarray:
+    """A random value for each byte, 0 for those between words."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
     if lower:
         values[65:91] = values[97:123]
-    values[[32, *range(9, 14)]] = 0
+    values[list(between)] = 0
     return values
 
 
@@ -68,10 +69,10 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split(column: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; ``lower`` reads A-Z as a-z."""
+def split(column: pa.Array, lower: bool = False, between: tuple[int, ...] = SPACE) -> Words:
+    """Words of each text, which are runs of bytes not in ``between``; ``lower`` reads A-Z as a-z."""
     data, offsets = buffers(column)
-    values = _byte_values(lower)[data]
+    values = _byte_values(lower, between)[data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
