@@ -128,7 +128,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         F.col(id_col).alias("id"), F.lower(text_col).alias("text"), F.col(lang_col).alias("lang"))
     n = rows.groupBy("lang").count()
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("count") < F.lit(sample << 20)
-    return build(count_grams(rows.join(n, "lang").where(drawn).select("lang", "text")))
+    # Only ids meet the counts; the ids drawn are about ``sample`` per language.
+    ids = rows.select("id", "lang").join(n, "lang").where(drawn).select("id")
+    return build(count_grams(rows.join(F.broadcast(ids), "id", "left_semi").select("lang", "text")))
 
 
 def with_language(docs: DataFrame, model: Model, text_col: str = "text", as_col: str = "language") -> DataFrame:
