@@ -168,13 +168,20 @@ def busy_spans(docs: DataFrame, busy: np.ndarray) -> DataFrame:
                 hashes, bounds = windows(words, WINDOW)
                 own = np.repeat(doc, n)
                 start = np.repeat(first - words.bounds[doc] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                # A word said over and over gives the same window at each place: one row.
+                window = hashes[bounds[own] + start]
+                new = np.ones(len(own), bool)
+                new[1:] = (np.diff(window) != 0) | (np.diff(own) != 0) | (np.diff(start) != 1)
+                at_first = np.flatnonzero(new)
+                at_last = np.append(at_first[1:], len(own)) - 1 if len(own) else at_first
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[bounds[own] + start].view(np.int64)), *(pa.array(batch.column(i).to_numpy()[at + own]) for i in (0, 1)),
-                    pa.array(start.astype(np.int32))], ["window", "id", "same", "first"])
+                    pa.array(window[at_first].view(np.int64)), *(pa.array(batch.column(i).to_numpy()[at + own[at_first]]) for i in (0, 1)),
+                    pa.array(start[at_first].astype(np.int32)), pa.array((start[at_last] + WINDOW).astype(np.int32))],
+                    ["window", "id", "same", "first", "last"])
 
-    each = docs.select("id", "same", "text").mapInArrow(explode, "window long, id long, same long, first int")
+    each = docs.select("id", "same", "text").mapInArrow(explode, f"window long, {SPAN}")
     earliest = each.groupBy("window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    return each.join(earliest, "window").where("id > a").select("id", "same", "first", (F.col("first") + WINDOW).alias("last"))
+    return each.join(earliest, "window").where("id > a").select("id", "same", "first", "last")
 
 
 def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", as_col: str = "repeats") -> DataFrame:
@@ -191,7 +198,7 @@ def with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     busy = busy_minimisers(rows)
     spans = packed_spans(rows, busy)
     if len(busy):
-        spans = spans.union(busy_spans(rows, busy))
+        spans = spans.union(stored(busy_spans(rows, busy), "busy-spans"))
     found = spans.groupBy(F.col("id").alias("_id"), F.col("same").alias("_same")).agg(
         F.collect_set(F.struct("first", "last")).alias(as_col))
     return keyed.join(found, ["_id", "_same"], "left").drop("_id", "_same")
