@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventforge.llm import language_model, licenses, mixing, passages, token_files
+from eventforge.llm import decontamination, fingerprints, language_model, licenses, mixing, passages, secrets, token_files
 from eventforge.llm import languages as lang
 from eventforge.llm import near_duplicates as near
+from eventforge.llm.common import stored
 
 END_OF_DOCUMENT = 2
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,12 +20,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Write all documents as flat token files and report, from the files,
-    where each document lies and the checksum of its ids."""
+def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write documents as flat token files and report, from the files, where
+    each document lies and the checksum of its ids.  The tokenizer is a file's
+    path, by default the word tokenizer of the folder ``TOKENIZER_DIR`` names."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    manifest = token_files.write(documents(spark, folder), path, token_files.run_folder(spark), END_OF_DOCUMENT)
-    return token_files.read(manifest)
+    return token_files.read(token_files.write(docs, path, token_files.run_folder(docs.sparkSession), END_OF_DOCUMENT))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as flat token files, read back."""
+    return tokenized(documents(spark, folder))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +80,63 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names or carries the notice of."""
     return licenses.find_licenses(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(documents(spark, folder))
+
+
+def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets."""
+    found = secrets.find_secrets(documents(spark, folder))
+    count = [secrets.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind, *_ in secrets.KINDS]
+    return found.select("doc_id", *count, F.sha2(secrets.as_text(F.col("base")), 256).alias("base_sha256"),
+                        secrets.as_text(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that carry a benchmark question, and which."""
+    return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+# Stages of the corpus pipeline: functions of (spark, documents, folder).
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a recognisable language: NULL texts and texts without a letter."""
+    guessed = lang.with_language(docs, lang.train(docs.where(fold(4) != 2)), as_col="_language")
+    return guessed.where(F.col("_language.lang") != lang.UNKNOWN).select(*docs.columns)
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is not listed; those with a NULL id stay."""
+    return docs.join(stored(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each group of near duplicates."""
+    return _without(docs, near.near_duplicates(docs).where("NOT kept"))
+
+
+def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that carry a benchmark question."""
+    return _without(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take each document as often as the mix of sources does: not at all, or
+    up to three times.  Rows that repeat an id are told apart by source and size."""
+    stream = mixing.mix(docs, n_words(F.col("text")))
+    taken = stream.groupBy("row", "id", "source", "size").agg(F.count_if("taken").cast("int").alias("_times"))
+    taken = taken.select(F.col("id").alias("_id"), "_times", F.row_number().over(
+        Window.partitionBy("id").orderBy("source", "size", "row")).alias("_n")).where("_times > 0")
+    rows = docs.withColumn("_nth", F.row_number().over(
+        Window.partitionBy("doc_id").orderBy("source", n_words(F.col("text")))))
+    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_nth") == F.col("_n")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+
+
+def tokenize_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Write the mixed documents as token files, each copy by itself."""
+    return tokenized(docs)
