@@ -33,6 +33,8 @@ PERCENT = 75
 #: Four standard deviations below the limit: what the minima of a true link may show.
 LEAST_ESTIMATE = 0.6
 BLOCK = 512
+#: Ids that are sent to every task to pick the texts to compare; with more, all texts are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def _coefficients() -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +123,10 @@ def confirm(docs: DataFrame, tasks: DataFrame) -> DataFrame:
             out.append(pd.DataFrame({"u": ids[i], "v": ids[linked]}))
         return pd.concat(out) if out else pd.DataFrame({"u": [], "v": []}, dtype="int64")
 
+    tasks = stored(tasks, "comparisons")
+    ids = tasks.select("id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        docs = docs.join(F.broadcast(ids), "id", "left_semi")
     return tasks.join(docs, "id").groupBy("group", "block").applyInPandas(compare, "u long, v long").where("u != v")
 
 
