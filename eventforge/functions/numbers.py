@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, newline, carriage return, form feed, vertical tab.
 _WS = r"[ \t\n\r\f\x0B]*"
-INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}$"
-DECIMAL_PATTERN = rf"^{_WS}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_WS}$"
+INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}\z"
+DECIMAL_PATTERN = rf"^{_WS}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_WS}\z"
 VALIDATION_PATTERN = (
     rf"^{_WS}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    rf"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])){_WS}$"
+    rf"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])){_WS}\z"
 )
 
 
@@ -54,13 +54,17 @@ def is_validation_number(text: Column) -> Column:
     return F.coalesce(text.rlike(VALIDATION_PATTERN), F.lit(False))
 
 
-def is_negative_number(text: Column) -> Column:
-    """True for a validation number below zero; nan and -0 are not below zero."""
+def validation_value(text: Column) -> Column:
+    """The value of a validation number, infinite ones and nan included, else NULL."""
     body = F.lower(F.regexp_extract(text, VALIDATION_PATTERN, 1))
-    value = (
+    return (
         F.when(body.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
         .when(body.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
         .when(body.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
         .otherwise(body.try_cast("double"))
     )
-    return is_validation_number(text) & F.coalesce(value < F.lit(0.0), F.lit(False))
+
+
+def is_negative_number(text: Column) -> Column:
+    """True for a validation number below zero; nan and -0 are not below zero."""
+    return is_validation_number(text) & F.coalesce(validation_value(text) < F.lit(0.0), F.lit(False))

@@ -59,7 +59,8 @@ def method_allowed(route_name: Column, method: Column) -> Column:
 
 def decode_segment(seg: Column) -> Column:
     """Percent-decode one segment; '+' is kept, invalid escapes are left as sent."""
-    return F.coalesce(F.try_url_decode(F.regexp_replace(seg, r"\+", "%2B")), seg)
+    kept = F.regexp_replace(F.regexp_replace(seg, r"%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B")
+    return F.coalesce(F.try_url_decode(kept), seg)
 
 
 def parameter(et: EventType, name: str, path: Column) -> Column:

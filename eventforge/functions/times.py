@@ -19,9 +19,13 @@ def message_time_text(ts: Column) -> Column:
     return ts.cast("string")
 
 
+#: A full date and a time; a cast alone also reads a bare year, or a time as today's.
+DATE_TIME = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:"
+
+
 def read_time(text: Column) -> Column:
     """Timestamp text read as a UTC date-time, NULL when unreadable."""
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(DATE_TIME), text.try_cast("timestamp"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -1,17 +1,23 @@
 """Maintenance of landed tables: compaction, date partitioning, repairs and backfills.
 
-Every rewrite goes to a new folder and then the catalog table is pointed at
-it with one ``ALTER TABLE ... SET LOCATION``, so readers see the old or the
-new contents and never a mix.  The landing stream's sink folder and
-checkpoint are never touched: the stream keeps appending to its sink folder
-exactly once, and the next rewrite picks those appends up again from there.
-Only the files the stream committed are read, because Spark reads a sink
-folder through its commit log.
+A landing stream goes on appending to its sink folder, whatever happens to the
+table.  So a rewrite copies the rows into a new folder, notes which of the
+sink's files the copy contains, and turns the table's name into a view of the
+copy and of all sink files that are not in it.  Rows that land later are
+readable by name at once, and the next rewrite takes the current copy and the
+files landed since.  The sink folder and the stream's checkpoint are never
+touched, and the view is replaced in one step, so readers see the old or the
+new contents and never a mix.  Only the first rewrite has to give the table
+over the sink another name, ``<table>_landed``, before the view takes its own.
+
+Only files the stream committed are read, because Spark reads a sink folder
+through its commit log.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,44 +42,66 @@ def _full(database: str, table: str) -> str:
     return f"{_q(database)}.{_q(table)}"
 
 
-def _point_table_at(spark: SparkSession, database: str, table: str, location: str) -> None:
-    loc = location.replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {_full(database, table)} SET LOCATION '{loc}'")
-    spark.catalog.refreshTable(f"{database}.{table}")
+def _rewrite(spark: SparkSession, database: str, table: str, target: str,
+             change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Copy the rows of ``table`` to ``target`` through ``change`` and switch the name to the copy."""
+    name, landed = _full(database, table), f"{table}_landed"
+    rewritten = spark.catalog.tableExists(f"{database}.{landed}")
+    spark.catalog.refreshTable(f"{database}.{landed if rewritten else table}")
+    sink = spark.table(_full(database, landed if rewritten else table))
+    if sink.isEmpty():
+        return spark.table(name)
+    columns = sink.columns
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {_full(database, landed if rewritten else table)}")
+    # By its path, a query lists the folder's files anew; a table would keep an old list.
+    folder = about.where("col_name = 'Location'").first().data_type
+    new = sink.select("*", F.col("_metadata.file_path").alias("_file"))
+    files = new.select(F.col("_file").alias("path")).distinct()
+    if rewritten:
+        copy, known = (spark.sql(f"SHOW TBLPROPERTIES {name}('{k}')").first()[1] for k in ("rewrite.copy", "rewrite.files"))
+        rows = new.join(spark.read.parquet(known), F.col("_file") == F.col("path"), "left_anti").select(columns)
+        rows = spark.read.parquet(copy).select(columns).unionByName(rows)
+    else:
+        rows = new.select(columns)
+    change(rows).write.mode("errorifexists").parquet(target)
+    files.write.mode("errorifexists").parquet(f"{target}_files")
+    if not rewritten:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {_full(database, landed)}")
+    listed = ", ".join(map(_q, columns))
+    spark.sql(f"""CREATE OR REPLACE VIEW {name}
+        TBLPROPERTIES ('rewrite.copy' = '{target}', 'rewrite.files' = '{target}_files') AS
+        SELECT {listed} FROM parquet.{_q(target)} UNION ALL
+        SELECT {listed} FROM parquet.{_q(folder)} AS s
+        LEFT ANTI JOIN parquet.{_q(target + "_files")} AS f ON s._metadata.file_path = f.path""")
+    return spark.table(name)
 
 
 def compact_table(spark: SparkSession, database: str, table: str, target: str) -> DataFrame:
-    """Rewrite ``table`` into few large files at ``target`` and switch the table to it.
+    """Rewrite ``table`` into few large files at ``target`` and switch the name to them.
 
     A rebalance lets adaptive execution cut the rows into partitions of about
     ``TARGET_FILE_BYTES``, one file each, splitting skewed ones.
     """
-    spark.catalog.refreshTable(f"{database}.{table}")
-    rows = spark.table(_full(database, table))
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key, None)
     spark.conf.set(key, str(TARGET_FILE_BYTES))
     try:
-        rows.hint("rebalance").write.mode("errorifexists").parquet(target)
+        return _rewrite(spark, database, table, target, lambda rows: rows.hint("rebalance"))
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    _point_table_at(spark, database, table, target)
-    return spark.table(_full(database, table))
 
 
 def repair_user_agent_table(spark: SparkSession, database: str, table: str, target: str) -> DataFrame:
-    """Fill NULL User_Agent from the raw event's 'User-Agent' key; switch the table to the result."""
-    spark.catalog.refreshTable(f"{database}.{table}")
-    rows = spark.table(_full(database, table))
-    parsed = payload.parse(F.col("raw_event"), ["User-Agent"])
-    repaired = F.coalesce(F.col("User_Agent"), payload.field(parsed, "User-Agent"))
-    out = rows.withColumn("User_Agent", repaired)
-    out.write.mode("errorifexists").parquet(target)
-    _point_table_at(spark, database, table, target)
-    return spark.table(_full(database, table))
+    """Fill NULL User_Agent from the raw event's 'User-Agent' key; switch the name to the result."""
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        parsed = payload.parse(F.col("raw_event"), ["User-Agent"])
+        return rows.withColumn("User_Agent", F.coalesce(F.col("User_Agent"), payload.field(parsed, "User-Agent")))
+
+    return _rewrite(spark, database, table, target, repaired)
 
 
 def partition_by_date(spark: SparkSession, database: str, table: str, new_table: str, target: str) -> DataFrame:

@@ -29,7 +29,9 @@ CATALOG_TABLE_SCAN_SQL = "SELECT * FROM horse_purchases"
 SQL_TEMP_VIEW_SQL = 'SELECT Host, action, "timestamp" FROM guild_actions'
 SELECT_ALIAS_SQL = "SELECT color AS sword_color, quantity AS sword_quantity FROM sword_purchases"
 CAST_STRING_INT_SQL = f"SELECT quantity, {int_of('quantity')} AS quantity_value FROM sword_purchases"
-CAST_STRING_DOUBLE_SQL = f"SELECT speed, {finite_of('speed')} AS speed_value FROM horse_purchases"
+CAST_STRING_DOUBLE_SQL = f"""
+SELECT speed, coalesce({finite_of('speed')}, CASE WHEN regexp_full_match(speed, '\\s*[+-]?(inf|infinity|nan)\\s*', 'i')
+  THEN CAST(trim(speed) AS DOUBLE) END) AS speed_value FROM horse_purchases"""
 _TS = time_of('"timestamp"')
 DATE_YEAR_SQL = f'SELECT "timestamp", CAST(year({_TS}) AS INTEGER) AS year FROM sword_purchases'
 CAST_TIMESTAMP_STRING_SQL = """
@@ -132,9 +134,9 @@ def string_lower(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_string_double(spark: SparkSession, folder: str) -> DataFrame:
-    """Horse speeds of landed rows as finite doubles (NULL when not a finite number)."""
+    """Horse speeds of landed rows as doubles, inf and nan included (NULL when not a number)."""
     h = tables.landed(spark, folder, "horse_purchases")
-    return h.select("speed", numbers.finite_decimal(F.col("speed")).alias("speed_value"))
+    return h.select("speed", (numbers.validation_value(F.col("speed")) + F.lit(0.0)).alias("speed_value"))
 
 
 def cast_string_int(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,13 +90,14 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     try:
         while pending:
             spark.streams.awaitAnyTermination()
+            # Reset first: a query that ends from here on makes the next wait return at once.
+            spark.streams.resetTerminated()
             for q in list(pending):
                 if not q.isActive:
                     pending.remove(q)
                     err = q.exception()
                     if err is not None:
                         raise RuntimeError(f"streaming query {q.name} failed: {err}")
-            spark.streams.resetTerminated()
     finally:
         for q in pending:
             if q.isActive:

@@ -96,3 +96,14 @@ def test_routes_and_names(spark):
     names = spark.createDataFrame([("host",), ("x-client-build",), ("USER-AGENT",), (" accept ",)], "n string")
     assert [r[0] for r in names.select(headers.canonical_name(F.col("n"))).collect()] == [
         "Host", "X-Client-Build", "User-Agent", "Accept"]
+
+
+def test_texts_that_only_look_like_numbers_times_or_escapes(spark):
+    from pyspark.sql import functions as F
+
+    from eventforge.functions import numbers, routing, times
+
+    rows = spark.createDataFrame([("2 ", "12:30", "r%65d%"), ("2\u0085", "2024", "%zz%41"), ("2 ", "2024-01-02 03:04:05", "a+b")],
+                                 "n string, t string, s string")
+    got = rows.select(numbers.integer_quantity(F.col("n")), times.read_time(F.col("t")).cast("string"), routing.decode_segment(F.col("s"))).collect()
+    assert [tuple(r) for r in got] == [(None, None, "red%"), (None, None, "%zzA"), (2, "2024-01-02 03:04:05", "a+b")]
