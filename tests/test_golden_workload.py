@@ -1,4 +1,4 @@
-"""End to end on a made-up load-test workload: requests become events, events
+"""End to end on the standard load-test scenario with its known results: requests become events, events
 become topic messages, the landing streams split them into tables, and the
 reports read the tables."""
 
@@ -10,7 +10,7 @@ from eventforge.operators import guild, messages, purchases, requests
 from eventforge.sources import tables
 from eventforge.streaming import landing
 
-# (player, path, repeats): 4,210 POST requests, made up for the test.
+# The scenario's 20 batches as (player, path, repeats): 4,210 POST requests.
 WORKLOAD = [
     ("user1", "/purchase_a_sword/red/2", 100), ("user2", "/purchase_a_sword/red/3", 100),
     ("user3", "/purchase_a_sword/red/1", 500), ("user1", "/purchase_a_sword/blue/1", 200),
