@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventforge.functions import numbers, times
+from eventforge.functions import numbers, payload, times
 
 SIZES = ("small", "medium", "large")
 QUANTILES = (0.5, 0.9, 0.99)
@@ -196,3 +196,15 @@ def sample_purchases(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
     Deterministic for a seed on the same input and layout.
     """
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def by_client_build(swords: DataFrame, horses: DataFrame) -> DataFrame:
+    """Purchases, units and players per client build and item.  The build is a
+    header kept in the raw event only; purchases without one count under NULL."""
+
+    def rows(df: DataFrame, item: str) -> DataFrame:
+        build = payload.field(payload.parse(F.col("raw_event"), ["X-Client-Build"]), "X-Client-Build")
+        return df.select(build.alias("client_build"), F.lit(item).alias("item"), "Host", numbers.units(F.col("quantity")).alias("units"))
+
+    return (rows(swords, "sword").unionByName(rows(horses, "horse")).groupBy("client_build", "item").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("units").cast("long")).alias("units"), F.countDistinct("Host").alias("players")))

@@ -243,3 +243,9 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
     from eventforge.operators import segments
     swords, horses, actions = _tables(spark, folder, "sword_purchases", "horse_purchases", "guild_actions")
     return segments.segment_players(segments.player_features(swords, horses, actions))
+
+
+def purchases_by_client_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, units and players per client build and item, to see whether a release changes buying."""
+    ensure_utc(spark)
+    return purchases.by_client_build(tables.landed(spark, folder, "sword_purchases"), tables.landed(spark, folder, "horse_purchases"))

@@ -7,7 +7,7 @@ import pytest
 
 from eventforge import model
 from eventforge.plans import audit_reports as A
-from eventforge.plans import catalog, maintenance
+from eventforge.plans import catalog, landed_reports, maintenance
 from eventforge.sources import tables
 from eventforge.streaming import landing
 from tests import reference_python as ref
@@ -89,3 +89,23 @@ def test_only_committed_files_count(spark, data_dir, tmp_path):
     assert spark.read.parquet(layout.table("guild_actions")).count() == landed
     compacted = maintenance.compact_table(spark, db, "guild_actions", str(tmp_path / "compacted"))
     assert compacted.count() == landed
+
+
+def test_purchases_by_client_build(spark, data_dir):
+    import json
+
+    folder = str(data_dir / "sf0.001")
+    want = {}
+    for table, item in (("sword_purchases", "sword"), ("horse_purchases", "horse")):
+        for r in tables.landed(spark, folder, table).collect():
+            try:
+                build = json.loads(r.raw_event).get("X-Client-Build")
+            except ValueError:
+                continue
+            n, players = want.setdefault((build, item), [0, set()])
+            want[build, item] = [n + 1, players | ({r.Host} - {None})]
+    got = {(r.client_build, r.item): r for r in landed_reports.purchases_by_client_build(spark, folder).collect()}
+    named = {k: (n, len(p)) for k, (n, p) in want.items() if k[0] is not None}
+    assert len(named) > 3 and {k: (r.purchases, r.players) for k, r in got.items() if k[0] is not None} == named
+    rows = sum(tables.landed(spark, folder, t).count() for t in ("sword_purchases", "horse_purchases"))
+    assert sum(r.purchases for r in got.values()) == rows
