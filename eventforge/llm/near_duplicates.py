@@ -33,8 +33,8 @@ PERCENT = 75
 #: Four standard deviations below the limit: what the minima of a true link may show.
 LEAST_ESTIMATE = 0.6
 BLOCK = 512
-#: Ids that are sent to every task to pick the texts to compare; with more, all texts are shuffled.
-BROADCAST_IDS = 1_000_000
+#: Words of 64 bits in the filter that picks the texts to compare; its size never grows with the data.
+FILTER_WORDS = 1 << 20
 
 
 def _coefficients() -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +43,15 @@ def _coefficients() -> tuple[np.ndarray, np.ndarray]:
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The least value of a * x + b mod 2^32 over the set, for each (a, b)."""
+    """The least value of a * x + b mod 2^32 over the set, for each (a, b); of
+    each, the lower half, which differs between different elements too."""
     a, b = _coefficients()
     out, x = np.full(MINIMA, 0xFFFFFFFF, np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(x), 512):
         y = x[i:i + 512, None] * a
         y += b
         np.minimum(out, y.min(0), out=out)
-    return out
+    return out.astype(np.uint16)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -94,12 +95,23 @@ def _agreement(a: str, b: str) -> Column:
     def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype="float64")
-        x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(len(s), -1) for s in (a, b))
+        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(len(s), -1) for s in (a, b))
         return pd.Series((x == y).mean(1))
 
     return agreement(F.col(a), F.col(b))
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose id isn't in ``wanted``, so that few
+    texts are shuffled for nothing.  A bit for each wanted id's hash is set in
+    a table of at most FILTER_WORDS rows, which every task gets."""
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.floor(place / 64), F.expr("shiftleft(1L, cast(bit AS int))")
+    bits = wanted.select(word.alias("word"), (place % 64).alias("bit")).groupBy("word").agg(F.bit_or(bit).alias("bits"))
+    placed = docs.withColumns({"word": word, "bit": place % 64})
+    return placed.join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
 def confirm(docs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Links (u, v) whose full sets reach the limit.
 
@@ -124,16 +136,22 @@ def confirm(docs: DataFrame, tasks: DataFrame) -> DataFrame:
         return pd.concat(out) if out else pd.DataFrame({"u": [], "v": []}, dtype="int64")
 
     tasks = stored(tasks, "comparisons")
-    ids = tasks.select("id").distinct()
-    if ids.count() <= BROADCAST_IDS:
-        docs = docs.join(F.broadcast(ids), "id", "left_semi")
-    return tasks.join(docs, "id").groupBy("group", "block").applyInPandas(compare, "u long, v long").where("u != v")
+    return tasks.join(_likely(docs, tasks), "id").groupBy("group", "block").applyInPandas(compare, "u long, v long").where("u != v")
 
 
 def _blocks(size: str) -> Column:
     return F.ceil(F.col(size) / BLOCK).cast("int")
 
 
+def _numbered(last: str) -> Column:
+    """A row for each number below the column ``last``."""
+    return F.explode(F.sequence(F.lit(0), F.col(last) - 1))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+
 def star_tasks(bands: DataFrame, signed: DataFrame) -> DataFrame:
     """Compare each document with the smallest one of each of its bands."""
     hubs = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -144,9 +162,9 @@ def star_tasks(bands: DataFrame, signed: DataFrame) -> DataFrame:
                   .select("id", "hub"), "near-hubs")
     counts = near.groupBy("hub").agg(F.count("*").alias("n")).select("hub", _blocks("n").alias("blocks"))
     members = near.join(counts, "hub").select(
-        F.col("hub").alias("group"), F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
+        F.col("hub").alias("group"), _block("blocks").alias("block"),
         F.lit(False).alias("asks"), "id")
-    askers = counts.select(F.col("hub").alias("group"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    askers = counts.select(F.col("hub").alias("group"), _numbered("blocks").alias("block"),
                            F.lit(True).alias("asks"), F.col("hub").alias("id"))
     return members.union(askers)
 
@@ -154,44 +172,47 @@ def star_tasks(bands: DataFrame, signed: DataFrame) -> DataFrame:
 def rest_tasks(bands: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFrame | None:
     """Comparisons between documents that share a band but no component yet.
 
-    The signatures of such a band meet in pairs of blocks.  Of a pair that
-    agrees well enough, the document of the smaller component asks all of the
-    other's component."""
+    In such a band, the signatures of all documents outside the first document's
+    component meet those of the whole band, block by block.  Of a pair
+    that agrees well enough, the document of the smaller component asks all of
+    the other's component."""
     sized = joined.groupBy("component").agg(F.count("*").alias("members"))
     labelled = stored(joined.join(sized, "component"), "component-sizes")
     placed = bands.join(labelled, "id")
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
-             .where("a != b").select("band", _blocks("n").alias("blocks")))
-    rows = placed.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = rows.withColumn("other", other).select(
-        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component", "members")
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("b"), F.count("*").alias("n"))
+             .where("main != b").select("band", "main", _blocks("n").alias("blocks")))
+    rows = stored(placed.join(mixed, "band").withColumn("asks", F.col("component") != F.col("main")), "mixed-bands")
+    askers = rows.where("asks").groupBy("band").agg(F.count("*").alias("n")).select("band", _blocks("n").alias("ask_blocks"))
+    rows = rows.join(askers, "band")
+    columns = ["band", "i", "j", "asks", "id", "component", "members"]
+    meeting = rows.where("asks").select("*", _block("ask_blocks").alias("i"), _numbered("blocks").alias("j")).select(*columns).union(
+        rows.withColumn("asks", F.lit(False)).select("*", _block("blocks").alias("j"), _numbered("ask_blocks").alias("i")).select(*columns))
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
-        sign = np.frombuffer(b"".join(frame["minima"]), np.uint32).reshape(len(frame), -1)
-        ids, comp, size, block, n = (frame[c].to_numpy() for c in ("id", "component", "members", "own", "n"))
-        i, j, out = frame["i"].iloc[0], frame["j"].iloc[0], set()
-        for k in range(len(frame)):
-            lesser = (size[k] < size) | ((size[k] == size) & (comp[k] > comp))
-            fits = lesser & (comp != comp[k]) & (100 * np.minimum(n, n[k]) >= PERCENT * np.maximum(n, n[k]))
-            fits &= (block != block[k]) | (i == j)
-            near = np.flatnonzero(fits)
+        sign = np.frombuffer(b"".join(frame["minima"]), np.uint16).reshape(len(frame), -1)
+        ids, comp, size, n, asks = (frame[c].to_numpy() for c in ("id", "component", "members", "n", "asks"))
+        others, out = np.flatnonzero(~asks), set()
+        for k in np.flatnonzero(asks):
+            fits = (comp[others] != comp[k]) & (100 * np.minimum(n[others], n[k]) >= PERCENT * np.maximum(n[others], n[k]))
+            near = others[fits]
             near = near[(sign[near] == sign[k]).mean(1) >= LEAST_ESTIMATE]
-            out |= {(int(ids[k]), int(c)) for c in comp[near]}
+            lesser = (size[k] < size[near]) | ((size[k] == size[near]) & (comp[k] > comp[near]))
+            out |= {(int(ids[k]), int(c)) for c in comp[near[lesser]]} | {(int(i), int(comp[k])) for i in ids[near[~lesser]]}
         return pd.DataFrame(sorted(out), columns=["id", "group"], dtype="int64")
 
-    found = (rows.join(signed.select("id", "n", "minima"), "id").groupBy("band", "i", "j")
+    found = (meeting.join(signed.select("id", "n", "minima"), "id").groupBy("band", "i", "j")
              .applyInPandas(meet, "id long, group long").distinct())
     asks = stored(found, "open-comparisons")
     if asks.isEmpty():
         return None
-    groups = asks.select("group").distinct().join(sized.withColumnRenamed("component", "group"), "group").select(
-        "group", _blocks("members").alias("blocks"))
+    groups = asks.groupBy("group").agg(F.count("*").alias("n")).select("group", _blocks("n").alias("ask_blocks")).join(
+        sized.select(F.col("component").alias("group"), _blocks("members").alias("blocks")), "group")
+    block = F.col("j") * F.col("ask_blocks") + F.col("i")
     members = joined.withColumnRenamed("component", "group").join(groups, "group").select(
-        "group", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("asks"), "id")
+        "group", "id", "ask_blocks", _block("blocks").alias("j"), _numbered("ask_blocks").alias("i"), F.lit(False).alias("asks"))
     askers = asks.join(groups, "group").select(
-        "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "id")
-    return members.union(askers)
+        "group", "id", "ask_blocks", _numbered("blocks").alias("j"), _block("ask_blocks").alias("i"), F.lit(True).alias("asks"))
+    return members.union(askers).select("group", block.alias("block"), "asks", "id")
 
 
 def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,7 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(
         F.min("id").alias("id"), F.min_by("minima", "id").alias("minima")), "distinct-sets")
     numbers = F.transform(F.sequence(F.lit(0), F.lit(MINIMA // ROWS - 1)), lambda b: F.xxhash64(
-        b, F.substring(F.col("minima"), b * (4 * ROWS) + 1, F.lit(4 * ROWS))))
+        b, F.substring(F.col("minima"), b * (2 * ROWS) + 1, F.lit(2 * ROWS))))
     bands = firsts.select("id", F.explode(numbers).alias("band"))
     texts = rows.where("id IS NOT NULL")
     links = stored(confirm(texts, star_tasks(bands, firsts)), "links")
