@@ -172,28 +172,30 @@ def star_tasks(bands: DataFrame, signed: DataFrame) -> DataFrame:
 def rest_tasks(bands: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFrame | None:
     """Comparisons between documents that share a band but no component yet.
 
-    In such a band, the signatures of all documents outside the first document's
-    component meet those of the whole band, block by block.  Of a pair
-    that agrees well enough, the document of the smaller component asks all of
-    the other's component."""
+    In such a band, the signatures of all documents outside the band's largest
+    component meet those of the whole band, block by block.  Of a pair that
+    agrees well enough, the document of the smaller component asks all of the
+    other's component."""
     sized = joined.groupBy("component").agg(F.count("*").alias("members"))
     labelled = stored(joined.join(sized, "component"), "component-sizes")
     placed = bands.join(labelled, "id")
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("b"), F.count("*").alias("n"))
-             .where("main != b").select("band", "main", _blocks("n").alias("blocks")))
-    rows = stored(placed.join(mixed, "band").withColumn("asks", F.col("component") != F.col("main")), "mixed-bands")
-    askers = rows.where("asks").groupBy("band").agg(F.count("*").alias("n")).select("band", _blocks("n").alias("ask_blocks"))
-    rows = rows.join(askers, "band")
-    columns = ["band", "i", "j", "asks", "id", "component", "members"]
+    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    rows = stored(placed.join(mixed.select("band"), "band"), "mixed-bands")
+    sides = rows.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).select(
+        "band", F.col("most.component").alias("main"), _blocks("n").alias("blocks"),
+        F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("ask_blocks"))
+    rows = rows.join(sides, "band").withColumns({"outside": F.col("component") != F.col("main"), "asks": F.col("component") != F.col("main")})
+    columns = ["band", "i", "j", "asks", "outside", "id", "component", "members"]
     meeting = rows.where("asks").select("*", _block("ask_blocks").alias("i"), _numbered("blocks").alias("j")).select(*columns).union(
         rows.withColumn("asks", F.lit(False)).select("*", _block("blocks").alias("j"), _numbered("ask_blocks").alias("i")).select(*columns))
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
         sign = np.frombuffer(b"".join(frame["minima"]), np.uint16).reshape(len(frame), -1)
-        ids, comp, size, n, asks = (frame[c].to_numpy() for c in ("id", "component", "members", "n", "asks"))
+        ids, comp, size, n, asks, outside = (frame[c].to_numpy() for c in ("id", "component", "members", "n", "asks", "outside"))
         others, out = np.flatnonzero(~asks), set()
         for k in np.flatnonzero(asks):
-            fits = (comp[others] != comp[k]) & (100 * np.minimum(n[others], n[k]) >= PERCENT * np.maximum(n[others], n[k]))
+            fits = (comp[others] != comp[k]) & (~outside[others] | (ids[others] > ids[k])) & (100 * np.minimum(n[others], n[k]) >= PERCENT * np.maximum(n[others], n[k]))
             near = others[fits]
             near = near[(sign[near] == sign[k]).mean(1) >= LEAST_ESTIMATE]
             lesser = (size[k] < size[near]) | ((size[k] == size[near]) & (comp[k] > comp[near]))
@@ -243,7 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = _joined(firsts.select("id"), links)
     rest = rest_tasks(bands, firsts, joined)
     if rest is not None:
-        joined = _joined(firsts.select("id"), links.union(confirm(texts, rest)))
+        joined = _joined(firsts.select("id"), links.union(stored(confirm(texts, rest), "links")))
     labels = firsts.join(joined, "id").select(*same, "component")
     found = signed.join(labels, same, "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
