@@ -33,6 +33,8 @@ PERCENT = 75
 #: Four standard deviations below the limit: what the minima of a true link may show.
 LEAST_ESTIMATE = 0.6
 BLOCK = 512
+#: Rows of small bands that one call compares, about.
+PACK = 4096
 #: Words of 64 bits in the filter that picks the texts to compare; its size never grows with the data.
 FILTER_WORDS = 1 << 20
 
@@ -180,30 +182,35 @@ def rest_tasks(bands: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFr
     labelled = stored(joined.join(sized, "component"), "component-sizes")
     placed = bands.join(labelled, "id")
     mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    rows = stored(placed.join(mixed.select("band"), "band"), "mixed-bands")
-    sides = rows.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+    bands_met = stored(placed.join(mixed.select("band"), "band"), "mixed-bands")
+    sides = bands_met.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).select(
         "band", F.col("most.component").alias("main"), _blocks("n").alias("blocks"),
         F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("ask_blocks"))
-    rows = rows.join(sides, "band").withColumns({"outside": F.col("component") != F.col("main"), "asks": F.col("component") != F.col("main")})
+    rows = bands_met.join(sides, "band").withColumns({"outside": F.col("component") != F.col("main"), "asks": F.col("component") != F.col("main")})
     columns = ["band", "i", "j", "asks", "outside", "id", "component", "members"]
     meeting = rows.where("asks").select("*", _block("ask_blocks").alias("i"), _numbered("blocks").alias("j")).select(*columns).union(
         rows.withColumn("asks", F.lit(False)).select("*", _block("blocks").alias("j"), _numbered("ask_blocks").alias("i")).select(*columns))
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("band")
         sign = np.frombuffer(b"".join(frame["minima"]), np.uint16).reshape(len(frame), -1)
-        ids, comp, size, n, asks, outside = (frame[c].to_numpy() for c in ("id", "component", "members", "n", "asks", "outside"))
-        others, out = np.flatnonzero(~asks), set()
-        for k in np.flatnonzero(asks):
-            fits = (comp[others] != comp[k]) & (~outside[others] | (ids[others] > ids[k])) & (100 * np.minimum(n[others], n[k]) >= PERCENT * np.maximum(n[others], n[k]))
-            near = others[fits]
-            near = near[(sign[near] == sign[k]).mean(1) >= LEAST_ESTIMATE]
-            lesser = (size[k] < size[near]) | ((size[k] == size[near]) & (comp[k] > comp[near]))
-            out |= {(int(ids[k]), int(c)) for c in comp[near[lesser]]} | {(int(i), int(comp[k])) for i in ids[near[~lesser]]}
+        band, ids, comp, size, n, asks, outside = (
+            frame[c].to_numpy() for c in ("band", "id", "component", "members", "n", "asks", "outside"))
+        heads, out = np.flatnonzero(np.diff(band, prepend=band[0] - 1)), set()
+        for first, end in zip(heads, [*heads[1:], len(band)], strict=True):
+            others = first + np.flatnonzero(~asks[first:end])
+            for k in first + np.flatnonzero(asks[first:end]):
+                fits = (comp[others] != comp[k]) & (~outside[others] | (ids[others] > ids[k]))
+                near = others[fits & (100 * np.minimum(n[others], n[k]) >= PERCENT * np.maximum(n[others], n[k]))]
+                near = near[(sign[near] == sign[k]).mean(1) >= LEAST_ESTIMATE]
+                lesser = (size[k] < size[near]) | ((size[k] == size[near]) & (comp[k] > comp[near]))
+                out |= {(int(ids[k]), int(c)) for c in comp[near[lesser]]} | {(int(i), int(comp[k])) for i in ids[near[~lesser]]}
         return pd.DataFrame(sorted(out), columns=["id", "group"], dtype="int64")
 
-    found = (meeting.join(signed.select("id", "n", "minima"), "id").groupBy("band", "i", "j")
-             .applyInPandas(meet, "id long, group long").distinct())
+    packs = bands_met.count() // PACK + 1
+    found = (meeting.join(signed.select("id", "n", "minima"), "id").withColumn("pack", F.pmod(F.xxhash64("band"), F.lit(packs)))
+             .groupBy("pack", "i", "j").applyInPandas(meet, "id long, group long").distinct())
     asks = stored(found, "open-comparisons")
     if asks.isEmpty():
         return None

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 SPACE = (32, *range(9, 14))
 
