@@ -126,7 +126,7 @@ def sql(spark: SparkSession, text: str, database: str | None = None, views: bool
 
 
 # A typical analyst question, written against the views: swords bought per
-# year, through a derived table, as the original report asked it.
+# year, through a derived table.
 SWORDS_PER_YEAR_QUERY = """
 SELECT year, SUM(quantity) AS num_swords_purchased
 FROM (

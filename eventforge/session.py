@@ -24,12 +24,16 @@ DEFAULTS = {
 
 
 def build(master: str | None = None, app: str = "eventforge", shuffle_partitions: int | None = None,
-          extra: dict[str, str] | None = None) -> SparkSession:
+          extra: dict[str, str] | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """``checkpoint_dir`` is a folder that the driver and all executors share;
+    without it, jobs that store intermediate data run on a local master only."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     for k, v in {**DEFAULTS, **(extra or {})}.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

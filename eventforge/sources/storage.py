@@ -47,13 +47,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's ``spark.checkpoint.dir``.
 
-    When the session names none (local tests), a fresh temporary folder is
-    taken and set as the checkpoint folder.
+    When the session names none, a local master takes a fresh temporary folder
+    and sets it as the checkpoint folder.  On a cluster that would be another
+    disk on each machine, so there the job stops.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         import tempfile
         root = tempfile.mkdtemp(prefix="eventforge-")
     if not spark.sparkContext.getCheckpointDir():
