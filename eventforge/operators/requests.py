@@ -145,31 +145,43 @@ def rejected(log: DataFrame) -> DataFrame:
     return rejected_of(classify(log))
 
 
+def _one_per_request(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of each request, once.
+
+    Repeated lines are exact copies, so equal rows are what repeats.  Short
+    rows without a ``first`` of texts hash, where ``dedup`` has to sort."""
+    return classify_lines(log).select("request_id", *columns).distinct()
+
+
 def acknowledgements(log: DataFrame) -> DataFrame:
     """Each request's reply and whether it was accepted."""
-    return classify(log).select("request_id", "outcome", "accepted")
+    return _one_per_request(log, "outcome", "accepted")
 
 
 def reason_counts(log: DataFrame) -> DataFrame:
-    """Rejected requests per reason."""
-    return rejected(log).groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
+    """Rejected requests per reason.
+
+    Accepted ones are counted as 0 and dropped last: a filter on the reason
+    would be pushed down to the lines and copy all rules with it."""
+    counts = _one_per_request(log, "reason").groupBy("reason").agg(F.count("reason").alias("requests"))
+    return counts.where("requests > 0")
 
 
 def by_route(log: DataFrame) -> DataFrame:
     """Requests and accepted ones per route and upper-cased method."""
-    c = classify(log)
-    return c.groupBy("route", F.upper("method").alias("method")).agg(
+    c = _one_per_request(log, "route", F.upper("method").alias("method"), "accepted")
+    return c.groupBy("route", "method").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("accepted")).alias("accepted"))
 
 
 def hourly_rate(log: DataFrame, hot_host: str = model.LOAD_TEST_HOST) -> DataFrame:
     """Requests per hour and route, and those of the load-test player."""
-    c = classify(log).withColumn("_hdr", hdr.header_pairs(F.col("headers")))
-    hosts = F.filter(F.col("_hdr"), lambda p: p.getField("name") == F.lit("Host"))
-    host = F.when(F.size(hosts) > 0, F.array_join(F.transform(hosts, lambda p: p.getField("value")), ", "))
-    return c.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour"), "route").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.coalesce(host == F.lit(hot_host), F.lit(False))).alias("hot_player_requests"))
+    hosts = F.filter(hdr.header_pairs(F.col("headers")), lambda p: p.getField("name") == F.lit("Host"))
+    host = F.array_join(F.transform(hosts, lambda p: p.getField("value")), ", ")
+    c = _one_per_request(log, F.date_trunc("hour", F.col("ts")).alias("hour"), "route",
+                         F.coalesce(host == F.lit(hot_host), F.lit(False)).alias("hot"))
+    return c.groupBy("hour", "route").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("hot").alias("hot_player_requests"))
 
 
 def envelopes(evts: DataFrame) -> DataFrame:

@@ -49,3 +49,11 @@ def test_only_the_caller_predicate_uses_python(spark, data_dir):
     assert "ArrowEvalPython" in _plan(T.custom_event_filter(spark, folder))
     for job in (T.daily_active_players, T.player_activity_summary, T.message_dispositions):
         assert not any(p in _plan(job(spark, folder)) for p in PYTHON)
+
+
+def test_request_reports_hash(spark, data_dir):
+    log = tables.request_log(spark, str(data_dir / "sf0.001"))
+    for report in (requests.acknowledgements, requests.reason_counts, requests.by_route, requests.hourly_rate):
+        plan = _plan(report(log))
+        assert "SortAggregate" not in plan
+        assert not any("headers" in line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line)
