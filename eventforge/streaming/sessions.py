@@ -66,6 +66,23 @@ def merge_items(items: list[tuple[int, int, int]], gap_us: int) -> list[tuple[in
     return [tuple(s) for s in out]
 
 
+def short_sessions(events: DataFrame, gap_us: int) -> DataFrame:
+    """(Host, start, end, events): the sessions within each batch of rows of a task.
+
+    Merging them later gives the same sessions as merging single events, and
+    a player with a large share of the topic reaches the shuffle as a few
+    rows per task."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf = pdf.sort_values(["Host", "t"])
+            opens = (pdf["Host"] != pdf["Host"].shift()) | (pdf["t"].diff() > pd.Timedelta(gap_us, "us"))
+            yield pdf.groupby(opens.cumsum(), sort=False).agg(
+                Host=("Host", "first"), start=("t", "min"), end=("t", "max"), events=("t", "size"))
+
+    return events.mapInPandas(merge, "Host string, start timestamp, end timestamp, events long")
+
+
 def _step(gap_us: int, closes: bool):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         host = key[0]
@@ -74,8 +91,8 @@ def _step(gap_us: int, closes: bool):
             starts, ends, counts = state.get
             items = list(zip(starts, ends, counts))
         for pdf in batches:
-            us = pdf["t"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-            items.extend((u, u, 1) for u in us)
+            start, end = (pdf[c].to_numpy(dtype="datetime64[us]").astype("int64").tolist() for c in ("start", "end"))
+            items.extend(zip(start, end, pdf["events"].tolist(), strict=True))
         sessions = merge_items(items, gap_us)
         watermark_us = state.getCurrentWatermarkMs() * 1000 if closes else None
         final = [s for s in sessions if closes and s[1] + gap_us < watermark_us]
@@ -140,14 +157,14 @@ def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, c
 
     Backfills over long histories should bound the micro-batch size
     (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``): a batch hands each
-    player's new events to one task.
+    player's new short sessions to one task.
     """
     eventforge.ship_to_workers()
     out = SessionTables(spark, root)
-    events = players.player_events(messages)
+    events = short_sessions(players.player_events(messages), gap_micros)
     timeout = GroupStateTimeout.NoTimeout
     if lateness:
-        events = events.withWatermark("t", lateness)
+        events = events.withWatermark("end", lateness)
         timeout = GroupStateTimeout.EventTimeTimeout
     sessions = events.groupBy("Host").applyInPandasWithState(
         _step(gap_micros, bool(lateness)), OUTPUT, STATE, "update", timeout)
