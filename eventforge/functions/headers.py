@@ -35,16 +35,6 @@ def header_pairs(lines: Column) -> Column:
     )
 
 
-def header_map(lines: Column) -> Column:
-    """Header lines to a map; a repeated name joins its values with ', ' in order.
-
-    NULL header lists give an empty map.  On a DataFrame, prefer adding
-    ``header_pairs`` as a column and calling ``pairs_map`` on it, so the lines
-    are parsed once per row rather than once per distinct name.
-    """
-    return pairs_map(header_pairs(lines))
-
-
 def pairs_map(pairs: Column) -> Column:
     """(name, value) pairs to a map, joining the values of a repeated name with ', '.
 

@@ -61,9 +61,3 @@ def decode_segment(seg: Column) -> Column:
     """Percent-decode one segment; '+' is kept, invalid escapes are left as sent."""
     kept = F.regexp_replace(F.regexp_replace(seg, r"%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B")
     return F.coalesce(F.try_url_decode(kept), seg)
-
-
-def parameter(et: EventType, name: str, path: Column) -> Column:
-    """Decoded value of parameter ``name`` of route ``et``."""
-    idx = et.segments.index("{" + name + "}") + 1
-    return decode_segment(F.get(segments(path), idx))

@@ -38,10 +38,6 @@ def with_payload(messages: DataFrame, keys: Iterable[str] = model.payload_keys()
     return parse_once(messages, payload.parse(payload.value_text(F.col("value")), keys), name)
 
 
-def parsed_field(key: str, name: str = "payload") -> Column:
-    return payload.field(F.col(name), key)
-
-
 def disposition(parsed: Column) -> Column:
     """Where a message goes: a table name, 'unrouted', or a quarantine reason."""
     et = parsed.getField("event_type")

@@ -1,17 +1,8 @@
-"""A keyed table that micro-batches upsert into, exactly once.
-
-Each micro-batch writes a complete new version of the table to
-``<root>/v=<batch id>``; a version counts once Spark's commit has written its
-``_SUCCESS`` marker.  A replayed batch whose version is already committed is
-skipped, so replays after a failure neither lose nor double-apply changes.
-Readers take the newest committed version.  Versions this process replaced
-during the same run are removed; older ones are left for the owner to expire.
-"""
+"""A keyed table that micro-batches update, exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,76 +10,6 @@ from pyspark.sql import types as T
 
 from eventforge.sources import storage
 
-VERSION_PREFIX = "v="
-
-
-class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-        self._made: list[int] = []
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version}"
-
-    def committed_versions(self) -> list[int]:
-        out = []
-        for name in storage.list_names(self.spark, self.root):
-            if name.startswith(VERSION_PREFIX):
-                v = int(name[len(VERSION_PREFIX):])
-                if storage.exists(self.spark, f"{self._path(v)}/_SUCCESS"):
-                    out.append(v)
-        return sorted(out)
-
-    def latest(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def read(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(v))
-
-    def write_version(self, batch_id: int, df: DataFrame) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(batch_id))
-        self._made.append(batch_id)
-        for old in self._made[:-2]:
-            storage.delete_own(self.spark, self._path(old))
-        self._made = self._made[-2:]
-
-    def already_applied(self, batch_id: int) -> bool:
-        latest = self.latest()
-        return latest is not None and latest >= batch_id
-
-    def upsert(self, updates: DataFrame, batch_id: int, cache: bool = True) -> None:
-        """Replace the rows whose keys occur in ``updates`` (null-safe) and add new ones.
-
-        ``updates`` is read twice (its keys and its rows), so it is cached
-        unless the caller has done so (``cache=False``).
-        """
-        if self.already_applied(batch_id):
-            return
-        if cache:
-            updates = updates.persist()
-        try:
-            current = self.read()
-            if self.latest() is None:
-                merged = updates.select(*[f.name for f in self.schema.fields])
-            else:
-                keys = updates.select(*self.keys).distinct()
-                cond = reduce(lambda a, b: a & b,
-                              [current[k].eqNullSafe(keys[k]) for k in self.keys])
-                kept = current.join(keys, cond, "left_anti")
-                merged = kept.unionByName(updates.select(*kept.columns))
-            self.write_version(batch_id, merged)
-        finally:
-            if cache:
-                updates.unpersist()
-
-
 BATCH_COLUMN = "batch_id"
 
 

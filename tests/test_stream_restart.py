@@ -73,18 +73,6 @@ def test_landing_and_inventory_survive_restart(spark, tmp_path, data_dir, staged
     assert spark_bag(hourly.read()) == spark_bag(incremental.hourly_from_hosts(incremental.hourly_host_counts(whole)))
 
 
-def test_replayed_batch_is_skipped(spark, tmp_path):
-    from pyspark.sql import types as Ty
-    from eventforge.streaming.keyed_table import KeyedTable
-    schema = Ty.StructType([Ty.StructField("k", Ty.StringType()), Ty.StructField("v", Ty.LongType())])
-    t = KeyedTable(spark, str(tmp_path / "kt"), ["k"], schema)
-    t.upsert(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
-    t.upsert(spark.createDataFrame([("a", 5), ("b", 3)], schema), 1)
-    t.upsert(spark.createDataFrame([("a", 99)], schema), 1)        # replay of batch 1: ignored
-    t.upsert(spark.createDataFrame([(None, 7)], schema), 2)         # NULL keys match NULL keys
-    assert sorted(t.read().collect(), key=repr) == sorted([("a", 5), ("b", 3), (None, 7)], key=repr)
-
-
 def test_sessions_with_lateness_bound_close_and_match(spark, tmp_path, data_dir):
     """Time-ordered input in three files; with a lateness bound longer than any
     delay in it, final and open sessions together equal the batch result."""
