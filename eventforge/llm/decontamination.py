@@ -3,17 +3,18 @@
 Texts are turned into templates: numbers, the units after them and names
 become typed placeholders.  Runs of ``WINDOW`` template words are hashed, and the
 runs of documents and benchmark items meet in a join.  A document that has
-enough of an item's runs carries the question.  Where the question has
-placeholders, every value of the item must stand for one value in the document
-throughout; then the document has the same question with new values, and
-otherwise just similar prose.
+enough of an item's runs in the item's own words carries the question.  So does
+one that has enough of the template's runs, if every value of the item stands
+for one value throughout a copy; otherwise it has just similar prose.  A
+document may hold several copies with different values, so each is judged by
+itself.
 
 Everything is built-in SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventforge.llm.common import stored
@@ -49,6 +50,11 @@ def template(words: Column) -> Column:
     return F.transform(words, typed)
 
 
+def plain(words: Column) -> Column:
+    """The lower-case form of each word."""
+    return F.transform(words, lambda w: F.lower(F.replace(w, F.lit("\x01"), F.lit(""))))
+
+
 def runs(forms: Column) -> Column:
     """Hashes of all runs of ``WINDOW`` template words."""
     hashed = F.transform(forms, lambda w: F.xxhash64(w))
@@ -64,42 +70,79 @@ def _slots(words: Column, forms: Column) -> Column:
                        lambda i: F.filter(F.slice(values, i, WINDOW), lambda v: v.isNotNull()))
 
 
-def _with_slots(texts: DataFrame, key: str) -> DataFrame:
-    """One row per run of each text: key, run, slots."""
-    formed = texts.select(key, tokens(F.col("text")).alias("words")).withColumn("forms", template(F.col("words")))
+def _with_slots(formed: DataFrame, *keys: str) -> DataFrame:
+    """One row per run of each text's ``forms``: keys, pos, run, slots.  Runs of
+    nothing but placeholders are left out: any list of numbers has them."""
     both = F.arrays_zip(runs(F.col("forms")).alias("run"), _slots(F.col("words"), F.col("forms")).alias("slots"))
-    return formed.where(F.size("words") >= WINDOW).select(key, F.posexplode(both).alias("pos", "r")).select(
-        key, "pos", F.col("r.run"), F.col("r.slots"))
+    return formed.where(F.size("words") >= WINDOW).select(*keys, F.posexplode(both).alias("pos", "r")).select(
+        *keys, "pos", F.col("r.run"), F.col("r.slots")).where(F.size("slots") < WINDOW)
+
+
+def _asked(items: DataFrame) -> DataFrame:
+    """Runs of each item by ``reading``: as a template and in its own words."""
+    words = items.select("item_id", tokens(F.col("text")).alias("words"))
+    readings = F.array(F.struct(F.lit("template").alias("reading"), template(F.col("words")).alias("forms")),
+                       F.struct(F.lit("words").alias("reading"), plain(F.col("words")).alias("forms")))
+    return _with_slots(words.select("item_id", "words", F.explode(readings).alias("r")).select("item_id", "words", "r.*"), "item_id", "reading")
+
+
+def _judged(rows: DataFrame, asked: DataFrame, matches: DataFrame) -> DataFrame:
+    """(doc_id, item_id, consistent, changed) for ``matches`` of templates: if
+    a copy has one value for each of the item's, and if they are other values.
+
+    Runs whose places in document and item differ by the same number belong to
+    one copy, and so do those shifted by a few words more.  All runs of a document
+    together are judged too, for questions with long insertions.  Where a run
+    stands in several places, the longest stretch it belongs to counts."""
+    words = rows.join(matches.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.xxhash64("text").alias("row"), tokens(F.col("text")).alias("words"))
+    own = _with_slots(words.withColumn("forms", template(F.col("words"))), "doc_id", "row")
+    pair = ["doc_id", "item_id", "reading"]
+    met = own.alias("d").join(asked.alias("b"), "run").select(
+        "d.doc_id", "b.item_id", "b.reading", "d.row", "run", F.col("b.pos").alias("place"), (F.col("d.pos") - F.col("b.pos")).alias("shift"),
+        F.arrays_zip(F.col("b.slots").alias("asked"), F.col("d.slots").alias("given")).alias("values")).join(
+        matches.select(*pair, "of"), pair)
+    by_shift = Window.partitionBy(*pair, "row").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) >= WINDOW, F.lit(False))
+    stretches = met.withColumns({"apart": apart.cast("int"), "length": F.count("*").over(Window.partitionBy(*pair, "row", "shift"))})
+    copy = F.struct("row", F.sum("apart").over(by_shift).alias("number"))
+    copies = stretches.withColumn("copy", copy).withColumn("copy", F.explode(F.array("copy", F.lit(None))))
+    best = copies.groupBy(*pair, "of", "copy", "place").agg(
+        F.max_by(F.struct("run", "values"), F.struct("length", "row", "shift")).alias("m"))
+    found = best.groupBy(*pair, "of", "copy").agg(
+        F.size(F.collect_set("m.run")).alias("n"), F.array_distinct(F.flatten(F.collect_list("m.values"))).alias("values"))
+    one_each = F.size(F.array_distinct(F.col("values.asked"))) == F.size("values")
+    verdicts = found.select("doc_id", "item_id", "copy", (one_each & (F.col("n") / F.col("of") >= LEAST_SHARE)).alias("passes"),
+                            F.exists("values", lambda v: v.asked != v.given).alias("changed"))
+    return verdicts.groupBy("doc_id", "item_id").agg(F.bool_or("passes").alias("consistent"), F.coalesce(
+        F.min(F.when(F.col("passes"), F.col("changed"))), F.max(F.when(F.col("copy").isNull(), F.col("changed")))).alias("changed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, share, new_values): which documents carry which items,
     the share of the item's runs they have, and if placeholders have other
-    values than in the item.
+    values than in the item, in every copy.
 
     Documents and items of fewer than ``WINDOW`` words match nothing, and so do
     NULL texts.  Rows that repeat an id count as one document."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
-    asked = stored(_with_slots(items.where("text IS NOT NULL"), "item_id"), "benchmark-runs")
-    wanted = asked.groupBy("run", "item_id").agg(F.count("*").alias("times"))
-    size = asked.groupBy("item_id").agg(F.countDistinct("run").alias("of"), F.max(F.size("slots")).alias("open"))
+    asked = stored(_asked(items.where("text IS NOT NULL")), "benchmark-runs")
+    wanted = asked.select("run", "item_id", "reading").distinct()
+    size = asked.groupBy("item_id", "reading").agg(F.countDistinct("run").alias("of"), F.max(F.size("slots")).alias("open"))
     if asked.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    formed = rows.select("doc_id", template(tokens(F.col("text"))).alias("forms"))
-    met = formed.select("doc_id", F.explode(runs(F.col("forms"))).alias("run")).join(wanted, "run")
-    shares = met.groupBy("doc_id", "item_id").agg(F.countDistinct("run").alias("n")).join(size, "item_id").withColumn(
+    words = rows.select("doc_id", tokens(F.col("text")).alias("words"))
+    formed = words.select("doc_id", template(F.col("words")).alias("forms"), plain(F.col("words")).alias("plain"))
+    met = formed.select("doc_id", F.explode(F.concat(runs(F.col("forms")), runs(F.col("plain")))).alias("run")).join(wanted, "run")
+    shares = met.groupBy("doc_id", "item_id", "reading").agg(F.countDistinct("run").alias("n")).join(size, ["item_id", "reading"]).withColumn(
         "share", F.col("n") / F.col("of")).where(F.col("share") >= LEAST_SHARE)
-    found = stored(shares.select("doc_id", "item_id", "share", "open"), "benchmark-matches")
-    templates = found.where("open > 0")
+    matches = stored(shares.select("doc_id", "item_id", "reading", "share", "of", "open"), "benchmark-matches")
+    found = matches.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.bool_or(F.col("open") == 0).alias("verbatim"))
+    templates = matches.where("open > 0")
     if templates.isEmpty():
         return found.select("doc_id", "item_id", "share", F.lit(False).alias("new_values"))
-    own = _with_slots(rows.join(templates.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
-    pairs = (own.alias("d").join(asked.where(F.size("slots") > 0).alias("b"), "run")
-             .select("d.doc_id", "b.item_id", F.explode(F.arrays_zip(F.col("b.slots").alias("asked"), F.col("d.slots").alias("given"))).alias("p"))
-             .select("doc_id", "item_id", "p.asked", "p.given").distinct())
-    checked = pairs.groupBy("doc_id", "item_id").agg(
-        (F.count("*") == F.countDistinct("asked")).alias("consistent"), F.bool_or(F.col("asked") != F.col("given")).alias("changed"))
-    return found.join(checked, ["doc_id", "item_id"], "left").where(F.coalesce("consistent", F.lit(True))).select(
+    judged = _judged(rows, asked.where("reading != 'words'"), templates)
+    return found.join(judged, ["doc_id", "item_id"], "left").where(F.col("verbatim") | F.col("consistent")).select(
         "doc_id", "item_id", "share", F.coalesce("changed", F.lit(False)).alias("new_values"))

@@ -23,7 +23,7 @@ def test_same_question_with_other_values(spark):
     items = spark.createDataFrame([(1, ITEM), (2, "Too short."), (3, None), (4, FILLER.replace("prose", "verse"))], "item_id int, text string")
     got = {(r.doc_id, r.item_id): r for r in decontamination.find_leaks(docs, items).collect()}
     asked = {d: r.new_values for (d, i), r in got.items() if i == 1}
-    assert asked == {1: False, 2: True}
+    assert asked == {1: False, 2: True, 8: False}
     assert got[1, 1].share == 1
     assert decontamination.find_leaks(docs.limit(0), items).collect() == []
     assert decontamination.find_leaks(docs, items.limit(0)).collect() == []
@@ -38,3 +38,16 @@ def test_hits_without_placeholders_against_plain_python(spark):
     want = {(d, i): len(runs(t) & runs(q)) / len(runs(q)) for d, t in docs.items() for i, q in items.items()}
     got = {(r.doc_id, r.item_id): r.share for r in decontamination.find_leaks(*frames).collect()}
     assert got == {k: v for k, v in want.items() if v >= 0.5}
+
+
+def test_each_copy_is_judged_by_itself(spark):
+    other = changed(ITEM, _240="900", _60="75", _35="8", _12="3", Hamburg="Lyon", Bremen="Dijon")
+    third = changed(ITEM, _240="410", _60="31", _35="9", _12="5", Hamburg="Turin", Bremen="Milan")
+    cut = lambda t: t.replace("passengers get", "of the passengers get")
+    series = "1, 2, 3, 5, 8, 13, 21, 34, 55, 89"
+    texts = {1: ITEM + " " + FILLER + other, 2: other + " " + FILLER + third, 3: cut(other) + " " + FILLER + cut(third),
+             4: FILLER + series, 5: FILLER + "4, 9, 2, 7, 1, 12, 80, 31, 56, 90", 6: other}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, series), (3, third)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.new_values for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1): False, (1, 3): True, (2, 1): True, (2, 3): False, (3, 1): True, (3, 3): False, (4, 2): False, (6, 1): True, (6, 3): True}
