@@ -9,6 +9,9 @@ for one value throughout a copy; otherwise it has just similar prose.  A
 document may hold several copies with different values, so each is judged by
 itself.
 
+Names are told by their capitals.  Items are also read with their names as plain
+words, so a copy in lower or upper case may have other numbers, but not other names.
+
 Everything is built-in SQL functions.
 """
 
@@ -28,12 +31,19 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "t", "l", "ml", "s", "min", "h"
          "years", "dollars", "euros", "cents", "percent", "degrees", "miles", "feet", "inches", "pounds", "meters", "litres")
 #: A capital inside a sentence begins a name.
 NAME = r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})"
+SPACE = r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]"
 TOKEN = r"\x01?[\p{L}\p{M}]+|\p{N}+(?:[.,:/]\p{N}+)*"
 
 
 def tokens(text: Column) -> Column:
-    """Words and numbers, names marked by a leading control character."""
-    return F.regexp_extract_all(F.regexp_replace(text, NAME, "\x01"), F.lit(TOKEN), F.lit(0))
+    """Words and numbers, names marked by a leading control character.  Line
+    breaks and repeated spaces are as good as a space."""
+    spaced = F.regexp_replace(text, SPACE, " ")
+    return F.regexp_extract_all(F.regexp_replace(spaced, NAME, "\x01"), F.lit(TOKEN), F.lit(0))
+
+
+def unmarked(words: Column) -> Column:
+    return F.transform(words, lambda w: F.replace(w, F.lit("\x01"), F.lit("")))
 
 
 def template(words: Column) -> Column:
@@ -55,12 +65,13 @@ def plain(words: Column) -> Column:
     return F.transform(words, lambda w: F.lower(F.replace(w, F.lit("\x01"), F.lit(""))))
 
 
-def runs(forms: Column) -> Column:
-    """Hashes of all runs of ``WINDOW`` template words."""
+def runs(forms: Column, length: int = WINDOW) -> Column:
+    """Hashes of all runs of ``length`` words; none for shorter texts."""
     hashed = F.transform(forms, lambda w: F.xxhash64(w))
-    count = F.size(forms) - WINDOW + 1
+    count = F.size(forms) - length + 1
     return F.when(count > 0, let(hashed, lambda h: F.transform(
-        F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, WINDOW)))))
+        F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, length))))).otherwise(
+        F.array().cast("array<bigint>"))
 
 
 def _slots(words: Column, forms: Column) -> Column:
@@ -79,11 +90,18 @@ def _with_slots(formed: DataFrame, *keys: str) -> DataFrame:
 
 
 def _asked(items: DataFrame) -> DataFrame:
-    """Runs of each item by ``reading``: as a template and in its own words."""
+    """Runs of each item by ``reading``: as a template, as one whose names are
+    plain words, and in its own words.  An item shorter than a run is one run in
+    its own words, since a template of so few words is ordinary prose."""
     words = items.select("item_id", tokens(F.col("text")).alias("words"))
     readings = F.array(F.struct(F.lit("template").alias("reading"), template(F.col("words")).alias("forms")),
+                       F.struct(F.lit("numbers").alias("reading"), template(unmarked(F.col("words"))).alias("forms")),
                        F.struct(F.lit("words").alias("reading"), plain(F.col("words")).alias("forms")))
-    return _with_slots(words.select("item_id", "words", F.explode(readings).alias("r")).select("item_id", "words", "r.*"), "item_id", "reading")
+    long = _with_slots(words.select("item_id", "words", F.explode(readings).alias("r")).select("item_id", "words", "r.*"), "item_id", "reading")
+    short = words.where(F.size("words").between(1, WINDOW - 1)).select("item_id", plain(F.col("words")).alias("forms"))
+    whole = F.xxhash64(F.transform("forms", lambda w: F.xxhash64(w)))
+    return long.withColumn("length", F.lit(WINDOW)).union(short.select(
+        "item_id", F.lit("words"), F.lit(0), whole, F.array().cast("array<string>"), F.size("forms")))
 
 
 def _judged(rows: DataFrame, asked: DataFrame, matches: DataFrame) -> DataFrame:
@@ -124,8 +142,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     the share of the item's runs they have, and if placeholders have other
     values than in the item, in every copy.
 
-    Documents and items of fewer than ``WINDOW`` words match nothing, and so do
-    NULL texts.  Rows that repeat an id count as one document."""
+    Items of fewer than ``WINDOW`` words match where they stand word by word.
+    NULL texts match nothing.  Rows that repeat an id count as one document."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
     asked = stored(_asked(items.where("text IS NOT NULL")), "benchmark-runs")
@@ -133,9 +151,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     size = asked.groupBy("item_id", "reading").agg(F.countDistinct("run").alias("of"), F.max(F.size("slots")).alias("open"))
     if asked.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
+    lengths = sorted({WINDOW, *(r.length for r in asked.select("length").distinct().collect())})
     words = rows.select("doc_id", tokens(F.col("text")).alias("words"))
     formed = words.select("doc_id", template(F.col("words")).alias("forms"), plain(F.col("words")).alias("plain"))
-    met = formed.select("doc_id", F.explode(F.concat(runs(F.col("forms")), runs(F.col("plain")))).alias("run")).join(wanted, "run")
+    met = formed.select("doc_id", F.explode(F.concat(runs(F.col("forms")), *(runs(F.col("plain"), n) for n in lengths))).alias("run")).join(
+        wanted, "run")
     shares = met.groupBy("doc_id", "item_id", "reading").agg(F.countDistinct("run").alias("n")).join(size, ["item_id", "reading"]).withColumn(
         "share", F.col("n") / F.col("of")).where(F.col("share") >= LEAST_SHARE)
     matches = stored(shares.select("doc_id", "item_id", "reading", "share", "of", "open"), "benchmark-matches")

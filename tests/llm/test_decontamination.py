@@ -51,3 +51,14 @@ def test_each_copy_is_judged_by_itself(spark):
     items = spark.createDataFrame([(1, ITEM), (2, series), (3, third)], "item_id int, text string")
     got = {(r.doc_id, r.item_id): r.new_values for r in decontamination.find_leaks(docs, items).collect()}
     assert got == {(1, 1): False, (1, 3): True, (2, 1): True, (2, 3): False, (3, 1): True, (3, 3): False, (4, 2): False, (6, 1): True, (6, 3): True}
+
+
+def test_copies_in_other_case_and_spacing_and_short_questions(spark):
+    numbers = changed(ITEM, _240="900", _60="75", _35="8", _12="3")
+    other = changed(numbers, Hamburg="Lyon", Bremen="Dijon")
+    texts = {1: ITEM.lower(), 2: ITEM.upper(), 3: ITEM.title(), 4: ITEM.replace(" ", "  "), 5: other.replace(" ", " \n"), 6: numbers.lower(),
+             7: FILLER + "who  wrote FAUST? " + FILLER, 8: "Who wrote Faust", 9: "Who wrote Hamlet?", 10: "Who wrote the Faust?"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, "Who wrote Faust?"), (3, "?")], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.new_values for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1): False, (2, 1): False, (3, 1): False, (4, 1): False, (5, 1): True, (6, 1): True, (7, 2): False, (8, 2): False}
