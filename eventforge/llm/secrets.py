@@ -3,8 +3,8 @@
 Three patterns find assignments to names such as ``password``, access keys and
 long hexadecimal strings.  Every other long run of letters and digits is put
 through a battery of tests against the null hypothesis that its symbols are
-drawn at random from the alphabet of its encoding (hexadecimal, base 32, base
-64): a chi-squared test of uniformity, a runs test about the alphabet's middle and
+drawn at random from the alphabet of its encoding (hexadecimal, base 32 or 36 in
+either case, letters, base 62, base 64): a chi-squared test of uniformity, a runs test about the alphabet's middle and
 a test of serial correlation.  Identifiers and words fail; keys pass.
 
 Short strings pass such tests by chance more easily, and a corpus has many
@@ -29,9 +29,17 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 ]
-#: A run of 20 symbols or more with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: A run of 20 symbols or more with a letter.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+#: Pattern and alphabet of each encoding; the first that fits is a string's own.
+#: Among fewer than 32 letters of one case, long words are too even to be told from
+#: keys by the letters alone, so those are held against base 32.
+ENCODINGS = [
+    ("[0-9a-f]+", DIGITS + "abcdef"), ("[0-9A-F]+", DIGITS + "ABCDEF"), ("[a-z]{32,}", LOWER), ("[A-Z]{32,}", UPPER),
+    ("[a-z2-7]+", LOWER + "234567"), ("[A-Z2-7]+", UPPER + "234567"), ("[a-z0-9]+", LOWER + DIGITS), ("[A-Z0-9]+", UPPER + DIGITS),
+    ("[A-Za-z]+", UPPER + LOWER), ("[A-Za-z0-9]+", UPPER + LOWER + DIGITS), (".*", UPPER + LOWER + DIGITS + "+/"),
+]
 DISMISSED = 0.05
 #: Steps of a p-value's negative logarithm in which strings are counted.
 STEPS, MOST = 20, 2000
@@ -74,8 +82,7 @@ def _tail(z: Column) -> Column:
 
 def randomness(value: Column) -> Column:
     """p-value of the battery: small when the symbols are not random."""
-    alphabet = (F.when(value.rlike("^[0-9a-f]+$"), DIGITS + "abcdef").when(value.rlike("^[0-9A-F]+$"), DIGITS + "ABCDEF")
-                .when(value.rlike("^[A-Z2-7]+$"), UPPER + "234567").otherwise(UPPER + LOWER + DIGITS + "+/"))
+    alphabet = F.coalesce(*(F.when(value.rlike(f"^{pattern}$"), letters) for pattern, letters in ENCODINGS))
     text = F.translate(value, "-_", "+/")
     n = F.length(value).cast("double")
 
