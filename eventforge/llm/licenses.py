@@ -30,6 +30,16 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
 
+#: Label, name and version of licenses whose notices differ in these only.
+GNU = [
+    ("gpl-1", "General Public License", "1"), ("gpl-2", "General Public License", "2"), ("gpl-3", "General Public License", "3"),
+    ("lgpl-2", "Library General Public License", "2"), ("lgpl-2", "Lesser General Public License", "2 of the License"),
+    ("lgpl-2.1", "Lesser General Public License", "2.1"), ("lgpl-3", "Lesser General Public License", "3"),
+    ("agpl-3", "Affero General Public License", "3"),
+]
+#: How such a notice begins.
+GRANTS = ["licensed under the [[terms of the]]", "redistribute <<4>> and/or modify <<4>> under the terms of the"]
+
 #: Label and wording of each template.
 TEMPLATES = [
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -47,7 +57,12 @@ TEMPLATES = [
      the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
      materials provided with the distribution."""),
     ("apache-2", "Licensed under the Apache License, Version 2[[.0]]"),
-    ("gpl-3", "licensed under the [[terms of the]] GNU General Public License [[as published by the <<4>>]], version 3"),
+    *((label, f"{grant} GNU {name} [[as published by the <<4>>]], [[either]] version {version}")
+      for label, name, version in GNU for grant in GRANTS),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2", "licensed under the [[terms of the]] Mozilla Public License, [[version]] [[v.]] 2.0"),
+    *(("mpl-" + version, f"""The contents of this file are subject to the Mozilla Public License Version {version} [[(the "License")]]; you may
+     not use this file except in compliance with the License.""") for version in ("1.0", "1.1")),
     ("cc-by-nc", "licensed under [[a]] [[Creative Commons]] CC BY-NC [[4.0]]"),
 ]
 
