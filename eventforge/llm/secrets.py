@@ -4,8 +4,8 @@ Three patterns find assignments to names such as ``password``, access keys and
 long hexadecimal strings.  Every other long run of letters and digits is put
 through a battery of tests against the null hypothesis that its symbols are
 drawn at random from the alphabet of its encoding (hexadecimal, base 32 or 36 in
-either case, letters, base 62, base 64): a chi-squared test of uniformity, a runs test about the alphabet's middle and
-a test of serial correlation.  Identifiers and words fail; keys pass.
+either case, letters, base 62, base 64): a chi-squared test of uniformity, a runs test about the alphabet's middle, a
+test of serial correlation and one for too many of the letters common in words.  Identifiers and words fail; keys pass.
 
 Short strings pass such tests by chance more easily, and a corpus has many
 strings to test.  So the level below which a string is dismissed is set per length class by
@@ -33,13 +33,13 @@ KINDS = [
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Pattern and alphabet of each encoding; the first that fits is a string's own.
-#: Among fewer than 32 letters of one case, long words are too even to be told from
-#: keys by the letters alone, so those are held against base 32.
 ENCODINGS = [
-    ("[0-9a-f]+", DIGITS + "abcdef"), ("[0-9A-F]+", DIGITS + "ABCDEF"), ("[a-z]{32,}", LOWER), ("[A-Z]{32,}", UPPER),
+    ("[0-9a-f]+", DIGITS + "abcdef"), ("[0-9A-F]+", DIGITS + "ABCDEF"), ("[a-z]+", LOWER), ("[A-Z]+", UPPER),
     ("[a-z2-7]+", LOWER + "234567"), ("[A-Z2-7]+", UPPER + "234567"), ("[a-z0-9]+", LOWER + DIGITS), ("[A-Z0-9]+", UPPER + DIGITS),
     ("[A-Za-z]+", UPPER + LOWER), ("[A-Za-z0-9]+", UPPER + LOWER + DIGITS), (".*", UPPER + LOWER + DIGITS + "+/"),
 ]
+#: Letters that make up most of words in European languages.
+COMMON = "etaoinsrhdlu"
 DISMISSED = 0.05
 #: Steps of a p-value's negative logarithm in which strings are counted.
 STEPS, MOST = 20, 2000
@@ -103,7 +103,13 @@ def randomness(value: Column) -> Column:
 
         index = F.transform(F.split(text, ""), lambda c: F.position(c, letters).cast("double"))
         serial = let(index, lambda x: let(F.aggregate(x, F.lit(0.0), lambda s, v: s + v) / n, lambda m: _serial(x, m, n)))
-        return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
+
+        def common(s: Column) -> Column:
+            return F.length(s) - F.length(F.translate(F.lower(s), COMMON, ""))
+
+        share = common(letters) / size
+        wordy = _tail(F.greatest((common(text) - n * share) / F.sqrt(n * share * (1 - share)), F.lit(0.0)))
+        return F.least(F.lit(1.0), 4 * F.least(uniform, runs, serial, wordy))
 
     return let(alphabet, tests)
 
