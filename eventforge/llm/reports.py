@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventforge.llm import decontamination, fingerprints, language_model, licenses, mixing, passages, secrets, token_files
+from eventforge.llm import (decontamination, exact_duplicates, fill_in_middle, fingerprints, language_model, licenses,
+                            merkle, mixing, passages, secrets, token_files)
 from eventforge.llm import languages as lang
 from eventforge.llm import near_duplicates as near
 from eventforge.llm.common import stored
@@ -100,6 +102,48 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+def in_lower_case(text: Column) -> Column:
+    """A-Z as a-z; all other characters, NULL included, as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle tree over all, and whether its proof still
+    leads to the root once one in five texts has been put in lower case."""
+    docs = documents(spark, folder)
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = merkle.row_digest([in_lower_case(F.col(c)) if c == "text" else F.col(c) for c in columns])
+    rows = merkle.manifest(docs, columns, beside=F.when(fold(5) == 0, changed))
+    found = merkle.fold(F.coalesce("beside", "leaf"), F.col("path"))
+    return rows.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                       F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), found.alias("folded_root")
+                       ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle text: its form, the lengths of its
+    parts, and digests of the text and of what it turns back into."""
+    rows = fill_in_middle.fill_in_middle(documents(spark, folder))
+    return rows.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are equal but for the case of A-Z, and the one that stays."""
+    rows = exact_duplicates.exact_duplicates(documents(spark, folder), in_lower_case(F.col("text")))
+    return rows.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+EQUAL_TEXTS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(body) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+      FROM documents)
+WINDOW same AS (PARTITION BY body)
+"""
+
+
 # Stages of the corpus pipeline: functions of (spark, documents, folder).
 
 
