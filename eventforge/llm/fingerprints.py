@@ -74,12 +74,12 @@ def peel(table: Column, width: Column) -> Column:
     NULL if peeling gets stuck."""
 
     def pure(c: Column) -> Column:
-        k = F.when(c.n != 0, F.floor(c.k / c.n).cast("long"))
+        k = F.when(c.n != 0, F.call_function("div", c.k, c.n))
         return F.coalesce((c.n != 0) & (c.k % F.when(c.n != 0, c.n) == 0) & (_check(k) * c.n == c.h), F.lit(False))
 
     def step(state: Column, _: Column) -> Column:
         found = F.array_distinct(F.transform(F.filter(state.cells, pure), lambda c: _placed(
-            c.n, F.floor(c.k / c.n).cast("long"), width)))
+            c.n, F.call_function("div", c.k, c.n), width)))
         return F.when(F.exists(state.cells, lambda c: c.n != 0), let(found, lambda f: F.struct(
             F.transform(state.cells, lambda c, i: _added(c, f, i.cast("long"), -1)).alias("cells"),
             F.concat(state.found, F.transform(f, lambda e: F.struct(e.n.alias("n"), e.k.alias("k")))).alias("found"),

@@ -41,6 +41,12 @@ def test_likeness_and_edits_against_plain_python(spark):
     assert all(len(x) == 1 for x in by_text.values()) and len(set.union(*by_text.values())) == len(by_text)
 
 
+def test_thousands_of_equal_paragraphs(spark):
+    docs = spark.createDataFrame([(1, "the same line\n" * 9001), (2, "another line\n" * 7919 + "one more")], "doc_id long, text string")
+    got = {r.doc_id: (r.near_edited, r.near_next) for r in fingerprints.compare_with_edits(docs).collect()}
+    assert got[1][1] == got[2][1] == 0 and all(0 <= x <= 1 for r in got.values() for x in r)
+
+
 def test_small_tables_fail_and_larger_ones_recover_the_difference(spark):
     one = spark.range(1).select(F.sequence(F.lit(1), F.lit(60)).cast("array<bigint>").alias("a"),
                                 F.sequence(F.lit(31), F.lit(90)).cast("array<bigint>").alias("b"))
