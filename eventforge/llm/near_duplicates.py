@@ -11,7 +11,8 @@
    compared too, in blocks, so no link is lost to the choice of hubs.
 
 Two documents at the similarity limit share a band with a probability of
-1 - (1 - 0.75^4)^32, all but one in 190,000.
+1 - (1 - 0.75^4)^32, all but one in 190,000; one in 2,000,000 agrees in too few
+minima to be confirmed.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from eventforge.llm.words import mix, slices, split, windows
 
 SHINGLE, MINIMA, ROWS = 5, 128, 4
 PERCENT = 75
-#: Four standard deviations below the limit: what the minima of a true link may show.
-LEAST_ESTIMATE = 0.6
+#: Five standard deviations below the limit: what the minima of a true link may show.
+LEAST_ESTIMATE = 0.55
 BLOCK = 512
 #: Rows of small bands that one call compares, about.
 PACK = 4096
@@ -123,13 +124,13 @@ def confirm(docs: DataFrame, tasks: DataFrame) -> DataFrame:
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sets = list(shingle_sets(pa.array(frame["text"], pa.string())))
-        asks = frame["asks"].to_numpy(bool)
+        asks, full = frame["asks"].to_numpy(bool), np.array([len(s) > 0 for s in sets])
         ids, out = frame["id"].to_numpy(), []
-        others = np.flatnonzero(~asks)
+        others = np.flatnonzero(~asks & full)
         sizes = np.array([len(sets[i]) for i in others])
         values = np.concatenate([sets[i] for i in others]) if len(others) else np.empty(0, np.uint64)
         starts = np.cumsum(sizes) - sizes
-        for i in np.flatnonzero(asks) if len(values) else []:
+        for i in np.flatnonzero(asks & full) if len(values) else []:
             own = sets[i]
             at = np.minimum(np.searchsorted(own, values), len(own) - 1)
             shared = np.add.reduceat((own[at] == values).astype(np.int64), starts)

@@ -55,3 +55,11 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert [(r.doc_id, r.kept) for r in got if r.doc_id is not None] == [(4, True), (4, True), (6, True)]
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)] * 2
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_a_repeated_id_with_and_without_words(spark):
+    words = " ".join(map(str, range(200)))
+    docs = spark.createDataFrame([(1, None), (1, words), (2, words + " more"), (3, ""), (3, words + " other"), (4, " ")],
+                                 "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == [(1, 0, 1), (1, 196, 1), (2, 197, 1), (3, 0, 3), (3, 197, 1), (4, 0, 4)]
