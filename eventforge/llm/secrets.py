@@ -17,6 +17,8 @@ Everything is built-in SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,23 +48,64 @@ STEPS, MOST = 20, 2000
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
 
+def running(values: Column, kind: str, start: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each value, ``merge`` over it and all before it.
+
+    Blocks of about the square root of the array's size are run through one by one
+    and then joined, since appending to an array copies it."""
+
+    def run(array: Column) -> Column:
+        none = F.struct(F.lit(start).cast(kind).alias("last"), F.array().cast(f"array<{kind}>").alias("all"))
+        return F.aggregate(array, none, lambda s, v: let(merge(s.last, v), lambda m: F.struct(
+            m.alias("last"), F.concat(s["all"], F.array(m)).alias("all"))), lambda s: s["all"])
+
+    def joined(size: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / size).cast("int")),
+                             lambda i: run(F.slice(values, i * size + 1, size)))
+        return let(blocks, lambda b: let(run(F.transform(b, lambda x: F.element_at(x, -1))), lambda ends: F.flatten(F.transform(
+            b, lambda x, i: F.when(i == 0, x).otherwise(F.transform(x, lambda v: merge(F.get(ends, i - 1), v)))))))
+
+    return F.when(F.size(values) > 0, let(F.ceil(F.sqrt(F.size(values))).cast("int"), joined)).otherwise(
+        F.array().cast(f"array<{kind}>"))
+
+
 def places(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as (start, end, value), in code points,
     end exclusive; ``value`` is the group's text.
 
     Splitting a text at its matches gives the stretches between them, whose
     lengths add up to the places."""
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("own"))
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,value:string>>").alias("spans"))
+    own = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.length(m).cast("long"))
+    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g).cast("long"))
+
+    def spans(size: Column) -> Column:
+        ends = running(F.zip_with(F.slice(gaps, F.lit(1), F.size(size)), size, lambda g, s: g + s), "bigint", 0, lambda a, b: a + b)
+        return F.transform(F.arrays_zip(ends.alias("end"), size.alias("size"), own.alias("value")), lambda m: F.struct(
+            (m["end"] - m["size"]).alias("start"), m["end"].alias("end"), m["value"].alias("value")))
+
+    return F.when(text.rlike(pattern), let(sizes, spans)).otherwise(
+        F.array().cast("array<struct<start:bigint,end:bigint,value:string>>"))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """Those of the first spans that share no character with any of the others.
+
+    All are put in order of start.  A span is hit by one that starts no later if the
+    furthest end so far lies after its start, and by a later one if the next start
+    lies before its end."""
+    kinds = (F.transform(spans, lambda s: F.struct(s.start.alias("start"), F.lit(1).alias("own"), s.end.alias("end"), s.value.alias("value"))),
+             F.transform(others, lambda s: F.struct(s.start.alias("start"), F.lit(0).alias("own"), s.end.alias("end"), F.lit("").alias("value"))))
 
-    def step(state: Column, m: Column) -> Column:
-        start = state.at + F.length(m["gap"])
-        end = start + F.coalesce(F.length(m["all"]), F.lit(0))
-        return F.struct(end.alias("at"), F.when(m["all"].isNull(), state.spans).otherwise(F.concat(state.spans, F.array(
-            F.struct(start.alias("start"), end.alias("end"), m["own"].alias("value"))))).alias("spans"))
+    def free(both: Column) -> Column:
+        furthest = running(F.transform(both, lambda s: F.when(s.own == 0, s.end).otherwise(0)), "bigint", 0, F.greatest)
+        nearest = F.reverse(running(F.reverse(F.transform(both, lambda s: F.when(s.own == 0, s.start).otherwise(F.lit(1 << 62)))),
+                                    "bigint", 1 << 62, F.least))
+        marked = F.arrays_zip(both.alias("s"), furthest.alias("before"), nearest.alias("after"))
+        kept = F.filter(marked, lambda m: (m["s"].own == 1) & (m["before"] <= m["s"].start) & (m["after"] >= m["s"].end))
+        return F.transform(kept, lambda m: F.struct(*(m["s"][c].alias(c) for c in ("start", "end", "value"))))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, none, step, lambda s: s.spans)).otherwise(none.spans)
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(let(F.array_sort(F.concat(*kinds)), free))
 
 
 def _spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -142,8 +185,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
     by_kind = [_spans_of(F.col("text"), rank, *kind) for rank, kind in enumerate(KINDS)]
     found = rows.withColumn("base", F.array_sort(F.concat(*by_kind))).withColumn("other", places(F.col("text"), CANDIDATE))
-    free = F.filter("other", lambda m: ~F.exists("base", lambda b: (b.start < m.end) & (m.start < b.end)))
-    tested = F.transform(free, lambda m: F.struct(
+    tested = F.transform(apart(F.col("other"), F.col("base")), lambda m: F.struct(
         m.start.alias("start"), m.end.alias("end"), F.floor(F.log2(m.end - m.start)).cast("int").alias("length_class"),
         F.least(F.lit(MOST), F.floor(-STEPS * F.log(F.greatest(randomness(m.value), F.lit(1e-50))))).cast("int").alias("step")))
     kept = stored(found.select("row", "doc_id", "base", tested.alias("tested")), "secret-candidates")
