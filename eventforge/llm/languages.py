@@ -20,10 +20,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventforge.llm.common import ship
+from eventforge.llm.common import ship, stored
 from eventforge.llm.words import buffers, slices
 
 UNKNOWN = "und"
@@ -129,28 +129,40 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     n = rows.groupBy("lang").count()
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("count") < F.lit(sample << 20)
     # Only ids meet the counts; the ids drawn are about ``sample`` per language.
-    ids = rows.select("id", "lang").join(n, "lang").where(drawn).select("id")
-    return build(count_grams(rows.join(F.broadcast(ids), "id", "left_semi").select("lang", "text")))
+    ids = stored(rows.select("id", "lang").join(n, "lang").where(drawn).select("id"), "language-samples")
+    return build(count_grams(rows.join(ids, "id", "left_semi").select("lang", "text")))
 
 
-def with_language(docs: DataFrame, model: Model, text_col: str = "text", as_col: str = "language") -> DataFrame:
-    """Add a struct (lang, score): the likeliest language and its share of the
-    probability of all.  Texts that are NULL or have no letter are ``und`` with
-    score 0."""
+def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: id, lang, score, recognised.
+
+    ``lang`` is the likeliest language and ``score`` its share of the probability
+    of all.  Texts that are NULL or have no letter are ``und`` with score 0, and so
+    are all texts if the model has no language.  A text is recognised if its
+    language codes it in fewer bits than its bytes have; other scripts and binary
+    data take more.  Without a language to learn from, a letter is enough."""
     ship()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("lang string, score double")
-    def guess(texts: pd.Series) -> pd.DataFrame:
-        m = shared.value
-        if not m.names:
-            return pd.DataFrame({"lang": UNKNOWN, "score": [0.0] * len(texts)})
-        bits = code_lengths(m, pa.array(texts, pa.string()))
-        best = bits.min(1, keepdims=True)
-        score = 1 / np.exp2(np.maximum(best - bits, -1000)).sum(1)
-        return pd.DataFrame({"lang": np.array(m.names, object)[bits.argmin(1)], "score": score})
-
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    none: Column = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    lower = F.when(letters, F.lower(text_col)).otherwise("")
-    return docs.withColumn(as_col, guess(lower)).withColumn(as_col, F.when(letters, F.col(as_col)).otherwise(none))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    text = F.col(text_col).cast("string")
+    lower = F.when(text.rlike(r"\p{L}"), F.lower(text))
+
+    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = Model(*shared.value)
+        names = np.array([*m.names, UNKNOWN], object)
+        for batch in batches:
+            for at, part in slices(batch.column(1), 1 << 20):
+                letters = part.is_valid().to_numpy(zero_copy_only=False)
+                best, score, recognised = np.full(len(part), len(m.names)), np.zeros(len(part)), letters
+                if m.names:
+                    bits = code_lengths(m, part)
+                    least = bits.min(1)
+                    best = np.where(letters, bits.argmin(1), best)
+                    score = np.where(letters, 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1), 0.0)
+                    sizes = pa.compute.binary_length(part).fill_null(0).to_numpy(zero_copy_only=False)
+                    recognised = letters & (least < 8 * sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(part)), pa.array(names[best], pa.string()), pa.array(score), pa.array(recognised)],
+                    ["id", "lang", "score", "recognised"])
+
+    rows = docs.select(F.col(id_col).alias("id"), lower.alias("text"))
+    return rows.mapInArrow(guess, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double, recognised boolean")

@@ -62,9 +62,8 @@ def fold(n: int) -> Column:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from three of four parts of the documents."""
     docs = documents(spark, folder)
-    guessed = lang.with_language(docs.select("doc_id", "text"), lang.train(docs.where(fold(4) != 2)))
-    return guessed.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
-                          F.col("language.score").alias("score"))
+    guessed = lang.identify(docs, lang.train(docs.where(fold(4) != 2))).withColumnRenamed("id", "doc_id")
+    return guessed.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,9 +147,18 @@ WINDOW same AS (PARTITION BY body)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: NULL texts and texts without a letter."""
-    guessed = lang.with_language(docs, lang.train(docs.where(fold(4) != 2)), as_col="_language")
-    return guessed.where(F.col("_language.lang") != lang.UNKNOWN).select(*docs.columns)
+    """Drop documents in no recognisable language, and give those that stay without
+    a ``lang`` the predicted one.
+
+    Texts go to the workers with their ids alone; only the ids of documents to
+    drop or to label come back to the whole rows.  Without any labels to learn
+    from, documents with a letter stay as they are."""
+    ids = docs.select("doc_id", "text", F.col("lang").isNull().alias("open"))
+    guessed = lang.identify(ids.withColumn("id", F.struct("doc_id", "open")), lang.train(docs.where(fold(4) != 2)), id_col="id")
+    found = stored(guessed.where("NOT recognised OR id.open").groupBy("id.doc_id").agg(
+        F.min(F.when(F.col("lang") != lang.UNKNOWN, F.col("lang"))).alias("_lang"), F.bool_and("recognised").alias("_stays")), "languages")
+    labelled = docs.join(found, "doc_id", "left").where(F.coalesce("_stays", F.lit(True)))
+    return labelled.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 import math
 import random
 
-import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventforge.llm import languages
 
@@ -47,19 +47,15 @@ def test_held_out_texts_and_odd_rows(spark):
     parts = {"aa": ["ka", "lo", "mi", "pu"], "bb": ["str", "ent", "ung", "ö"], "cc": ["que", "lla", "ci", "ó"]}
     rows = [(i, k, " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(rng.randrange(3, 40))))
             for i, k in enumerate(rng.choices(sorted(parts), k=300))]
-    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").withColumn("language", pa_lit())
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").withColumn("score", F.lit("a column of this name"))
     model = languages.train(docs.where("doc_id % 3 > 0"))
-    got = languages.with_language(docs.where("doc_id % 3 = 0"), model, as_col="guess").select("lang", "guess.*").toPandas()
-    assert (got.iloc[:, 0] == got.iloc[:, 1]).mean() > 0.97
-    assert got["score"].between(0, 1).all()
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("É",)], "text string")
-    assert [r[0] for r in languages.with_language(odd, model).select("language.lang").collect()][:3] == ["und"] * 3
-    nothing = languages.train(docs.limit(0))
-    assert languages.with_language(odd, nothing).select("language.lang").distinct().collect()[0][0] == "und"
-    assert isinstance(languages.with_language(docs.limit(0), model).toPandas(), pd.DataFrame)
-
-
-def pa_lit():
-    from pyspark.sql import functions as F
-
-    return F.lit("a column of this name")
+    got = languages.identify(docs.where("doc_id % 3 = 0"), model).toPandas()
+    assert (got["lang"] == got["id"].map({r[0]: r[1] for r in rows})).mean() > 0.97
+    assert got["score"].between(0, 1).all() and got["recognised"].all()
+    odd = spark.createDataFrame([(0, None), (1, ""), (2, "12 !?"), (3, "ka lo" * 50_000), (4, "шла саша по шоссе " * 9)], "doc_id int, text string")
+    found = {r.id: (r.lang, r.recognised) for r in languages.identify(odd, model).collect()}
+    assert [found[i] for i in range(4)] == [("und", False)] * 3 + [("aa", True)] and not found[4][1]
+    nothing = languages.train(docs.withColumn("lang", F.lit(None).cast("string")))
+    unlabelled = {(r.id, r.lang, r.score, r.recognised) for r in languages.identify(odd, nothing).collect()}
+    assert unlabelled == {(i, "und", 0.0, i > 2) for i in range(5)}
+    assert languages.identify(docs.limit(0), model).collect() == []
