@@ -9,7 +9,8 @@ per use what counts as a number:
 * a *decimal* is an optional sign, digits with an optional point, and an
   optional exponent;
 * a *validation number* is a decimal or ``inf``, ``infinity`` or ``nan`` in any
-  case, which is what the API's float parse accepts.
+  case, with white space of any script around it, which is what the API's
+  float parse accepts.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 _WS = r"[ \t\n\r\f\x0B]*"
 INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}\z"
 DECIMAL_PATTERN = rf"^{_WS}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_WS}\z"
+# All white space of Unicode, and the four information separators.
+_ANY_WS = r"[\t-\r\x1c-\x20\x85\p{Z}]*"
 VALIDATION_PATTERN = (
-    rf"^{_WS}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    rf"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])){_WS}\z"
+    rf"^{_ANY_WS}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    rf"|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])){_ANY_WS}\z"
 )
 
 

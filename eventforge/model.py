@@ -18,13 +18,18 @@ HEADER_COLUMNS = ("Accept", "Host", "User_Agent")
 COMMON_COLUMNS = ("raw_event", "timestamp", "Accept", "Host", "User_Agent", "event_type")
 
 
+def column_of(key: str) -> str:
+    """The column that holds a JSON key: ``User-Agent`` is stored as ``User_Agent``."""
+    return key.replace("-", "_")
+
+
 @dataclass(frozen=True)
 class EventType:
     """One kind of event: how a request produces it and where it lands."""
 
     name: str                      # value of event_type
-    segments: tuple[str, ...]      # route pattern; "{x}" is a parameter
-    methods: tuple[str, ...]       # accepted HTTP methods (upper case)
+    segments: tuple[str, ...] = ()  # route pattern; "{x}" is a parameter
+    methods: tuple[str, ...] = ()  # accepted HTTP methods (upper case)
     fields: tuple[str, ...] = ()   # own fields, in payload and table order
     lowered: tuple[str, ...] = ()  # fields lower-cased before publishing
     table: str | None = None       # landed table, None when it lands nowhere
@@ -34,7 +39,7 @@ class EventType:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return COMMON_COLUMNS + self.fields
+        return COMMON_COLUMNS + tuple(map(column_of, self.fields))
 
 
 DEFAULT = EventType("default", (), ("GET", "HEAD"), outcome="default")

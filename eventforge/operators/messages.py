@@ -87,7 +87,7 @@ def land_rows(messages: DataFrame, et: EventType) -> DataFrame:
     for key, column in zip(model.HEADER_KEYS, model.HEADER_COLUMNS):
         cols.append(j.getField(key).alias(column))
     cols.append(j.getField("event_type").alias("event_type"))
-    cols += [j.getField(f).alias(f) for f in et.fields]
+    cols += [j.getField(f).alias(model.column_of(f)) for f in et.fields]
     return r.select(*cols)
 
 
@@ -98,7 +98,7 @@ def objects_with(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
     parsed = with_payload(messages, keys, "j")
     j = F.col("j")
     cols = ["partition", "offset", "timestamp"]
-    cols += [j.getField(k).alias(k.replace("-", "_")) for k in keys]
+    cols += [j.getField(k).alias(model.column_of(k)) for k in keys]
     return parsed.where(payload.is_object(j)).select(*cols)
 
 

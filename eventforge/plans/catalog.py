@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventforge import model
+from eventforge.functions import numbers, times
 from eventforge.functions.times import ensure_utc
+from eventforge.model import EventType
 from eventforge.sources import tables
 
 
@@ -34,9 +36,10 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def declare_table(spark: SparkSession, database: str, table: str, location: str) -> None:
+def declare_table(spark: SparkSession, database: str, table: str, location: str,
+                  event: EventType | None = None) -> None:
     """CREATE the external table if absent; raise SchemaMismatch if it exists with other columns."""
-    et = model.by_table(table)
+    et = event or model.by_table(table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
@@ -126,12 +129,13 @@ def sql(spark: SparkSession, text: str, database: str | None = None, views: bool
 
 
 # A typical analyst question, written against the views: swords bought per
-# year, through a derived table.
-SWORDS_PER_YEAR_QUERY = """
+# year, through a derived table.  Times and quantities are read by the library's
+# own rules, so a time of day alone has no year.
+SWORDS_PER_YEAR_QUERY = f"""
 SELECT year, SUM(quantity) AS num_swords_purchased
 FROM (
-    SELECT year(try_cast(timestamp AS timestamp)) AS year,
-           try_cast(regexp_extract(quantity, '^[ \\t\\n\\r\\f]*([+-]?[0-9]+)[ \\t\\n\\r\\f]*$', 1) AS int) AS quantity
+    SELECT year(CASE WHEN timestamp RLIKE r'{times.DATE_TIME}' THEN try_cast(timestamp AS timestamp) END) AS year,
+           try_cast(regexp_extract(quantity, r'{numbers.INTEGER_PATTERN}', 1) AS int) AS quantity
     FROM sword_purchases
 )
 GROUP BY year

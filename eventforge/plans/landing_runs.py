@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventforge import model
+from eventforge import land_events, model
 from eventforge.functions.times import ensure_utc
 from eventforge.plans import catalog
 from eventforge.sources import storage, tables
@@ -63,6 +63,17 @@ def fan_out_event_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def submit_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing application run for visits to the API's front page, with the
+    client's build as their own field; the table it lands, read by name."""
+    work = storage.run_folder(spark, "submit_landing_job")
+    database = catalog.database_for(work)
+    land_events.main(["--source", folder, "--event-type", "default", "--fields", "X-Client-Build",
+                      "--database", database, "--table", "visits", "--output", f"{work}/visits",
+                      "--checkpoint", f"{work}/checkpoint", "--once"], spark)
+    return spark.table(f"{database}.visits")
+
+
 def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine written as a checkpointed stream, read back."""
     ensure_utc(spark)

@@ -11,7 +11,7 @@ from eventforge.sources import tables
 # Reference SQL (DuckDB) for the request reports.  A request is one distinct
 # request_id; the path is cut at '?', split at '/', matched to a route, and
 # its parameters percent-decoded ('+' kept) before the rules run in order.
-_WS = r"[ \t\n\r\f\v]*"
+_WS = r"[\t-\r\x1c-\x20\x{85}\pZ]*"
 _NUM = rf"^{_WS}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))){_WS}$"
 
 

@@ -270,21 +270,11 @@ def select_alias(spark: SparkSession, folder: str) -> DataFrame:
     return s.select(F.col("color").alias("sword_color"), F.col("quantity").alias("sword_quantity"))
 
 
-# A derived table in FROM, as analysts write it: swords per year.
-DERIVED_TABLE_QUERY = """
-SELECT year, SUM(quantity) AS num_swords_purchased
-FROM (SELECT year(try_cast(timestamp AS timestamp)) AS year,
-             try_cast(regexp_extract(quantity, '^\\\\s*([+-]?[0-9]+)\\\\s*$', 1) AS int) AS quantity
-      FROM sword_purchases)
-GROUP BY year
-"""
-
-
 def derived_table(spark: SparkSession, folder: str) -> DataFrame:
     """Swords per year through a derived table in FROM, as analysts write it."""
     ensure_utc(spark)
     tables.landed(spark, folder, "sword_purchases").createOrReplaceTempView("sword_purchases")
-    return spark.sql(DERIVED_TABLE_QUERY)
+    return spark.sql(catalog.SWORDS_PER_YEAR_QUERY)
 
 
 def stream_checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,15 @@ the failure, when any one fails.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventforge import model
+from eventforge.model import EventType
 from eventforge.operators import messages as msg
 from eventforge.plans import catalog
 from eventforge.sources import storage
@@ -39,12 +42,15 @@ class Trigger:
 
 
 def start_landing(spark: SparkSession, messages: DataFrame, table: str, path: str, checkpoint: str,
-                  trigger: Trigger = Trigger(), database: str | None = None) -> StreamingQuery:
-    """Start the landing query of ``table`` (declaring the table first when a database is given)."""
+                  trigger: Trigger = Trigger(), database: str | None = None,
+                  event: EventType | None = None) -> StreamingQuery:
+    """Start the landing query of ``table`` (declaring the table first when a database is given).
+
+    ``event`` says what to land; without it, the event type that the table is named for."""
+    et = event or model.by_table(table)
     if database:
         storage.mkdirs(spark, path)
-        catalog.declare_table(spark, database, table, path)
-    et = model.by_table(table)
+        catalog.declare_table(spark, database, table, path, et)
     rows = msg.land_rows(messages, et)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).queryName(f"land_{table}"))
@@ -84,20 +90,22 @@ def start_fan_out(spark: SparkSession, source: DataFrame, layout: Layout, trigge
     return queries
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query stops; if one fails, stop the others and raise its error."""
+def await_all(spark: SparkSession, queries: list[StreamingQuery], look_every: float = 1.0) -> None:
+    """Wait until every query stops; if one fails, stop the others and raise its error.
+
+    Only these queries are looked at, so it doesn't matter what other queries of the
+    session do, or that some of these ended before the wait began."""
     pending = list(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
-            # Reset first: a query that ends from here on makes the next wait return at once.
-            spark.streams.resetTerminated()
-            for q in list(pending):
-                if not q.isActive:
-                    pending.remove(q)
-                    err = q.exception()
-                    if err is not None:
-                        raise RuntimeError(f"streaming query {q.name} failed: {err}")
+            for q in [q for q in pending if not q.isActive]:
+                pending.remove(q)
+                if q.exception() is not None:
+                    raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+            if pending:
+                # Returns as soon as this query ends; a failure is raised by the next look.
+                with suppress(StreamingQueryException):
+                    pending[0].awaitTermination(look_every)
     finally:
         for q in pending:
             if q.isActive:

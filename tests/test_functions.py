@@ -38,6 +38,7 @@ def test_finite_decimal(spark, text, want):
 VALIDATION = [("1", True, False), ("-1", True, True), ("-0", True, False), ("nan", True, False),
               ("-nan", True, False), ("NaN", True, False), ("inf", True, False), ("-Infinity", True, True),
               (" 2 ", True, False), ("1e3", True, False), ("-1e-3", True, True), ("fast", False, False),
+              ("\u00a02\u2003", True, False), ("\u2028-1\x1f", True, True), ("\u200b1", False, False),
               ("1_000", False, False), ("", False, False), (None, False, False), ("--1", False, False)]
 
 
