@@ -37,6 +37,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder.  Only for what the calling job itself made in this run."""
+    fs, p = _fs(spark, path)
+    if not fs.delete(p, True):
+        raise FileNotFoundError(path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's ``spark.checkpoint.dir``.
 
