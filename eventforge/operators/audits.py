@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventforge import model
 from eventforge.functions import numbers, payload, times
 from eventforge.operators import messages as msg
+from eventforge.operators import quantiles
 from eventforge.operators import sequences as seq
 from eventforge.operators.sequences import BUCKET
 
@@ -100,6 +101,18 @@ def offset_ranges(messages: DataFrame, block: int | None = None) -> DataFrame:
         F.col("gaps").cast("bigint"))
 
 
+def late_share_by_day(messages: DataFrame, block: int | None = None) -> DataFrame:
+    """Per UTC day on which messages were created: how many, how many of them arrived
+    late, their share, and their median lateness (NULL when none was late)."""
+    late = late_messages(messages, block).select(times.utc_day(F.col("timestamp")).alias("day"), "lateness_seconds")
+    all_days = messages.groupBy(times.utc_day(F.col("timestamp")).alias("day")).agg(F.count("*").alias("messages"))
+    counts = late.groupBy("day").agg(F.count("*").alias("late"))
+    medians = quantiles.interpolated(late, ["day"], "lateness_seconds", {"median_lateness_seconds": 0.5})
+    joined = all_days.join(counts, "day", "left").join(medians, "day", "left").withColumn("late", F.coalesce("late", F.lit(0)))
+    return joined.select("day", "messages", F.col("late").cast("bigint").alias("late_messages"),
+                         (F.col("late") / F.col("messages")).alias("late_share"), "median_lateness_seconds")
+
+
 def late_messages(messages: DataFrame, block: int | None = None) -> DataFrame:
     """Messages older than some message at a lower offset of the same partition.
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventforge.functions import times
+from eventforge.functions import numbers, times
+from eventforge.operators import quantiles
 from eventforge.operators import sequences as seq
+from eventforge.operators.purchases import purchase_rows
 
 
 def _timed(actions: DataFrame) -> DataFrame:
@@ -178,12 +180,54 @@ def members_daily(actions: DataFrame, width_micros: int | None = None) -> DataFr
     return cal.select("day", running.cast("bigint").alias("members"), "joins", "leaves")
 
 
+def closed_intervals(actions: DataFrame, width_micros: int | None = None) -> DataFrame:
+    """Periods in the guild that have ended, with their length: (Host, joined_at, left_at, seconds)."""
+    ended = membership_intervals(actions, width_micros).where(F.col("left_at").isNotNull())
+    return ended.select("Host", "joined_at", "left_at", times.seconds_between(F.col("left_at"), F.col("joined_at")).alias("seconds"))
+
+
+def duration_by_month(intervals: DataFrame) -> DataFrame:
+    """How long ended memberships lasted, per month of joining."""
+    rows = intervals.select(F.trunc("joined_at", "month").alias("joined_month"), "seconds")
+    spread = quantiles.interpolated(rows, ["joined_month"], "seconds", {
+        "lower_quartile_seconds": 0.25, "median_seconds": 0.5, "upper_quartile_seconds": 0.75})
+    sums = rows.groupBy("joined_month").agg(
+        F.count("*").alias("intervals"), F.min("seconds").alias("shortest_seconds"),
+        F.max("seconds").alias("longest_seconds"), F.avg("seconds").alias("mean_seconds"))
+    return sums.join(spread, "joined_month").select(
+        "joined_month", "intervals", "shortest_seconds", "lower_quartile_seconds", "median_seconds",
+        "upper_quartile_seconds", "longest_seconds", "mean_seconds")
+
+
+def purchases_with_state(swords: DataFrame, horses: DataFrame, actions: DataFrame,
+                         width_micros: int | None = None) -> DataFrame:
+    """Every purchase, and whether its player was in the guild at that moment.
+
+    The latest join or leave at or before a purchase decides, a leave if both have
+    that time.  Moments of purchases and of guild actions, one row for each player and
+    time, are put in one order per player and cut into ranges, and each purchase takes
+    the state of its moment."""
+    bought = purchase_rows(swords, horses).select(
+        "item", "Host", times.read_time(F.col("timestamp")).alias("purchased_at"),
+        numbers.integer_quantity(F.col("quantity")).alias("units"))
+    timed = bought.where(F.col("Host").isNotNull() & F.col("purchased_at").isNotNull())
+    # Of actions at one moment, "leave" is the greatest.
+    moments = timed.select("Host", F.col("purchased_at").alias("t"), F.lit(None).cast("string").alias("action")).unionByName(
+        _usable(actions)).groupBy("Host", "t").agg(F.max("action").alias("action"))
+    state = F.when(F.col("action").isNotNull(), F.struct("t", "action"))
+    ranged = seq.bucketed(moments, ["Host"], [F.unix_micros("t")], _fixed(width_micros)).withColumn("_state", state)
+    upto = seq.local_window(["Host"], [F.unix_micros("t")]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = seq.with_prior(ranged.withColumn("_own", F.max("_state").over(upto)), ["Host"], {"_earlier": ("max", F.max("_state"))})
+    member = F.coalesce(F.coalesce("_own", "_earlier")["action"] == "join", F.lit(False))
+    states = known.select("Host", F.col("t").alias("purchased_at"), member.alias("in_guild"))
+    columns = ["item", "Host", "purchased_at", "units", "in_guild"]
+    rest = bought.where(F.col("Host").isNull() | F.col("purchased_at").isNull()).withColumn("in_guild", F.lit(None).cast("boolean"))
+    return timed.join(states, ["Host", "purchased_at"]).select(columns).unionByName(rest.select(columns))
+
+
 def status_purchases(actions: DataFrame, swords: DataFrame, horses: DataFrame) -> DataFrame:
     """Sword and horse buying of players grouped by their latest guild action
     ('join', 'leave', or 'none' for anything else or no guild row)."""
-    from eventforge.functions import numbers
-    from eventforge.operators.purchases import purchase_rows
-
     buyers = purchase_rows(swords, horses).where(F.col("Host").isNotNull())
     u = numbers.units(F.col("quantity"))
     per_player = buyers.groupBy("Host").agg(

@@ -120,6 +120,43 @@ def purchase_messages(messages: DataFrame) -> DataFrame:
     return objs.withColumn("units", numbers.integer_quantity(F.col("quantity")))
 
 
+def next_event_counts(messages: DataFrame, width_micros: int | None = None) -> DataFrame:
+    """How often each event type is followed by each other, per player in order of
+    time, partition and offset; NULL follows a player's last message.
+
+    A player's messages are cut into ordered ranges.  The last message of a range is
+    followed by the first of the player's next one."""
+    rows = msg.player_messages(messages).where(F.col("event_type").isin(*(t.name for t in model.EVENT_TYPES)))
+    rows = rows.select("Host", "timestamp", "partition", "offset", "event_type")
+    order = [F.unix_micros("timestamp"), F.col("partition"), F.col("offset")]
+    fixed = None if width_micros is None else seq.time_bucket(F.col("timestamp"), width_micros)
+    ranged = seq.bucketed(rows, ["Host"], order, fixed)
+    ranged = ranged.withColumn("_next", F.lead("event_type").over(seq.local_window(["Host"], order)))
+    first = F.min(F.struct("timestamp", "partition", "offset", "event_type"))
+    followed = seq.with_prior(ranged, ["Host"], {"_after": ("last", first)}, later=True)
+    pairs = followed.groupBy("event_type", F.coalesce("_next", "_after.event_type").alias("next_event_type"), "Host").agg(
+        F.count("*").alias("n"))
+    return pairs.groupBy("event_type", "next_event_type").agg(F.sum("n").alias("events"), F.count("*").alias("players"))
+
+
+def retention(messages: DataFrame) -> DataFrame:
+    """Per month in which players were first seen, and each month from then to the
+    last of the topic: how many of them were active.
+
+    A player's months are a short list, so each player is one row after the first
+    aggregation; the rest works on a row per pair of months."""
+    months = msg.player_messages(messages).groupBy("Host").agg(F.collect_set(F.trunc("timestamp", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")).groupBy(
+        "cohort_month", "month").agg(F.count("*").alias("active_players"))
+    last = active.withColumn("_last", F.max("month").over(Window.partitionBy()))
+    cohorts = last.where("month = cohort_month").select(
+        "cohort_month", F.col("active_players").alias("cohort_players"),
+        F.explode(F.sequence("cohort_month", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return cohorts.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"), "cohort_players",
+        F.coalesce("active_players", F.lit(0)).cast("bigint").alias("active_players"))
+
+
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 

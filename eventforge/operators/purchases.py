@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventforge.functions import numbers, payload, times
+from eventforge.operators import quantiles
 
 SIZES = ("small", "medium", "large")
 QUANTILES = (0.5, 0.9, 0.99)
@@ -169,25 +170,15 @@ def horse_speed_by_size(horses: DataFrame) -> DataFrame:
 def approx_quantity_quantiles(swords: DataFrame, horses: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of integer quantities per item.
 
-    Quantities are integers with few distinct values, so the values are first
-    counted per (item, value) -- a combinable aggregate, one partial row per
-    value and task -- and the percentiles are read off the cumulative counts
-    of that histogram.  The answer is exact (rank ceil(p * n)), and no task
-    ever merges one sketch per input split, which a sketch aggregate over only
-    two groups would do.  The histogram holds one row per distinct value.
+    The answer is exact (rank ceil(p * n)): equal quantities are counted together and
+    the percentiles read off their running counts, so no task merges one sketch per
+    input split, as a sketch aggregate over only two groups would.
     """
-    p = purchase_rows(swords, horses)
     units = numbers.integer_quantity(F.col("quantity"))
-    hist = (p.select("item", units.alias("v")).where(F.col("v").isNotNull())
-            .groupBy("item", "v").agg(F.count(F.lit(1)).alias("c")))
-    by_value = Window.partitionBy("item").orderBy("v")
-    hist = hist.select(
-        "item", "v",
-        F.sum("c").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum("c").over(Window.partitionBy("item")).alias("n"))
-    aggs = [F.min(F.when(F.col("cum") >= F.ceil(F.lit(q) * F.col("n")), F.col("v"))).cast("int").alias(name)
+    values = purchase_rows(swords, horses).select("item", units.alias("v")).where(F.col("v").isNotNull())
+    aggs = [F.min(F.when(F.col("upto") >= F.ceil(F.lit(q) * F.col("total")), F.col("v"))).cast("int").alias(name)
             for q, name in zip(QUANTILES, ("q50", "q90", "q99"))]
-    return hist.groupBy("item").agg(*aggs, F.max("n").cast("bigint").alias("values"))
+    return quantiles.ranked(values, ["item"], "v").groupBy("item").agg(*aggs, F.max("total").cast("bigint").alias("values"))
 
 
 def sample_purchases(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

@@ -68,9 +68,10 @@ def local_window(keys: Sequence[str], order: Sequence[Column]) -> Window:
     return Window.partitionBy(*keys, BUCKET).orderBy(*order)
 
 
-def with_prior(df: DataFrame, keys: Sequence[str], summaries: dict[str, tuple[str, Column]]) -> DataFrame:
+def with_prior(df: DataFrame, keys: Sequence[str], summaries: dict[str, tuple[str, Column]],
+               later: bool = False) -> DataFrame:
     """Join to each row, for every summary, the combination over earlier buckets
-    of the same keys.
+    of the same keys, or over later ones.
 
     ``summaries`` maps an output name to (kind, per-bucket aggregate):
     ``sum`` adds the aggregates of all earlier buckets (NULL when there are
@@ -79,7 +80,7 @@ def with_prior(df: DataFrame, keys: Sequence[str], summaries: dict[str, tuple[st
     """
     aggs = [expr.alias(f"_b_{name}") for name, (_kind, expr) in summaries.items()]
     per_bucket = df.groupBy(*keys, BUCKET).agg(*aggs)
-    ordered = Window.partitionBy(*keys).orderBy(BUCKET)
+    ordered = Window.partitionBy(*keys).orderBy(F.desc(BUCKET) if later else BUCKET)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     cols = [*keys, BUCKET]
     for name, (kind, _expr) in summaries.items():

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventforge.functions.times import ensure_utc
 from eventforge.operators import guild
+from eventforge.plans import catalog
 from eventforge.plans.reference_sql import int_of, time_of
-from eventforge.sources import tables
+from eventforge.sources import storage, tables
 
 T_ = time_of('"timestamp"')
 USABLE = f"""
@@ -41,6 +42,23 @@ LATEST = f"""
     FROM c LEFT JOIN ranked l ON c.Host = l.Host AND l.rn = 1
 """
 
+GUILD_MEMBERSHIP_DURATION_SQL = f"""
+SELECT CAST(date_trunc('month', joined_at) AS DATE) AS joined_month, COUNT(*) AS intervals, MIN(s) AS shortest_seconds,
+       quantile_cont(s, 0.25) AS lower_quartile_seconds, quantile_cont(s, 0.5) AS median_seconds,
+       quantile_cont(s, 0.75) AS upper_quartile_seconds, MAX(s) AS longest_seconds, AVG(s) AS mean_seconds
+FROM (SELECT joined_at, (epoch_us(left_at) - epoch_us(joined_at)) / 1000000.0 AS s FROM ({INTERVALS}) WHERE left_at IS NOT NULL)
+GROUP BY 1
+"""
+_PURCHASE = f'Host, {T_} AS purchased_at, {int_of("quantity")} AS units'
+PURCHASES_WITH_GUILD_STATE_SQL = f"""
+WITH p AS (SELECT 'sword' AS item, {_PURCHASE} FROM sword_purchases
+           UNION ALL SELECT 'horse', {_PURCHASE} FROM horse_purchases),
+s AS (SELECT Host, t, MAX(action) AS action FROM ({USABLE}) GROUP BY Host, t)
+SELECT item, p.Host, purchased_at, units,
+       CASE WHEN p.Host IS NOT NULL AND purchased_at IS NOT NULL THEN COALESCE(action = 'join', false) END AS in_guild
+FROM p ASOF LEFT JOIN s ON p.Host = s.Host AND p.purchased_at >= s.t
+"""
+
 GUILD_ACTIONS_BY_TYPE_SQL = "SELECT action, COUNT(*) AS actions FROM guild_actions GROUP BY action"
 
 GUILD_ACTIONS_BY_MONTH_SQL = f"""
@@ -132,3 +150,21 @@ def guild_status_purchases(spark: SparkSession, folder: str) -> DataFrame:
     swords = tables.landed(spark, folder, "sword_purchases")
     horses = tables.landed(spark, folder, "horse_purchases")
     return guild.status_purchases(actions, swords, horses)
+
+
+def guild_membership_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """How long ended guild memberships lasted, per month of joining.  The ended
+    memberships themselves are written to a table, from which the report is made."""
+    actions = _actions(spark, folder)
+    work = storage.run_folder(spark, "guild_membership_duration")
+    database = catalog.database_for(work)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    guild.closed_intervals(actions).write.option("path", f"{work}/ended_memberships").saveAsTable(f"{database}.ended_memberships")
+    return guild.duration_by_month(spark.table(f"{database}.ended_memberships"))
+
+
+def purchases_with_guild_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with whether its player was in the guild at that moment."""
+    actions = _actions(spark, folder)
+    swords, horses = (tables.landed(spark, folder, t) for t in ("sword_purchases", "horse_purchases"))
+    return guild.purchases_with_state(swords, horses, actions)

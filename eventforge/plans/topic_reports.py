@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventforge import model
 from eventforge.functions.times import ensure_utc
-from eventforge.operators import audits, messages, players
+from eventforge.operators import audits, forecast, messages, players
 from eventforge.sources import tables
 
 PARTITION_OFFSET_RANGES_SQL = """
@@ -28,6 +28,16 @@ FROM (SELECT "partition", "offset", "timestamp",
 WHERE "timestamp" < max_earlier
 """
 
+LATE_MESSAGE_SHARE_BY_DAY_SQL = f"""
+WITH l AS (SELECT CAST("timestamp" AS DATE) AS day, COUNT(*) AS n, quantile_cont(lateness_seconds, 0.5) AS median
+           FROM ({LATE_MESSAGES_SQL}) GROUP BY 1)
+SELECT day, messages, COALESCE(n, 0) AS late_messages, COALESCE(n, 0) / messages AS late_share, median AS median_lateness_seconds
+FROM (SELECT CAST("timestamp" AS DATE) AS day, COUNT(*) AS messages FROM topic_messages GROUP BY 1) LEFT JOIN l USING (day)
+"""
+
+#: As of when the return forecast is made.
+FORECAST_CUTOFF = "2024-12-01 00:00:00"
+
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
@@ -116,3 +126,23 @@ def custom_event_filter(spark: SparkSession, folder: str) -> DataFrame:
     from eventforge.operators import custom
     topic = _topic(spark, folder)
     return custom.filter_raw(topic, custom.sends_client_build).select("partition", "offset", "value", "timestamp")
+
+
+def late_message_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's messages that arrived late, and their median lateness."""
+    return audits.late_share_by_day(_topic(spark, folder))
+
+
+def next_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What players do next: how often each event type is followed by each other."""
+    return players.next_event_counts(_topic(spark, folder))
+
+
+def player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the players first seen in a month are active in each later month."""
+    return players.retention(_topic(spark, folder))
+
+
+def player_return_forecast(spark: SparkSession, folder: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
+    """How likely each player is to come back within 30 days of the cutoff, and whether they did."""
+    return forecast.return_forecast(_topic(spark, folder), cutoff)
