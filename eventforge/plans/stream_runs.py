@@ -35,7 +35,7 @@ def purchases_sliding_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases and units in one-hour windows sliding every 15 minutes, from the stream."""
     work = _prep(spark, "purchases_sliding_hour")
     q, table = incremental.start_purchases_sliding_hour(
-        spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
+        spark, tables.stream_topic(spark, folder), f"{work}/checkpoint", ONCE)
     landing.await_all(spark, [q])
     return table.read()
 
@@ -44,7 +44,7 @@ def stream_player_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per-player inventory kept up to date from the stream."""
     work = _prep(spark, "stream_player_inventory")
     q, table = incremental.start_player_inventory(
-        spark, tables.stream_topic(spark, folder), f"{work}/tables", f"{work}/checkpoint", ONCE)
+        spark, tables.stream_topic(spark, folder), f"{work}/checkpoint", ONCE)
     landing.await_all(spark, [q])
     return table.read()
 

@@ -1,23 +1,19 @@
 """Reports kept up to date from the topic stream.
 
-Counting queries use Spark's streaming aggregation: its state store holds
-the running aggregate per key, checkpointed with the query, and the update
-output mode hands each micro-batch only the keys whose values changed, with
-their new totals.  No watermark is set: a message days late still counts in
-its own window.  What a micro-batch writes is proportional to what it
-changed:
-
-* per-window tables and the per-player inventory are append-only change
-  logs (one folder per batch with the keys it changed), read as the latest
-  row per key;
-* distinct players per window are the first sightings of (window, type,
-  player), kept once by a streaming de-duplication and appended through the
-  exactly-once file sink.
+Each report is a streaming aggregation.  Its values live in Spark's state store, a
+table keyed by the grouping columns that every micro-batch updates in place and that is
+checkpointed with the query.  So a batch costs as much as the keys it changes, a
+restart neither loses nor repeats a message, and nothing has to be logged, merged or
+expired beside it.  ``StateTable.read`` gives the table as of the last finished batch,
+also from other sessions and while the query runs.  No watermark is set: a message
+days late still counts in its own window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,29 +21,34 @@ from pyspark.sql.streaming import StreamingQuery
 from eventforge import model
 from eventforge.operators import messages as msg
 from eventforge.operators import players
-from eventforge.streaming.keyed_table import ChangeLog
-from eventforge.streaming.landing import Trigger
+from eventforge.sources import storage
+from eventforge.streaming.landing import Trigger, await_all
 
 COUNTED_EVENTS = tuple(et.name for et in model.EVENT_TYPES)
+WINDOW = ["window_start TIMESTAMP", "event_type STRING"]
+
+
+class StateTable:
+    """The values that a streaming aggregation holds, by key.
+
+    ``columns`` are the keys and then the aggregates, in the order of the query, as
+    ``name TYPE``."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, columns: Sequence[str]):
+        self.spark, self.checkpoint, self.columns = spark, checkpoint, columns
+
+    def read(self) -> DataFrame:
+        if not storage.list_names(self.spark, f"{self.checkpoint}/commits"):
+            return self.spark.createDataFrame([], ", ".join(self.columns))
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        # The aggregates are named by their functions, so two sums can only be told apart by place.
+        return state.select("key.*", F.inline(F.array("value"))).toDF(*(c.split()[0] for c in self.columns))
+
 
-SLIDING_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("units", T.LongType()),
-])
-INVENTORY_SCHEMA = T.StructType([
-    T.StructField("Host", T.StringType()),
-    T.StructField("swords", T.LongType()),
-    T.StructField("horses", T.LongType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("last_purchase_at", T.TimestampType()),
-])
-
-
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, sink) -> StreamingQuery:
-    writer = (df.writeStream.outputMode("update").queryName(name)
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+def start_table(table: DataFrame, name: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Keep the aggregation ``table`` up to date in its state.  Nothing else is written."""
+    writer = (table.writeStream.outputMode("update").queryName(name).format("noop")
+              .option("checkpointLocation", checkpoint))
     return trigger.apply(writer).start()
 
 
@@ -70,101 +71,78 @@ def hourly_from_hosts(per_host: DataFrame) -> DataFrame:
         F.sum("events").cast("bigint").alias("events"), F.count("Host").alias("players"))
 
 
-HOURLY_EVENTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("events", T.LongType()),
-])
+def _per_window(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 class HourlyCounts:
-    """Where the hourly event counts live, and how to read them."""
+    """Hourly events and distinct players, each a table of its own by hour and event type."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.players_path = f"{root}/hourly_players"
-        self.events = ChangeLog(spark, f"{root}/hourly_events", ["window_start", "event_type"],
-                                HOURLY_EVENTS_SCHEMA)
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.events = StateTable(spark, f"{checkpoint}/events", [*WINDOW, "events BIGINT"])
+        self.players = StateTable(spark, f"{checkpoint}/players", [*WINDOW, "players BIGINT"])
 
     def read(self) -> DataFrame:
         """(window_start, event_type, events, players) for every window with messages."""
-        sightings = T.StructType([T.StructField("window_start", T.TimestampType()),
-                                  T.StructField("event_type", T.StringType()),
-                                  T.StructField("Host", T.StringType())])
-        players = (self.spark.read.schema(sightings).parquet(self.players_path).where(F.col("Host").isNotNull())
-                   .groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("players")))
-        out = self.events.read().join(players, ["window_start", "event_type"], "left")
-        return out.select("window_start", "event_type", "events",
-                          F.coalesce("players", F.lit(0)).cast("bigint").alias("players"))
+        both = self.events.read().join(self.players.read(), ["window_start", "event_type"], "left")
+        return both.withColumn("players", F.coalesce("players", F.lit(0)).cast("bigint"))
 
 
 def start_hourly_event_counts(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
                               trigger: Trigger = Trigger()) -> tuple[list[StreamingQuery], HourlyCounts]:
     """Keep hourly event counts and distinct players up to date, exactly.
 
-    Two queries share the source.  One counts messages per (hour, type) in
-    the state store and logs the new totals of the windows a batch changed.
-    The other keeps each (hour, type, player) once with a streaming
-    de-duplication and appends the first sightings through the exactly-once
-    file sink; distinct players per window are counted from that log when
-    read.  Each micro-batch costs as much as its own messages.
-    """
-    out = HourlyCounts(spark, root)
-    rows = hourly_messages(messages)
-    counts = rows.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    q_events = _start(counts, "hourly_event_counts", f"{checkpoint}/events", trigger, out.events.append)
-    firsts = rows.dropDuplicates(["window_start", "event_type", "Host"])
-    w = (firsts.writeStream.format("parquet").outputMode("append").queryName("hourly_players")
-         .option("checkpointLocation", f"{checkpoint}/players"))
-    q_players = trigger.apply(w).start(out.players_path)
-    return [q_events, q_players], out
+    One query counts messages.  Another passes on each player's first message of an
+    hour and type, through files under ``root``, and a third counts those.  With a
+    run-once trigger, the third starts when the second is done."""
+    rows, firsts = hourly_messages(messages), f"{root}/hourly_players"
+    events = start_table(_per_window(rows), "hourly_event_counts", f"{checkpoint}/events", trigger)
+    first = rows.where(F.col("Host").isNotNull()).dropDuplicates(["window_start", "event_type", "Host"])
+    storage.mkdirs(spark, firsts)
+    sightings = trigger.apply(first.writeStream.format("parquet").outputMode("append").queryName("hourly_sightings")
+                              .option("checkpointLocation", f"{checkpoint}/sightings")).start(firsts)
+    if trigger.run_once:
+        await_all(spark, [sightings])
+    seen = spark.readStream.schema(T.StructType([*first.schema.fields])).parquet(firsts)
+    players_query = start_table(_per_window(seen), "hourly_players", f"{checkpoint}/players", trigger)
+    return [events, sightings, players_query], HourlyCounts(spark, checkpoint)
 
 
 # --- purchases in sliding hours ------------------------------------------
 
 def sliding_purchases(messages: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Purchases and units per event type and window; quantities that are no integers add nothing."""
     p = players.purchase_messages(messages)
-    w = F.window(F.col("timestamp"), length, slide)
-    return p.groupBy(w.alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-    ).select(F.col("w.start").alias("window_start"), "event_type", "purchases", "units")
+    start = F.window(F.col("timestamp"), length, slide).getField("start")
+    return p.select(start.alias("window_start"), "event_type", F.coalesce("units", F.lit(0)).cast("bigint").alias("units")).groupBy(
+        "window_start", "event_type").agg(F.count(F.lit(1)).alias("purchases"), F.sum("units").alias("units"))
 
 
-def start_purchases_sliding_hour(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                                 trigger: Trigger = Trigger()) -> tuple[StreamingQuery, ChangeLog]:
-    """Keep purchases and units per sliding hour; each batch logs the windows it changed."""
-    table = ChangeLog(spark, f"{root}/purchases_sliding_hour", ["window_start", "event_type"], SLIDING_SCHEMA)
-    q = _start(sliding_purchases(messages), "purchases_sliding_hour", checkpoint, trigger, table.append)
-    return q, table
+def start_purchases_sliding_hour(spark: SparkSession, messages: DataFrame, checkpoint: str,
+                                 trigger: Trigger = Trigger()) -> tuple[StreamingQuery, StateTable]:
+    """Keep purchases and units per sliding hour up to date."""
+    q = start_table(sliding_purchases(messages), "purchases_sliding_hour", checkpoint, trigger)
+    return q, StateTable(spark, checkpoint, [*WINDOW, "purchases BIGINT", "units BIGINT"])
 
 
 # --- player inventory ----------------------------------------------------
 
 def inventory(messages: DataFrame) -> DataFrame:
+    """Per player: swords, horses, purchases and the time of the last one."""
     p = players.purchase_messages(messages).where(F.col("Host").isNotNull())
-    u = F.coalesce(F.col("units"), F.lit(0))
+
+    def bought(event: str) -> Column:
+        own = F.when(F.col("event_type") == event, F.col("units"))
+        return F.sum(F.coalesce(own, F.lit(0)).cast("bigint"))
+
     return p.groupBy("Host").agg(
-        F.sum(F.when(F.col("event_type") == model.SWORD.name, u).otherwise(0)).cast("bigint").alias("swords"),
-        F.sum(F.when(F.col("event_type") == model.HORSE.name, u).otherwise(0)).cast("bigint").alias("horses"),
-        F.count(F.lit(1)).alias("purchases"),
-        F.max("timestamp").alias("last_purchase_at"),
-    )
-
-
-def start_player_inventory(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                           trigger: Trigger = Trigger(),
-                           snapshot_every: int = 360) -> tuple[StreamingQuery, ChangeLog]:
-    """Keep per-player totals in the state store; log each batch's changed
-    players, so a micro-batch writes only the players it touched.  Every
-    ``snapshot_every`` batches (an hour at 10-second triggers) the log is
-    folded into a snapshot, which bounds what a read scans."""
-    table = ChangeLog(spark, f"{root}/player_inventory", ["Host"], INVENTORY_SCHEMA)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-        if (batch_id + 1) % snapshot_every == 0:
-            table.snapshot()
-
-    q = _start(inventory(messages), "player_inventory", checkpoint, trigger, sink)
-    return q, table
+        bought(model.SWORD.name).alias("swords"), bought(model.HORSE.name).alias("horses"),
+        F.count(F.lit(1)).alias("purchases"), F.max("timestamp").alias("last_purchase_at"))
+
+
+def start_player_inventory(spark: SparkSession, messages: DataFrame, checkpoint: str,
+                           trigger: Trigger = Trigger()) -> tuple[StreamingQuery, StateTable]:
+    """Keep each player's totals up to date."""
+    q = start_table(inventory(messages), "player_inventory", checkpoint, trigger)
+    return q, StateTable(spark, checkpoint, ["Host STRING", "swords BIGINT", "horses BIGINT", "purchases BIGINT",
+                                             "last_purchase_at TIMESTAMP"])

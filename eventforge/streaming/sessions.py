@@ -1,23 +1,15 @@
-"""Player sessions kept from the topic stream in Spark's state store.
-
-Each player's sessions live in the state store (RocksDB with the session
-builder's settings), keyed by player
-and checkpointed with the query, so a restart resumes them.  Every
-micro-batch merges the player's new events into them, late ones included: a
-message placed between two sessions may join them.  A micro-batch costs as
-much as the players it touches, not the whole table.
-
-By default no message is ever too late, so every session stays in the state
-and may still change.  With ``lateness`` set, the watermark trails the latest
-event time by that much; a session whose end plus the gap lies before the
-watermark can no longer change, is written as final and leaves the state.
-Spark then drops messages older than the watermark, so use it only where
-such messages may be ignored.
-
-Each batch writes the final sessions it closed and the current sessions of
-the players it touched, each to a folder of its own per batch (rewriting a
-batch's folder on a replay gives the same rows).  Reading takes every final
-session and each player's latest sessions.
+"""Player sessions kept from the topic stream.
+
+A session is a player's events without a pause of more than the gap.  Each player's
+sessions live in Spark's state store, checkpointed with the query, and every
+micro-batch merges the player's new events into them.  No message is ever too late: one
+that falls between two sessions may join them.
+
+A session is closed once the gap has passed since its end.  It is then written to the
+table of closed sessions, exactly once, by a batch that brings the player new events or
+by a timer.  If a late message changes a closed session, the session is written again:
+of a player's rows that overlap, the last one written holds.  ``SessionTables.read``
+gives all sessions as they are now, from the state.
 """
 
 from __future__ import annotations
@@ -26,43 +18,36 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-
-import eventforge
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+import eventforge
 from eventforge.operators import players
 from eventforge.sources import storage
-from eventforge.streaming.keyed_table import BATCH_COLUMN
 from eventforge.streaming.landing import Trigger
 
-OUTPUT = T.StructType([
+CLOSED = T.StructType([
     T.StructField("Host", T.StringType()),
     T.StructField("session_start", T.TimestampType()),
     T.StructField("session_end", T.TimestampType()),
     T.StructField("events", T.LongType()),
-    T.StructField("is_open", T.BooleanType()),
-])
-STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
 ])
+#: Microseconds, except for counts; ``written`` says which sessions are in the table of closed ones.
+STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, written array<boolean>"
 
 
-def merge_items(items: list[tuple[int, int, int]], gap_us: int) -> list[tuple[int, int, int]]:
-    """Merge (start, end, events) items, in microseconds, into sessions: an
+def merge_items(items: list[tuple], gap_us: int) -> list[tuple]:
+    """Merge (start, end, events, written) items, in microseconds, into sessions: an
     item starting more than ``gap_us`` after the latest end so far opens a
-    new session."""
-    out: list[list[int]] = []
-    for start, end, n in sorted(items):
+    new session.  A session made of several items isn't written yet."""
+    out: list[list] = []
+    for start, end, n, written in sorted(items):
         if out and start - out[-1][1] <= gap_us:
-            out[-1][1] = max(out[-1][1], end)
-            out[-1][2] += n
+            out[-1] = [out[-1][0], max(out[-1][1], end), out[-1][2] + n, False]
         else:
-            out.append([start, end, n])
+            out.append([start, end, n, written])
     return [tuple(s) for s in out]
 
 
@@ -83,91 +68,63 @@ def short_sessions(events: DataFrame, gap_us: int) -> DataFrame:
     return events.mapInPandas(merge, "Host string, start timestamp, end timestamp, events long")
 
 
-def _step(gap_us: int, closes: bool):
+def _step(gap_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        host = key[0]
-        items: list[tuple[int, int, int]] = []
-        if state.exists:
-            starts, ends, counts = state.get
-            items = list(zip(starts, ends, counts))
+        items = list(zip(*state.get, strict=True)) if state.exists else []
         for pdf in batches:
             start, end = (pdf[c].to_numpy(dtype="datetime64[us]").astype("int64").tolist() for c in ("start", "end"))
-            items.extend(zip(start, end, pdf["events"].tolist(), strict=True))
-        sessions = merge_items(items, gap_us)
-        watermark_us = state.getCurrentWatermarkMs() * 1000 if closes else None
-        final = [s for s in sessions if closes and s[1] + gap_us < watermark_us]
-        still_open = [s for s in sessions if not closes or s[1] + gap_us >= watermark_us]
+            items.extend(zip(start, end, pdf["events"].tolist(), [False] * len(pdf), strict=True))
+        sessions, now = merge_items(items, gap_us), state.getCurrentProcessingTimeMs() * 1000
+        closed = [s for s in sessions if not s[3] and s[1] + gap_us < now]
+        still_open = [s[1] for s in sessions if s[1] + gap_us >= now]
+        state.update(tuple(map(list, zip(*((*s[:3], s[1] + gap_us < now) for s in sessions), strict=True))))
         if still_open:
-            state.update(([s[0] for s in still_open], [s[1] for s in still_open], [s[2] for s in still_open]))
-            if closes:
-                state.setTimeoutTimestamp(min(s[1] for s in still_open) // 1000 + gap_us // 1000 + 1)
-        else:
-            state.remove()
-        rows = [(s[0], s[1], s[2], False) for s in final] + [(s[0], s[1], s[2], True) for s in still_open]
-        if not still_open:
-            rows.append((None, None, 0, True))   # marks "no open sessions left"
-        starts, ends, counts, flags = zip(*rows)
-        yield pd.DataFrame({
-            "Host": [host] * len(rows),
-            "session_start": pd.to_datetime(pd.Series(starts, dtype="float64"), unit="us"),
-            "session_end": pd.to_datetime(pd.Series(ends, dtype="float64"), unit="us"),
-            "events": pd.Series(counts, dtype="int64"),
-            "is_open": pd.Series(flags, dtype="bool"),
-        })
+            state.setTimeoutDuration(max(1, (min(still_open) + gap_us - now) // 1000 + 1))
+        if closed:
+            starts, ends, counts, _ = zip(*closed, strict=True)
+            yield pd.DataFrame({"Host": key[0], "session_start": pd.to_datetime(pd.Series(starts), unit="us"),
+                                "session_end": pd.to_datetime(pd.Series(ends), unit="us"), "events": pd.Series(counts)})
     return step
 
 
 class SessionTables:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.final_path = f"{root.rstrip('/')}/final_sessions"
-        self.open_path = f"{root.rstrip('/')}/open_sessions"
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            cols = ["Host", "session_start", "session_end", "events"]
-            (batch.where(~F.col("is_open")).select(*cols).write.mode("overwrite")
-             .parquet(f"{self.final_path}/{BATCH_COLUMN}={batch_id}"))
-            (batch.where(F.col("is_open")).select(*cols).write.mode("overwrite")
-             .parquet(f"{self.open_path}/{BATCH_COLUMN}={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    def _read(self, path: str) -> DataFrame:
-        schema = T.StructType([*OUTPUT.fields[:4], T.StructField(BATCH_COLUMN, T.LongType())])
-        if not storage.list_names(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+    """The closed sessions written so far, and all sessions as they are now."""
+
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str):
+        self.spark, self.checkpoint = spark, checkpoint
+        self.closed_path = f"{root.rstrip('/')}/closed_sessions"
+
+    def closed(self) -> DataFrame:
+        return self.spark.read.schema(CLOSED).parquet(self.closed_path)
 
     def read(self) -> DataFrame:
-        """Every final session, and each player's open sessions as last written."""
-        final = self._read(self.final_path).drop(BATCH_COLUMN)
-        opened = self._read(self.open_path)
-        latest = opened.groupBy("Host").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-        current = (opened.join(latest, ["Host", BATCH_COLUMN], "left_semi")
-                   .where(F.col("session_start").isNotNull()).drop(BATCH_COLUMN))
-        return final.unionByName(current)
+        """(Host, session_start, session_end, events) of every session, open ones included."""
+        if not storage.list_names(self.spark, f"{self.checkpoint}/commits"):
+            return self.spark.createDataFrame([], CLOSED)
+        state = self.spark.read.format("statestore").load(self.checkpoint).select("key.*", "value.groupState.*")
+        one = F.explode(F.arrays_zip("starts", "ends", "counts")).alias("s")
+        return state.select("Host", one).select(
+            "Host", F.timestamp_micros("s.starts").alias("session_start"),
+            F.timestamp_micros("s.ends").alias("session_end"), F.col("s.counts").alias("events"))
 
 
 def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,
-                          trigger: Trigger = Trigger(), lateness: str | None = None,
+                          trigger: Trigger = Trigger(),
                           gap_micros: int = players.SESSION_GAP_MICROS) -> tuple[StreamingQuery, SessionTables]:
     """Start the sessions query; returns it and the tables it writes.
 
-    Backfills over long histories should bound the micro-batch size
+    A run-once trigger takes all new input in one batch.  Backfills over long
+    histories should use an interval and bound the micro-batch size
     (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``): a batch hands each
     player's new short sessions to one task.
     """
     eventforge.ship_to_workers()
-    out = SessionTables(spark, root)
+    out = SessionTables(spark, root, checkpoint)
     events = short_sessions(players.player_events(messages), gap_micros)
-    timeout = GroupStateTimeout.NoTimeout
-    if lateness:
-        events = events.withWatermark("end", lateness)
-        timeout = GroupStateTimeout.EventTimeTimeout
     sessions = events.groupBy("Host").applyInPandasWithState(
-        _step(gap_micros, bool(lateness)), OUTPUT, STATE, "update", timeout)
-    writer = (sessions.writeStream.outputMode("update").queryName("player_sessions")
-              .option("checkpointLocation", checkpoint).foreachBatch(out.write))
-    return trigger.apply(writer).start(), out
+        _step(gap_micros), CLOSED, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    writer = (sessions.writeStream.format("parquet").outputMode("append").queryName("player_sessions")
+              .option("checkpointLocation", checkpoint))
+    # The timers always ask for one more batch, so a trigger that ends when there is nothing left never would.
+    writer = writer.trigger(once=True) if trigger.run_once else trigger.apply(writer)
+    return writer.start(out.closed_path), out

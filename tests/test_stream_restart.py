@@ -2,15 +2,18 @@
 and micro-batches in any number give the batch result."""
 
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventforge import model
 from eventforge.operators import messages as msg
 from eventforge.operators import players
+from eventforge.operators import requests as batch_requests
 from eventforge.sources import tables
-from eventforge.streaming import incremental, landing, sessions
+from eventforge.streaming import incremental, landing, requests, sessions
 from tests.compare import spark_bag
 
 ONCE = landing.Trigger(run_once=True)
@@ -51,7 +54,7 @@ def test_landing_and_inventory_survive_restart(spark, tmp_path, data_dir, staged
     def start_all():
         src = tables.stream_topic(spark, str(folder), max_files_per_trigger=1)
         qs = landing.start_fan_out(spark, src, layout, ONCE)
-        q_inv, inv = incremental.start_player_inventory(spark, src, str(out / "keyed"), str(out / "ck_inv"), ONCE)
+        q_inv, inv = incremental.start_player_inventory(spark, src, str(out / "ck_inv"), ONCE)
         q_ses, ses = sessions.start_player_sessions(spark, src, str(out / "keyed"), str(out / "ck_ses"), ONCE)
         q_hr, hourly = incremental.start_hourly_event_counts(spark, src, str(out / "keyed"), str(out / "ck_hr"), ONCE)
         _run([*qs, q_inv, q_ses, *q_hr], spark)
@@ -73,44 +76,69 @@ def test_landing_and_inventory_survive_restart(spark, tmp_path, data_dir, staged
     assert spark_bag(hourly.read()) == spark_bag(incremental.hourly_from_hosts(incremental.hourly_host_counts(whole)))
 
 
-def test_sessions_with_lateness_bound_close_and_match(spark, tmp_path, data_dir):
-    """Time-ordered input in three files; with a lateness bound longer than any
-    delay in it, final and open sessions together equal the batch result."""
-    src_file = data_dir / "odd" / "topic_messages.parquet"
-    t = pq.read_table(src_file).sort_by([("timestamp", "ascending")])
-    topic_dir = tmp_path / "staging" / "topic_messages.parquet"
-    topic_dir.mkdir(parents=True)
-    n = t.num_rows
-    for i in range(3):
-        lo, hi = n * i // 3, n * (i + 1) // 3
-        pq.write_table(t.slice(lo, hi - lo), topic_dir / f"part-{i}.parquet")
-    src = tables.stream_topic(spark, str(tmp_path / "staging"), max_files_per_trigger=1)
-    q, out = sessions.start_player_sessions(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), ONCE,
-                                            lateness="30 days")
-    _run([q], spark)
-    whole = tables.topic(spark, str(data_dir / "odd"))
-    assert spark_bag(out.read()) == spark_bag(players.sessions(whole))
-    assert spark.read.parquet(out.final_path).count() > 0
+def test_closed_sessions_reach_their_table(spark, tmp_path, staged, data_dir):
+    """Sessions of the past are closed as they arrive; those that later messages
+    change are written again, and each session's last row is right."""
+    folder, topic_dir, files = staged
+    whole = players.sessions(tables.topic(spark, str(data_dir / "odd")))
+    for f in files:
+        shutil.copy(f, topic_dir / f.name)
+        src = tables.stream_topic(spark, str(folder), max_files_per_trigger=1)
+        q, out = sessions.start_player_sessions(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), ONCE)
+        _run([q], spark)
+    written = spark_bag(out.closed())
+    assert spark_bag(out.read()) == spark_bag(whole) and spark_bag(whole) <= written
+    assert sum(written.values()) > whole.count()  # the files are cut by offset, so some sessions grew
+
+
+def test_open_sessions_close_by_a_timer(spark, tmp_path):
+    source, now = str(tmp_path / "topic"), F.current_timestamp()
+    spark.range(3).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), now.alias("timestamp"),
+                          F.lit(b'{"Host": "a"}').alias("value")).write.parquet(source)
+    src = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    q, out = sessions.start_player_sessions(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                            landing.Trigger("1 second"), gap_micros=8_000_000)
+    try:
+        deadline = time.monotonic() + 60
+        while not q.recentProgress or not any(p["numInputRows"] for p in q.recentProgress):
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        assert out.read().first().events == 3
+        while out.closed().isEmpty():
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    assert [(r.Host, r.events) for r in out.closed().collect()] == [("a", 3)]
 
 
 def test_merge_items():
     gap = 30
-    assert sessions.merge_items([(0, 0, 1), (30, 30, 1), (61, 61, 1), (200, 300, 5), (250, 250, 1)], gap) == [
-        (0, 30, 2), (61, 61, 1), (200, 300, 6)]
-
-
-def test_change_log_snapshot(spark, tmp_path):
-    from pyspark.sql import types as Ty
-    from eventforge.streaming.keyed_table import ChangeLog
-    schema = Ty.StructType([Ty.StructField("k", Ty.StringType()), Ty.StructField("v", Ty.LongType())])
-    log = ChangeLog(spark, str(tmp_path / "log"), ["k"], schema)
-    assert log.read().count() == 0
-    log.append(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
-    log.append(spark.createDataFrame([("a", 2)], schema), 1)
-    assert log.snapshot() == 1
-    log.append(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
-    log.append(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)    # a replayed batch
-    want = sorted([("a", 2), ("b", 3), ("c", 3), (None, 1)], key=repr)
-    assert sorted(map(tuple, log.read().collect()), key=repr) == want
-    assert log.snapshot() == 2
-    assert sorted(map(tuple, log.read().collect()), key=repr) == want
+    items = [(0, 0, 1, True), (30, 30, 1, False), (61, 61, 1, True), (200, 300, 5, True), (250, 250, 1, True)]
+    assert sessions.merge_items(items, gap) == [(0, 30, 2, False), (61, 61, 1, True), (200, 300, 6, False)]
+
+
+@pytest.mark.parametrize("report", ["purchases_sliding_hour", "request_log_dedup", "publish_request_events"])
+def test_other_streams_survive_restart(spark, tmp_path, data_dir, report):
+    """Half of the files, a restart on the same checkpoint, the other half, and one more restart."""
+    name = "topic_messages" if report == "purchases_sliding_hour" else "request_log"
+    whole = spark.read.parquet(str(data_dir / "odd" / f"{name}.parquet"))
+    order, folder, work = ("offset" if name == "topic_messages" else "request_id"), tmp_path / "in", str(tmp_path / "out")
+    for part in (0, 1, None):
+        if part is not None:
+            whole.where(F.col(order) % 2 == part).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+        if report == "purchases_sliding_hour":
+            q, table = incremental.start_purchases_sliding_hour(spark, tables.stream_topic(spark, str(folder)), f"{work}/ck", ONCE)
+            _run([q], spark)
+        elif report == "request_log_dedup":
+            _run([requests.start_dedup(tables.stream_request_log(spark, str(folder)), f"{work}/rows", f"{work}/ck", ONCE)], spark)
+        else:
+            _run(requests.start_publish(tables.stream_request_log(spark, str(folder)), f"{work}/messages", f"{work}/rejected",
+                                        f"{work}/events", f"{work}/ck", ONCE), spark)
+    if report == "purchases_sliding_hour":
+        assert spark_bag(table.read()) == spark_bag(incremental.sliding_purchases(whole))
+    elif report == "request_log_dedup":
+        assert spark_bag(spark.read.parquet(f"{work}/rows")) == spark_bag(batch_requests.dedup(whole))
+    else:
+        assert spark_bag(requests.read_batches(spark, f"{work}/events")) == spark_bag(batch_requests.events(whole))
+        assert spark_bag(requests.read_batches(spark, f"{work}/rejected")) == spark_bag(batch_requests.rejected_of(batch_requests.classify(whole)))
