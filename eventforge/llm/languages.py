@@ -56,8 +56,9 @@ def count_grams(labelled: DataFrame) -> pd.DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
-                gram, n = np.unique(_grams(pa.array(texts, pa.string())), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "n": n})
+                for _, part in slices(pa.array(texts, pa.string()), 1 << 20):
+                    gram, n = np.unique(_grams(part), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "n": n})
 
     return labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(
         F.sum("n").alias("n")).toPandas()
