@@ -4,7 +4,8 @@ Each source queues its documents in a shuffled order.  A document's virtual
 finish time is the number of its source's tokens up to its end, divided by the
 source's target; sorting all queues by finish time interleaves the sources in
 proportion to their targets at every point of the stream, and the stream is cut
-at the total budget.  A source whose target exceeds its size queues its
+at the total budget.  Half of a document's own tokens are left out of its time, so
+that a source ends above its target as often as below, by half a document at most.  A source whose target exceeds its size queues its
 documents again, up to ``MAX_REPEATS`` times in all.
 
 Only ids and sizes are shuffled.  A hot source is cut into ranges of the
@@ -80,7 +81,7 @@ def queue(docs: DataFrame, shares: DataFrame, repeats: int = MAX_REPEATS, seed:
     got = r.join(o, F.expr(f"r.source <=> o.source AND r.{BUCKET} = o.{BUCKET}"))
     times = F.sequence(F.lit(0), F.greatest(F.lit(0), F.least(
         F.lit(repeats), F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")) - 1))
-    done = F.col("pass") * F.col("source_size") + F.col("_before") + F.col("_run")
+    done = F.col("pass") * F.col("source_size") + F.col("_before") + F.col("_run") - F.col("size") / 2
     return (got.select("r.row", "r.id", "r.source", "r.size", "r._h", "_before", "_run", "source_size", "target",
                        F.explode(times).alias("pass"))
             .select("row", "id", "source", "size", "source_size", "target", "pass", "_h",

@@ -32,7 +32,7 @@ def test_targets_and_taken_words(spark):
     got = stream.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.when(F.col("taken"), F.col("size"))).alias("n"))
     for r in got.collect():
         assert r.t == pytest.approx(want[r.source])
-        assert abs(r.n - r.t) <= 100, r
+        assert abs(r.n - r.t) <= 50, r
     per_doc = stream.where("taken").groupBy("id", "size").agg(F.count("*").alias("n"))
     assert per_doc.agg(F.max("n")).first()[0] <= 3
     # Any stretch of the stream holds the sources in proportion to their targets.
