@@ -46,9 +46,11 @@ class WordEncoder:
 
     Tokenizers that drop white space and never merge across it give a text
     the ids of its space-separated pieces in turn, so each distinct piece
-    needs encoding only once.
+    needs encoding only once.  Others, told by a sample text, encode whole texts.
     """
 
+    SAMPLE = "Two words,  3 gaps\nand\ta line's end. \n"
+
     def __init__(self, path: str):
         import os
 
@@ -58,8 +60,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.by_word = True
+        self.by_word = self.encode(self.SAMPLE) == self._whole(self.SAMPLE)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self._whole(text)
         pieces = text.replace("\n", " ").split(" ")
         new = list(set(pieces).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:

@@ -13,13 +13,14 @@ TEXTS = {5: "Hello, World!  it's 42\tdone", -3: None, 9: "", 2: "naïve é ́x
          7: "x" * 5000 + " y\n\n z" * 300, 8: "   ", 11: "Hello, World!  it's 42\tdone"}
 
 
-@pytest.mark.parametrize("shards", [1, 3])
-def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, shards):
+# The second tokenizer keeps white space, so its texts can't be put together from words.
+@pytest.mark.parametrize("shards, tokenizer", [(1, TOKENIZER), (3, TOKENIZER), (3, TOKENIZER.replace("word_bpe_49k", "byte_bpe_50k"))])
+def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, shards, tokenizer):
     rows = [(k, v, "x") for k, v in TEXTS.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
-    manifest = token_files.write(docs, TOKENIZER, f"file://{tmp_path}", 2, shards=shards)
+    manifest = token_files.write(docs, tokenizer, f"file://{tmp_path}", 2, shards=shards)
     got = {r.doc_id: r for r in token_files.read(manifest).collect()}
-    tok, start = Tokenizer.from_file(TOKENIZER), 0
+    tok, start = Tokenizer.from_file(tokenizer), 0
     for k in sorted(TEXTS):
         ids = [*tok.encode(TEXTS[k] or "", add_special_tokens=False).ids, 2]
         crc = zlib.crc32(np.array(ids, "<u4").tobytes())
