@@ -1,16 +1,17 @@
-"""A language model that mixes bit predictions of several hashed contexts.
+"""A spelling model that mixes bit predictions of several hashed contexts.
 
 Text is predicted bit by bit.  For each of the last 1 to 4 bytes as context, a
 hashed table counts how often the next bit was 0 or 1 in the training texts.
 The contexts' predictions are combined in the logistic domain; which weights
 apply is gated by the bit's place in its byte and by the longest context that
 has been seen.  A last table refines the result by how often such predictions
-came true.  Weights and refinement are learned online, one small batch after
-another, on ``TUNING`` whole training documents; the context counts cover all.
+came true.  Every task learns weights and refinement online from its own share of the
+training texts, and their sums are merged.
 
-The tables have a fixed size at any size of corpus.  After training everything
-is frozen, so a byte's code length depends on five bytes only, and each worker
-remembers the ones it has computed.
+How letters follow each other is soon known, so the tables have a fixed size;
+what grows with the corpus is the count of its words, see ``language_model``.  After
+training everything is frozen, so a byte's code length depends on five bytes only, and
+each worker remembers the ones it has computed.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from eventforge.llm.words import buffers, mix, slices
 
 ORDERS = (1, 2, 3, 4)
 TABLE_BITS, BLOCKS = 22, 64
-TUNING, BATCH, RATE = 200, 4096, 0.02
+BATCH, RATE = 4096, 0.3
 END = 255  #: closes every text; no UTF-8 text holds this byte
 BUCKETS = 24
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 MEMO_BITS = 20
 
 
@@ -42,8 +44,9 @@ class Model(NamedTuple):
 
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text, and its end, with the four bytes before it; and
-    the texts' bounds.  Texts begin after line breaks."""
+    the texts' bounds.  Texts begin after line breaks; A-Z are read as a-z."""
     data, offsets = buffers(column)
+    data = LOWER[data]
     n = len(offsets) - 1
     pads = np.tile(np.array([END, 10, 10, 10, 10], np.uint8), n)
     data = np.insert(data, np.repeat(offsets[1:], 5), pads) if n else data
@@ -128,27 +131,58 @@ def _bucket(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x * 2) + BUCKETS // 2, 0, BUCKETS).astype(np.int64)
 
 
-def tune(table: np.ndarray, texts: pa.Array) -> Model:
-    """Learn weights and refinement online.  The texts are part of the counts,
-    so each bit is predicted without its own occurrence."""
-    weights = np.full((8 * (len(ORDERS) + 1), len(ORDERS) + 1), 0.35)
-    weights[:, -1] = 0
-    hits = np.stack([_squash((np.arange(BUCKETS + 1) - BUCKETS // 2) / 2)] * 256) * 8
-    tries = np.full((256, BUCKETS + 1), 8.0)
-    gram = np.concatenate([grams(part)[0] for _, part in slices(texts)]) if len(texts) else np.empty(0, np.uint64)
-    for at in range(0, len(gram), BATCH):
-        for place, node, bit, slots in bits_of(gram[at:at + BATCH]):
-            n = table[slots].astype(np.float64)
-            own = np.stack([bit == 0, bit == 1], -1)
-            n = np.maximum(n - own, 0)
-            inputs = np.concatenate([_odds(n[..., 0], n[..., 1]), np.ones((1, len(bit)))])
-            gate = _gate(place, inputs)
-            x = (weights[gate].T * inputs).sum(0)
-            np.add.at(weights, gate, (RATE * (bit - _squash(x)) * inputs).T / np.sqrt(np.bincount(gate)[gate])[:, None])
-            np.add.at(hits, (node, _bucket(x)), bit)
-            np.add.at(tries, (node, _bucket(x)), 1)
-    return Model(_odds(table[:, 0], table[:, 1]).astype(np.float16), weights.astype(np.float32),
-                 (hits / tries).astype(np.float32))
+class Learner:
+    """Weights and refinement, learned online from counted grams."""
+
+    def __init__(self):
+        self.weights = np.full((8 * (len(ORDERS) + 1), len(ORDERS) + 1), 0.35)
+        self.weights[:, -1] = 0
+        self.hits, self.tries = np.zeros((2, 256, BUCKETS + 1))
+        self.seen = 0.0
+
+    def learn(self, table: np.ndarray, gram: np.ndarray, count: np.ndarray) -> None:
+        """One small batch after another.  The grams are part of the table's counts,
+        so each bit is predicted without one occurrence of its own."""
+        order = np.argsort(mix(gram))
+        for at in range(0, len(gram), BATCH):
+            now = order[at:at + BATCH]
+            n = count[now].astype(np.float64)
+            self.seen += n.sum()
+            for place, node, bit, slots in bits_of(gram[now]):
+                seen = table[slots].astype(np.float64)
+                seen = np.maximum(seen - np.stack([bit == 0, bit == 1], -1), 0)
+                inputs = np.concatenate([_odds(seen[..., 0], seen[..., 1]), np.ones((1, len(bit)))])
+                gate = _gate(place, inputs)
+                x = (self.weights[gate].T * inputs).sum(0)
+                share = n / np.bincount(gate, n)[gate]
+                np.add.at(self.weights, gate, (RATE * share * (bit - _squash(x)) * inputs).T)
+                np.add.at(self.hits, (node, _bucket(x)), n * bit)
+                np.add.at(self.tries, (node, _bucket(x)), n)
+
+
+def tune(table: np.ndarray, texts: DataFrame) -> Model:
+    """Learn from all rows of the one text column.  Weights are averaged over the
+    tasks by the bytes they learned from; refinements are summed."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    start = Learner()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Learner()
+        for batch in batches:
+            for _, part in slices(batch.column(0), 8 << 20):
+                own.learn(shared.value, *np.unique(grams(part)[0], return_counts=True))
+        if own.seen:
+            values = np.concatenate([own.weights.ravel() * own.seen, own.hits.ravel(), own.tries.ravel(), [own.seen]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["i", "v"])
+
+    sums = texts.mapInArrow(learn, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")["v"].to_numpy()
+    weights, odds = start.weights, (np.arange(BUCKETS + 1) - BUCKETS // 2) / 2
+    hits, tries = start.hits, start.tries
+    if len(sums):
+        parts = np.split(sums[:-1], np.cumsum([weights.size, hits.size]))
+        weights, hits, tries = (parts[0] / sums[-1]).reshape(weights.shape), parts[1].reshape(hits.shape), parts[2].reshape(hits.shape)
+    refined = (hits + 8 * _squash(odds)) / (tries + 8)
+    return Model(_odds(table[:, 0], table[:, 1]).astype(np.float16), weights.astype(np.float32), refined.astype(np.float32))
 
 
 def code_bits(model: Model, gram: np.ndarray) -> np.ndarray:
@@ -170,8 +204,8 @@ class Scorer:
         self.keys = np.zeros(1 << MEMO_BITS, np.uint64)
         self.costs = np.zeros(1 << MEMO_BITS, np.float32)
 
-    def bits(self, column: pa.Array) -> np.ndarray:
-        """Total bits of each text with its end."""
+    def bits(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each byte of each text and of its end, and the texts' bounds in them."""
         gram, bounds = grams(column)
         slot = (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MEMO_BITS)).astype(np.int64)
         cost, new = self.costs[slot], np.flatnonzero(self.keys[slot] != gram)
@@ -180,4 +214,4 @@ class Scorer:
             got = np.concatenate([code_bits(self.model, own[i:i + (1 << 16)]) for i in range(0, len(own), 1 << 16)])
             cost[new] = got[back]
             self.keys[slot[new]], self.costs[slot[new]] = gram[new], cost[new]
-        return np.add.reduceat(cost, bounds[:-1], dtype=np.float64) if len(column) else np.empty(0)
+        return cost, bounds
