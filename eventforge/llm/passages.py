@@ -180,7 +180,8 @@ def busy_spans(docs: DataFrame, busy: np.ndarray) -> DataFrame:
                     ["window", "id", "same", "first", "last"])
 
     each = docs.select("id", "same", "text").mapInArrow(explode, f"window long, {SPAN}")
-    earliest = each.groupBy("window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    # Stored, so that the join is a stage of its own, in which adaptive execution can split a hot window.
+    earliest = stored(each.groupBy("window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b"), "busy-windows")
     return each.join(earliest, "window").where("id > a").select("id", "same", "first", "last")
 
 
