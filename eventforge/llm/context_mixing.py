@@ -30,6 +30,8 @@ from eventforge.llm.words import buffers, mix, slices
 ORDERS = (1, 2, 3, 4)
 TABLE_BITS, BLOCKS = 22, 64
 BATCH, RATE = 4096, 0.3
+#: Text whose grams a task sorts at once; sorting takes some 40 bytes for each of its own.
+PIECE_BYTES = 2 << 20
 END = 255  #: closes every text; no UTF-8 text holds this byte
 BUCKETS = 24
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -84,7 +86,7 @@ def count_contexts(texts: DataFrame) -> np.ndarray:
 
         table = np.zeros(2 << TABLE_BITS, np.uint32)
         for batch in batches:
-            for _, part in slices(batch.column(0), 8 << 20):
+            for _, part in slices(batch.column(0), PIECE_BYTES):
                 gram, n = np.unique(grams(part)[0], return_counts=True)
                 n = n.astype(np.uint32)
                 for _, _, bit, slots in bits_of(gram):
@@ -169,7 +171,7 @@ def tune(table: np.ndarray, texts: DataFrame) -> Model:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Learner()
         for batch in batches:
-            for _, part in slices(batch.column(0), 8 << 20):
+            for _, part in slices(batch.column(0), PIECE_BYTES):
                 own.learn(shared.value, *np.unique(grams(part)[0], return_counts=True))
         if own.seen:
             values = np.concatenate([own.weights.ravel() * own.seen, own.hits.ravel(), own.tries.ravel(), [own.seen]])
