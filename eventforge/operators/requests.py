@@ -10,12 +10,14 @@ shuffle, except the removal of the log shipper's repeated lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventforge import model
 from eventforge.functions import headers as hdr
 from eventforge.functions import numbers, routing
+from eventforge.operators import quantiles
+from eventforge.operators import sequences as seq
 
 
 def dedup(log: DataFrame) -> DataFrame:
@@ -174,12 +176,40 @@ def by_route(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("accepted")).alias("accepted"))
 
 
+def _host() -> Column:
+    """The Host header of a line, values of repeated ones joined; NULL without one."""
+    hosts = F.filter(hdr.header_pairs(F.col("headers")), lambda p: p.getField("name") == F.lit("Host"))
+    return F.when(F.size(hosts) > 0, F.array_join(F.transform(hosts, lambda p: p.getField("value")), ", "))
+
+
+def success_after_rejection(log: DataFrame, width_micros: int | None = None) -> DataFrame:
+    """Per route and reason: how many requests were rejected, of how many players, how
+    many of them were followed by an accepted one of the same player and route, and the
+    median delay.
+
+    A player's requests to a route are cut into ordered ranges; the next accepted one
+    is the earliest later one in the range, else the earliest of all later ranges."""
+    rows = _one_per_request(log, "route", "reason", "ts", _host().alias("Host"))
+    micros, keys = F.unix_micros("ts"), ["route", "Host"]
+    fixed = None if width_micros is None else seq.time_bucket(F.col("ts"), width_micros)
+    ranged = seq.bucketed(rows, keys, [micros], fixed).where("route IS NOT NULL AND Host IS NOT NULL")
+    accepted = F.when(F.col("reason").isNull(), micros)
+    later = seq.local_window(keys, [micros.desc()]).rangeBetween(Window.unboundedPreceding, -1)
+    known = seq.with_prior(ranged.withColumn("_next", F.min(accepted).over(later)), keys,
+                           {"_after": ("max", F.max(-accepted))}, later=True)
+    rejected_ones = known.where(F.col("reason").isNotNull()).select(
+        *keys, "reason", ((F.coalesce(F.col("_next"), -F.col("_after")) - micros) / 1_000_000).alias("delay"))
+    by = ["route", "reason"]
+    medians = quantiles.interpolated(rejected_ones.where("delay IS NOT NULL"), by, "delay", {"median_delay_seconds": 0.5})
+    return rejected_ones.groupBy(*by).agg(
+        F.count("*").alias("rejected"), F.countDistinct("Host").alias("players"), F.count("delay").alias("succeeded_later"),
+    ).join(medians, by, "left")
+
+
 def hourly_rate(log: DataFrame, hot_host: str = model.LOAD_TEST_HOST) -> DataFrame:
     """Requests per hour and route, and those of the load-test player."""
-    hosts = F.filter(hdr.header_pairs(F.col("headers")), lambda p: p.getField("name") == F.lit("Host"))
-    host = F.array_join(F.transform(hosts, lambda p: p.getField("value")), ", ")
     c = _one_per_request(log, F.date_trunc("hour", F.col("ts")).alias("hour"), "route",
-                         F.coalesce(host == F.lit(hot_host), F.lit(False)).alias("hot"))
+                         F.coalesce(_host() == F.lit(hot_host), F.lit(False)).alias("hot"))
     return c.groupBy("hour", "route").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("hot").alias("hot_player_requests"))
 

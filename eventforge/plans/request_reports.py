@@ -127,6 +127,11 @@ def requests_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return requests.by_route(_log(spark, folder))
 
 
+def success_after_rejection(spark: SparkSession, folder: str) -> DataFrame:
+    """How often rejected requests are followed by an accepted one, and how soon."""
+    return requests.success_after_rejection(_log(spark, folder))
+
+
 def hourly_request_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per hour and route, with the load-test player's share."""
     return requests.hourly_rate(_log(spark, folder))
