@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventforge.functions.times import ensure_utc
-from eventforge.operators import purchases
+from eventforge.operators import demand, purchases
 from eventforge.plans.reference_sql import finite_of, int_of, time_of
 from eventforge.sources import tables
 
@@ -123,6 +123,10 @@ FROM p JOIN moments m ON p.Host = m.Host AND p.purchased_at = m.purchased_at
 """
 
 
+#: First day of the purchase forecast.
+FORECAST_CUTOFF = "2024-12-01"
+
+
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     ensure_utc(spark)
     return [tables.landed(spark, folder, n) for n in names]
@@ -188,6 +192,11 @@ def daily_purchase_units(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.daily_purchase_units(swords, horses)
 
 
+def purchase_forecast(spark: SparkSession, folder: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
+    """Swords and horses that players will buy on each of the 28 days from the cutoff on."""
+    return demand.purchase_forecast(daily_purchase_units(spark, folder), cutoff)
+
+
 def player_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Swords and horses bought per player: the inventory the purchase tables imply."""
     swords, horses = _tables(spark, folder, "sword_purchases", "horse_purchases")
