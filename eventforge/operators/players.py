@@ -16,6 +16,7 @@ from eventforge import model
 from eventforge.functions import numbers, times
 from eventforge.operators import messages as msg
 from eventforge.operators import sequences as seq
+from eventforge.sources import storage
 
 PURCHASE_EVENTS = tuple(t.name for t in model.PURCHASE_TYPES)
 
@@ -82,12 +83,12 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Players sending at least ``share`` of all player messages, with their counts.
 
     Counts are exact: a per-player count is a combinable aggregate, so it
-    costs one partial row per player and task.  The total is a scalar
-    subquery evaluated once, not a join.
+    costs one partial row per player and task.  The counts are stored, so the
+    topic is read once for them and for their total.
     """
-    p = msg.player_messages(messages)
-    total = p.select(F.count(F.lit(1))).scalar()
-    counts = p.groupBy("Host").agg(F.count(F.lit(1)).alias("messages_estimate"))
+    storage.shared_root(messages.sparkSession)
+    counts = msg.player_messages(messages).groupBy("Host").agg(F.count(F.lit(1)).alias("messages_estimate")).checkpoint()
+    total = counts.select(F.sum("messages_estimate")).scalar()
     return counts.where(F.col("messages_estimate") >= F.lit(share) * total)
 
 
