@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventforge import model
 from eventforge.functions import headers as hdr
-from eventforge.functions import numbers, routing
+from eventforge.functions import numbers, payload, routing
 from eventforge.operators import quantiles
 from eventforge.operators import sequences as seq
 
@@ -219,6 +219,35 @@ def envelopes(evts: DataFrame) -> DataFrame:
     return evts.select(F.encode(F.to_json(F.col("event")), "UTF-8").alias("value"), "timestamp")
 
 
+def _digest(pairs: Column) -> Column:
+    """Equal for events with the same keys and values, in any order.  NULL if a value is."""
+    whole = ~F.exists(pairs, lambda p: p.value.isNull())
+    return F.when(whole, F.unhex(F.sha2(F.to_json(F.array_sort(pairs)), 256)))
+
+
+def lost_events(log: DataFrame, messages: DataFrame, width: int | None = None) -> DataFrame:
+    """Events of accepted requests that no message carries: the rows of ``events`` to send again.
+
+    Requests with the same event can't be told apart in the topic.  If there are more
+    of them than messages like it, the latest requests count as lost.
+
+    Only digests and request ids are shuffled.  Requests with one event are ranked in
+    ranges of request ids (``width`` ids each, or cut evenly), since a player who repeats
+    a request may have sent much of the log."""
+    lines = classify_lines(log)
+    sent = F.map_entries(hdr.merge_headers(event_map(F.col("route")), hdr.pairs_map(hdr.header_pairs(F.col("headers")))))
+    ids = lines.select("request_id", F.when(F.col("accepted"), _digest(sent)).alias("like")).distinct()
+    fixed = None if width is None else seq.number_bucket(F.col("request_id"), width)
+    ranged = seq.bucketed(ids, ["like"], [F.col("request_id")], fixed)
+    carried = messages.select(_digest(payload.members(payload.value_text(F.col("value")))).alias("like"), F.lit(-1).alias("n"))
+    short = ranged.select("like", F.lit(1).alias("n")).unionByName(carried).where("like IS NOT NULL").groupBy("like").agg(
+        F.sum("n").alias("missing")).where("missing > 0")
+    unsure = seq.with_prior(ranged.join(short, "like"), ["like"], {"_later": ("sum", F.count("*"))}, later=True)
+    rank = F.row_number().over(seq.local_window(["like"], [F.desc("request_id")])) + F.coalesce("_later", F.lit(0))
+    lost = unsure.withColumn("_rank", rank).where("_rank <= missing").select("request_id")
+    return events(log.join(lost, "request_id", "left_semi"))
+
+
 def requests_vs_messages(evts: DataFrame, messages: DataFrame) -> DataFrame:
     """Accepted requests and topic messages per event type, always one row per type."""
     from eventforge.operators import messages as msg

@@ -24,6 +24,12 @@ def start_dedup(log: DataFrame, path: str, checkpoint: str, trigger: Trigger = T
     return trigger.apply(w).start(path)
 
 
+def send(envelopes: DataFrame, kafka_servers: str, topic: str = "events") -> None:
+    """Send encoded messages to a Kafka topic, without a key (needs the Kafka connector)."""
+    (envelopes.select("value").write.format("kafka")
+     .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
+
+
 def start_publish(log: DataFrame, envelope_path: str, rejected_path: str, events_path: str,
                   checkpoint: str, trigger: Trigger = Trigger(),
                   kafka_servers: str | None = None, topic: str = "events") -> list[StreamingQuery]:
@@ -49,8 +55,7 @@ def start_publish(log: DataFrame, envelope_path: str, rejected_path: str, events
             env = requests.envelopes(evts)
             env.write.mode("overwrite").parquet(f"{envelope_path}/{part}")
             if kafka_servers:
-                (env.select("value").write.format("kafka")
-                 .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
+                send(env, kafka_servers, topic)
             requests.rejected_of(batch).write.mode("overwrite").parquet(f"{rejected_path}/{part}")
             evts.unpersist()
         finally:
