@@ -67,13 +67,15 @@ def field(parsed: Column, key: str) -> Column:
     return F.when(is_object(parsed), parsed.getField(key))
 
 
-def members(text: Column) -> Column:
-    """All top-level keys of a JSON object with their values' text, as (key, value)
-    in the order sent; NULL when the text is not an object."""
+def members(text: Column, value_type: str = "string") -> Column:
+    """The top-level keys and values of a JSON object, as (key, value) in the order sent.
+
+    A repeated key has its last value.  Values are text, or of another type that
+    from_json can read.  NULL when the text is not an object."""
     def last_ones(pairs: Column) -> Column:
         keys = F.transform(pairs, lambda p: p.key)
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), pairs).otherwise(F.filter(
             pairs, lambda p, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), p.key)))
 
-    pairs = F.map_entries(F.from_json(text, "map<string,string>"))
+    pairs = F.map_entries(F.from_json(text, f"map<string,{value_type}>"))
     return F.get(F.transform(F.array(pairs), last_ones), F.lit(0))

@@ -113,9 +113,9 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
-def parse(raw):
+def load(raw):
     """The top-level object of a message, with the last value of a repeated
-    key and non-string values as their JSON text; None when not an object."""
+    key; None when not an object."""
     if raw is None:
         return None
     text = raw.strip()
@@ -127,11 +127,17 @@ def parse(raw):
         except ValueError:
             continue
         if isinstance(obj, dict):
-            return {k: _text(v) for k, v in obj.items()}
+            return obj
         return None
     return None
 
 
+def parse(raw):
+    """As ``load``, with non-string values as their JSON text."""
+    obj = load(raw)
+    return None if obj is None else {k: _text(v) for k, v in obj.items()}
+
+
 def disposition(obj):
     if obj is None:
         return "malformed"
