@@ -111,15 +111,18 @@ def _judged(rows: DataFrame, asked: DataFrame, matches: DataFrame) -> DataFrame:
     Runs whose places in document and item differ by the same number belong to
     one copy, and so do those shifted by a few words more.  All runs of a document
     together are judged too, for questions with long insertions.  Where a run
-    stands in several places, the longest stretch it belongs to counts."""
+    stands in several places, the longest stretch it belongs to counts.
+
+    A document's runs meet only those of items it matches, so wording that many
+    items share costs nothing more."""
     words = rows.join(matches.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", F.xxhash64("text").alias("row"), tokens(F.col("text")).alias("words"))
     own = _with_slots(words.withColumn("forms", template(F.col("words"))), "doc_id", "row")
     pair = ["doc_id", "item_id", "reading"]
-    met = own.alias("d").join(asked.alias("b"), "run").select(
-        "d.doc_id", "b.item_id", "b.reading", "d.row", "run", F.col("b.pos").alias("place"), (F.col("d.pos") - F.col("b.pos")).alias("shift"),
-        F.arrays_zip(F.col("b.slots").alias("asked"), F.col("d.slots").alias("given")).alias("values")).join(
-        matches.select(*pair, "of"), pair)
+    looked_for = matches.select(*pair, "of").join(asked, ["item_id", "reading"])
+    met = own.alias("d").join(looked_for.alias("b"), ["doc_id", "run"]).select(
+        *pair, "of", "d.row", "run", F.col("b.pos").alias("place"), (F.col("d.pos") - F.col("b.pos")).alias("shift"),
+        F.arrays_zip(F.col("b.slots").alias("asked"), F.col("d.slots").alias("given")).alias("values"))
     by_shift = Window.partitionBy(*pair, "row").orderBy("shift")
     apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) >= WINDOW, F.lit(False))
     stretches = met.withColumns({"apart": apart.cast("int"), "length": F.count("*").over(Window.partitionBy(*pair, "row", "shift"))})
