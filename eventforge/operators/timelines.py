@@ -24,14 +24,14 @@ def running_swords(swords: DataFrame, width_micros: int | None = None) -> DataFr
     The running sum is taken over distinct (player, moment) pairs, whose
     units are combined inside each task first, so a burst of identical
     purchases costs one row per task; each row then takes its moment's total
-    through an equi-join, whose hot keys adaptive execution splits.
+    through an equi-join, whose hot keys adaptive execution splits.  Rows without
+    a moment meet no total there.
     """
     rows = (swords.where(F.col("Host").isNotNull())
             .select("Host", "timestamp", "quantity",
                     times.read_time(F.col("timestamp")).alias("t"),
                     numbers.units(F.col("quantity")).cast("long").alias("u")))
-    timed = rows.where(F.col("t").isNotNull())
-    moments = timed.groupBy("Host", "t").agg(F.sum("u").alias("u"))
+    moments = rows.where(F.col("t").isNotNull()).groupBy("Host", "t").agg(F.sum("u").alias("u"))
     fixed = None if width_micros is None else seq.time_bucket(F.col("t"), width_micros)
     moments = seq.bucketed(moments, ["Host"], [F.unix_micros("t")], fixed)
     w = (Window.partitionBy("Host", BUCKET).orderBy(F.unix_micros("t"))
@@ -40,10 +40,7 @@ def running_swords(swords: DataFrame, width_micros: int | None = None) -> DataFr
     moments = seq.with_prior(moments, ["Host"], {"_prior": ("sum", F.sum("u"))})
     totals = moments.select("Host", "t", (F.col("_local") + F.coalesce(F.col("_prior"), F.lit(0)))
                             .cast("bigint").alias("running_swords"))
-    out = timed.join(totals, ["Host", "t"]).select("Host", "timestamp", "quantity", "running_swords")
-    untimed = rows.where(F.col("t").isNull()).select(
-        "Host", "timestamp", "quantity", F.lit(None).cast("bigint").alias("running_swords"))
-    return out.unionByName(untimed)
+    return rows.join(totals, ["Host", "t"], "left").select("Host", "timestamp", "quantity", "running_swords")
 
 
 def purchase_gaps(swords: DataFrame, horses: DataFrame, width_micros: int | None = None) -> DataFrame:
