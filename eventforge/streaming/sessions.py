@@ -5,16 +5,22 @@ sessions live in Spark's state store, checkpointed with the query, and every
 micro-batch merges the player's new events into them.  No message is ever too late: one
 that falls between two sessions may join them.
 
+The state has one entry per group of players, not per player.  Handing an entry to Python
+and back takes milliseconds however little it holds, so with an entry each, many players
+with few events would cost far more than merging their sessions does.
+
 A session is closed once the gap has passed since its end.  It is then written to the
-table of closed sessions, exactly once, by a batch that brings the player new events or
-by a timer.  If a late message changes a closed session, the session is written again:
+table of closed sessions, exactly once, by a batch that brings the player's group new
+events or by a timer.  If a late message changes a closed session, the session is written again:
 of a player's rows that overlap, the last one written holds.  ``SessionTables.read``
 gives all sessions as they are now, from the state.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +41,10 @@ CLOSED = T.StructType([
     T.StructField("events", T.LongType()),
 ])
 #: Microseconds, except for counts; ``written`` says which sessions are in the table of closed ones.
-STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, written array<boolean>"
+STATE = ("players array<struct<Host: string, starts: array<bigint>, ends: array<bigint>, counts: array<bigint>, "
+         "written: array<boolean>>>")
+#: Groups that players are dealt to by their hash.  A checkpoint holds for one number only.
+PLAYER_GROUPS = 1 << 13
 
 
 def merge_items(items: list[tuple], gap_us: int) -> list[tuple]:
@@ -70,20 +79,27 @@ def short_sessions(events: DataFrame, gap_us: int) -> DataFrame:
 
 def _step(gap_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        items = list(zip(*state.get, strict=True)) if state.exists else []
+        items: dict[str, list[tuple]] = defaultdict(list)
+        for host, *stored in state.get[0] if state.exists else []:
+            items[host].extend(zip(*stored, strict=True))
         for pdf in batches:
             start, end = (pdf[c].to_numpy(dtype="datetime64[us]").astype("int64").tolist() for c in ("start", "end"))
-            items.extend(zip(start, end, pdf["events"].tolist(), [False] * len(pdf), strict=True))
-        sessions, now = merge_items(items, gap_us), state.getCurrentProcessingTimeMs() * 1000
-        closed = [s for s in sessions if not s[3] and s[1] + gap_us < now]
-        still_open = [s[1] for s in sessions if s[1] + gap_us >= now]
-        state.update(tuple(map(list, zip(*((*s[:3], s[1] + gap_us < now) for s in sessions), strict=True))))
+            for host, *item in zip(pdf["Host"], start, end, pdf["events"].tolist(), repeat(False)):
+                items[host].append(tuple(item))
+        now, held, closed, still_open = state.getCurrentProcessingTimeMs() * 1000, [], [], []
+        for host, of_player in items.items():
+            sessions = merge_items(of_player, gap_us)
+            closed.extend((host, *s[:3]) for s in sessions if not s[3] and s[1] + gap_us < now)
+            still_open.extend(s[1] for s in sessions if s[1] + gap_us >= now)
+            starts, ends, counts, _ = map(list, zip(*sessions, strict=True))
+            held.append((host, starts, ends, counts, [end + gap_us < now for end in ends]))
+        state.update((held,))
         if still_open:
             state.setTimeoutDuration(max(1, (min(still_open) + gap_us - now) // 1000 + 1))
         if closed:
-            starts, ends, counts, _ = zip(*closed, strict=True)
-            yield pd.DataFrame({"Host": key[0], "session_start": pd.to_datetime(pd.Series(starts), unit="us"),
-                                "session_end": pd.to_datetime(pd.Series(ends), unit="us"), "events": pd.Series(counts)})
+            hosts, starts, ends, counts = zip(*closed, strict=True)
+            yield pd.DataFrame({"Host": hosts, "session_start": pd.to_datetime(pd.Series(starts), unit="us"),
+                                "session_end": pd.to_datetime(pd.Series(ends), unit="us"), "events": counts})
     return step
 
 
@@ -101,7 +117,7 @@ class SessionTables:
         """(Host, session_start, session_end, events) of every session, open ones included."""
         if not storage.list_names(self.spark, f"{self.checkpoint}/commits"):
             return self.spark.createDataFrame([], CLOSED)
-        state = self.spark.read.format("statestore").load(self.checkpoint).select("key.*", "value.groupState.*")
+        state = self.spark.read.format("statestore").load(self.checkpoint).select(F.inline("value.groupState.players"))
         one = F.explode(F.arrays_zip("starts", "ends", "counts")).alias("s")
         return state.select("Host", one).select(
             "Host", F.timestamp_micros("s.starts").alias("session_start"),
@@ -115,13 +131,14 @@ def start_player_sessions(spark: SparkSession, messages: DataFrame, root: str, c
 
     A run-once trigger takes all new input in one batch.  Backfills over long
     histories should use an interval and bound the micro-batch size
-    (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``): a batch hands each
-    player's new short sessions to one task.
+    (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``): a batch hands the new
+    short sessions of each group of players to one task.
     """
     eventforge.ship_to_workers()
     out = SessionTables(spark, root, checkpoint)
     events = short_sessions(players.player_events(messages), gap_micros)
-    sessions = events.groupBy("Host").applyInPandasWithState(
+    grouped = events.withColumn("player_group", F.pmod(F.xxhash64("Host"), F.lit(PLAYER_GROUPS)))
+    sessions = grouped.groupBy("player_group").applyInPandasWithState(
         _step(gap_micros), CLOSED, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
     writer = (sessions.writeStream.format("parquet").outputMode("append").queryName("player_sessions")
               .option("checkpointLocation", checkpoint))

@@ -112,6 +112,25 @@ def test_open_sessions_close_by_a_timer(spark, tmp_path):
     assert [(r.Host, r.events) for r in out.closed().collect()] == [("a", 3)]
 
 
+def test_session_state_grows_by_groups_not_by_players(spark, tmp_path, monkeypatch):
+    """Players of one group share a state entry and keep their own sessions, which late messages join."""
+    monkeypatch.setattr(sessions, "PLAYER_GROUPS", 4)
+    source, nth = str(tmp_path / "topic"), F.expr("id div 50")
+    topic = spark.range(200).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(nth * 1200 + F.col("id") % 50).alias("timestamp"),
+        F.format_string('{"Host": "u%d"}', F.col("id") % 50).cast("binary").alias("value"))
+    for late in (0, 1):  # 40 minutes between a player's first messages, then those between and after them
+        topic.where(nth % 2 == late).write.mode("append").parquet(source)
+        src = spark.readStream.schema(topic.schema).parquet(source)
+        q, out = sessions.start_player_sessions(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), ONCE)
+        _run([q], spark)
+        so_far = spark_bag(players.sessions(spark.read.parquet(source)))
+        assert sum(so_far.values()) == (50 if late else 100)
+        assert spark_bag(out.read()) == so_far and so_far <= spark_bag(out.closed())
+    assert spark.read.format("statestore").load(str(tmp_path / "ck")).count() == 4
+
+
 def test_merge_items():
     gap = 30
     items = [(0, 0, 1, True), (30, 30, 1, False), (61, 61, 1, True), (200, 300, 5, True), (250, 250, 1, True)]
